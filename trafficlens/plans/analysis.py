@@ -60,3 +60,61 @@ def speed_by_district_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 def terminal_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per terminal: volume, first and last sighting, districts and top speed."""
     return R.terminal_activity(_reports(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# reports return. Speeds that are NaN count as missing.
+_SPEED = "CASE WHEN isnan(vhcleSped) THEN NULL ELSE vhcleSped END"
+_LABEL = "CASE vhcleTypeCd WHEN '9217' THEN '기타' WHEN '9228' THEN '버스' ELSE vhcleTypeCd END"
+_UTC_DAY = "CAST(timezone('UTC', regDt) AS DATE)"
+
+AVG_SPEED_BY_TYPE_SQL = f"""
+SELECT {_LABEL} AS vehicle_type, avg({_SPEED}) AS avg_speed
+FROM reports WHERE vhcleTypeCd IS NOT NULL
+GROUP BY vhcleTypeCd ORDER BY avg_speed DESC NULLS LAST, vehicle_type
+"""
+
+MAX_SPEED_BY_TYPE_SQL = f"""
+SELECT {_LABEL} AS vehicle_type, max({_SPEED}) AS max_speed
+FROM reports WHERE vhcleTypeCd IS NOT NULL
+GROUP BY vhcleTypeCd ORDER BY max_speed DESC NULLS LAST, vehicle_type
+"""
+
+REPORTS_BY_DISTRICT_SQL = """
+SELECT addr AS district, count(vhcleTypeCd) AS report_count
+FROM reports WHERE addr IS NOT NULL
+GROUP BY addr ORDER BY report_count DESC, district
+"""
+
+TOP_DISTRICTS_SQL = REPORTS_BY_DISTRICT_SQL + " LIMIT 8"
+
+VEHICLES_BY_DISTRICT_SQL = """
+SELECT addr AS district, count(DISTINCT trmnId) AS vehicles, count(*) AS reports
+FROM reports WHERE addr IS NOT NULL GROUP BY addr
+"""
+
+DAILY_REPORTS_BY_DISTRICT_SQL = f"""
+SELECT {_UTC_DAY} AS day, addr AS district, count(*) AS reports, count(DISTINCT trmnId) AS vehicles
+FROM reports WHERE addr IS NOT NULL AND regDt IS NOT NULL GROUP BY 1, 2
+"""
+
+DAILY_SPEED_BY_TYPE_SQL = f"""
+SELECT {_UTC_DAY} AS day, {_LABEL} AS vehicle_type, count(*) AS reports,
+       avg({_SPEED}) AS avg_speed, max({_SPEED}) AS max_speed
+FROM reports WHERE regDt IS NOT NULL AND vhcleTypeCd IS NOT NULL
+GROUP BY {_UTC_DAY}, vhcleTypeCd
+"""
+
+SPEED_BY_DISTRICT_TYPE_SQL = f"""
+SELECT addr AS district, {_LABEL} AS vehicle_type, count(*) AS reports,
+       avg({_SPEED}) AS avg_speed, max({_SPEED}) AS max_speed
+FROM reports WHERE addr IS NOT NULL AND vhcleTypeCd IS NOT NULL
+GROUP BY addr, vhcleTypeCd
+"""
+
+TERMINAL_ACTIVITY_SQL = f"""
+SELECT trmnId AS terminal, count(*) AS reports, count(DISTINCT dataId) AS distinct_ids,
+       min(regDt) AS first_seen, max(regDt) AS last_seen, count(DISTINCT addr) AS districts,
+       max({_SPEED}) AS max_speed
+FROM reports WHERE trmnId IS NOT NULL GROUP BY trmnId
+"""

@@ -215,3 +215,95 @@ def poll_replay_to_archive(spark: SparkSession, tables_dir: str, archive_root: s
     rows.write.mode("append").partitionBy("dt").parquet(root)
     back = spark.read.schema(rows.schema).parquet(root)
     return back.select("poll_id", "position", *REPORT_FIELDS)
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+_VERDICT = """
+SELECT *,
+  CASE WHEN http_status <> 200 THEN 'http_error'
+       WHEN payload IS NULL OR NOT json_valid(payload) THEN 'malformed'
+       WHEN json_type(payload) <> 'ARRAY' THEN 'not_array'
+       ELSE 'ok' END AS status
+FROM feed_polls
+"""
+
+FEED_POLL_LANDING_SQL = f"""
+SELECT poll_id, job, polled_at, http_status, status,
+       CASE WHEN status = 'ok' THEN CAST(json_array_length(payload) AS INTEGER) END AS n_elements
+FROM ({_VERDICT})
+"""
+
+POLL_HEALTH_SQL = f"""
+SELECT job, CAST(timezone('UTC', polled_at) AS DATE) AS day, count(*) AS polls,
+       count(*) FILTER (WHERE http_status <> 200) AS http_failures,
+       count(*) FILTER (WHERE status IN ('malformed', 'not_array')) AS bad_payloads,
+       count(*) FILTER (WHERE n_elements = 0) AS empty_payloads,
+       CAST(coalesce(sum(n_elements), 0) AS BIGINT) AS reports
+FROM ({FEED_POLL_LANDING_SQL}) GROUP BY 1, 2
+"""
+
+# One row per element of every good poll, with its dataId when that is a
+# JSON string and its coordinates when they are JSON numbers.
+_ELEMENTS = f"""
+SELECT poll_id, job, polled_at, position, e,
+       CASE WHEN json_type(e, '$.dataId') = 'VARCHAR' THEN json_extract_string(e, '$.dataId') END AS data_id,
+       CASE WHEN json_type(e, '$.vhcleLot') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(e, '$.vhcleLot') AS DOUBLE) END AS lon,
+       CASE WHEN json_type(e, '$.vhcleLat') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(e, '$.vhcleLat') AS DOUBLE) END AS lat
+FROM (
+  SELECT poll_id, job, polled_at, position, json_extract(payload, '$[' || position || ']') AS e
+  FROM (SELECT *, unnest(range(CAST(json_array_length(payload) AS BIGINT))) AS position
+        FROM ({_VERDICT}) WHERE status = 'ok')
+)
+"""
+
+POLL_OVERLAP_AUDIT_SQL = f"""
+SELECT data_id, count(DISTINCT poll_id) AS n_polls, count(*) AS n_rows,
+       min(polled_at) AS first_polled_at, max(polled_at) AS last_polled_at
+FROM ({_ELEMENTS}) WHERE data_id IS NOT NULL GROUP BY data_id HAVING count(DISTINCT poll_id) >= 2
+"""
+
+FEED_UNIQUE_REPORTS_SQL = f"""
+SELECT data_id,
+       arg_max(poll_id, (polled_at, poll_id, -position)) AS poll_id,
+       CAST(arg_max(position, (polled_at, poll_id, -position)) AS INTEGER) AS position,
+       count(DISTINCT poll_id) AS n_polls, count(*) AS n_rows
+FROM ({_ELEMENTS}) WHERE data_id IS NOT NULL GROUP BY data_id
+"""
+
+_LOCATED_ELEMENTS = f"""
+SELECT x.*, coalesce(len(c.documents), 0) AS n_docs, c.documents AS docs
+FROM ({_ELEMENTS}) x LEFT JOIN region_cells c
+  ON x.lon >= c.min_lon AND x.lon < c.max_lon AND x.lat >= c.min_lat AND x.lat < c.max_lat
+"""
+_DROP_REASON = """
+CASE WHEN n_docs = 0 THEN 'no_documents' WHEN n_docs = 1 THEN 'one_document'
+     WHEN docs[2].region_1depth_name IS DISTINCT FROM '서울특별시' THEN 'outside_seoul' END
+"""
+
+UNRESOLVED_POSITIONS_SQL = f"""
+SELECT poll_id, CAST(position AS INTEGER) AS position, data_id, {_DROP_REASON} AS reason
+FROM ({_LOCATED_ELEMENTS}) WHERE job = 'enriched_15m' AND {_DROP_REASON} IS NOT NULL
+"""
+
+ENRICHMENT_SUMMARY_SQL = f"""
+SELECT p.poll_id, count(x.position) AS n_in,
+       count(x.position) FILTER (WHERE x.reason IS NULL) AS n_kept,
+       count(*) FILTER (WHERE x.reason = 'no_documents') AS n_no_documents,
+       count(*) FILTER (WHERE x.reason = 'one_document') AS n_one_document,
+       count(*) FILTER (WHERE x.reason = 'outside_seoul') AS n_outside_seoul
+FROM ({_VERDICT}) p
+LEFT JOIN (SELECT poll_id, position, {_DROP_REASON} AS reason FROM ({_LOCATED_ELEMENTS})) x
+  ON p.poll_id = x.poll_id
+WHERE p.status = 'ok' AND p.job = 'enriched_15m'
+GROUP BY p.poll_id
+"""
+
+STANDALONE_ADDRESS_LOOKUP_SQL = f"""
+SELECT poll_id, CAST(position AS INTEGER) AS position, data_id, address_name,
+       address_name = '주소 없음' AS missing
+FROM (SELECT *, CASE WHEN n_docs >= 1 THEN coalesce(docs[1].address_name, '주소 없음')
+                     ELSE '주소 없음' END AS address_name
+      FROM ({_LOCATED_ELEMENTS}))
+"""

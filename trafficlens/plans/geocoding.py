@@ -78,3 +78,48 @@ def service_geocode(
     if transport is None:
         transport = L.cell_transport(read_table(spark, tables_dir, "region_cells"))
     return L.service_geocode(reports, transport, base)
+
+
+# Reference SQL (DuckDB, tables as views under their names): every report
+# with the cell whose half-open box holds it. Lists are 1-based in DuckDB,
+# so documents[1] is element 0 and documents[2] element 1.
+_LOCATED = """
+SELECT r.dataId, r.vhcleLot, r.vhcleLat, r.addr, c.cell_id,
+       coalesce(len(c.documents), 0) AS n_docs, c.documents AS docs
+FROM reports r LEFT JOIN region_cells c
+  ON r.vhcleLot >= c.min_lon AND r.vhcleLot < c.max_lon
+ AND r.vhcleLat >= c.min_lat AND r.vhcleLat < c.max_lat
+"""
+_EXPECTED = (
+    "CASE WHEN n_docs >= 2 AND docs[2].region_1depth_name = '서울특별시' "
+    "THEN coalesce(docs[2].region_2depth_name, '주소 없음') END"
+)
+
+DISTRICT_ENRICHMENT_SQL = f"""
+SELECT dataId, cell_id, {_EXPECTED} AS addr FROM ({_LOCATED})
+WHERE n_docs >= 2 AND docs[2].region_1depth_name = '서울특별시'
+"""
+
+ADDRESS_ENRICHMENT_SQL = f"""
+SELECT dataId, CASE WHEN n_docs >= 1 THEN coalesce(docs[1].address_name, '주소 없음')
+                    ELSE '주소 없음' END AS address_name
+FROM ({_LOCATED})
+"""
+
+ADDRESS_AUDIT_SQL = f"""
+SELECT dataId, CASE WHEN n_docs = 0 THEN 'no_documents' ELSE 'no_address' END AS reason
+FROM ({_LOCATED}) WHERE n_docs = 0 OR docs[1].address_name IS NULL
+"""
+
+ADDR_CONSISTENCY_AUDIT_SQL = f"""
+SELECT dataId, addr, expected FROM (SELECT *, {_EXPECTED} AS expected FROM ({_LOCATED}))
+WHERE addr IS NOT NULL AND (expected IS NULL OR addr <> expected)
+"""
+
+GEOCODE_REQUESTS_SQL = """
+SELECT vhcleLot, vhcleLat,
+       'https://geocoder.invalid/v2/coord2region.json?x=' || CAST(vhcleLot AS VARCHAR)
+         || '&y=' || CAST(vhcleLat AS VARCHAR) AS url,
+       count(*) AS n_reports
+FROM reports WHERE vhcleLot IS NOT NULL AND vhcleLat IS NOT NULL GROUP BY vhcleLot, vhcleLat
+"""
