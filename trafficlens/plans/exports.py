@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from trafficlens.operators import reports as R
+from trafficlens.functions.labels import type_label, usable
 from trafficlens.sources.exports import scan_exports
 
 
@@ -14,19 +14,32 @@ def speed_analysis(exports: DataFrame, k: int = 8) -> DataFrame:
     """The three analysis reports as one long table (report, rank, key, value).
 
     'avg_speed' and 'max_speed' per labelled vehicle type, and
-    'top_districts': the ``k`` districts with most reports. Each report is
-    ranked by value descending, missing values last, ties by key.
+    'top_districts': the ``k`` districts with most reports (rows carrying a
+    type code). Each report is ranked by value descending, missing values
+    last, ties by key.
+
+    Both groupings come from one scan and one shuffle: a grouping-sets
+    aggregate over (type) and (district), with partial aggregation map-side.
     """
-    by_type = R.speed_by_type(exports)
-    avg = by_type.select(F.lit("avg_speed").alias("report"), F.col("vehicle_type").alias("key"), F.col("avg_speed").alias("value"))
-    mx = by_type.select(F.lit("max_speed").alias("report"), F.col("vehicle_type").alias("key"), F.col("max_speed").alias("value"))
-    top = R.top_districts(exports, k).select(
-        F.lit("top_districts").alias("report"), F.col("district").alias("key"), F.col("report_count").cast("double").alias("value")
+    speed = usable("vhcleSped")
+    code, addr = F.col("vhcleTypeCd"), F.col("addr")
+    agg = exports.groupingSets([[code], [addr]], code, addr).agg(
+        F.avg(speed).alias("avg_speed"),
+        F.max(speed).alias("max_speed"),
+        F.count(code).alias("report_count"),
+        F.grouping(addr).alias("by_type"),
     )
-    # Every report is already aggregated to a handful of rows per type or
-    # district, so ranking within a report is a window over small groups.
-    rank = F.row_number().over(Window.partitionBy("report").orderBy(F.col("value").desc_nulls_last(), F.col("key").asc()))
-    return avg.unionByName(mx).unionByName(top).select("report", rank.cast("int").alias("rank"), "key", "value")
+    by_type = agg.where((F.col("by_type") == 1) & code.isNotNull())
+    by_district = agg.where((F.col("by_type") == 0) & addr.isNotNull())
+    label = type_label(code)
+    avg = by_type.select(F.lit("avg_speed").alias("report"), label.alias("key"), F.col("avg_speed").alias("value"))
+    mx = by_type.select(F.lit("max_speed").alias("report"), label.alias("key"), F.col("max_speed").alias("value"))
+    top = by_district.select(F.lit("top_districts").alias("report"), addr.alias("key"), F.col("report_count").cast("double").alias("value"))
+    # Each report is aggregated to one row per type or district already, so
+    # ranking within a report is a window over small groups.
+    order = Window.partitionBy("report").orderBy(F.col("value").desc_nulls_last(), F.col("key").asc())
+    ranked = avg.unionByName(mx).unionByName(top).select("report", F.row_number().over(order).cast("int").alias("rank"), "key", "value")
+    return ranked.where((F.col("report") != F.lit("top_districts")) | (F.col("rank") <= k))
 
 
 def export_speed_analysis_of(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,10 +72,17 @@ def numbered_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
     )
 
 
-def _fields(line: str, width: int) -> F.Column:
+def _parse(lines: DataFrame, keep: list[str], width: int) -> DataFrame:
+    """Parse each ``line`` once into an array of ``width`` text fields.
+
+    The parse is one expression in its own projection; the array is then
+    built from the parsed struct's attribute, so Catalyst does not copy the
+    parser into every expression that reads a field.
+    """
     schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = F.from_csv(F.col(line), schema, {"mode": "PERMISSIVE", "nullValue": "", "emptyValue": ""})
-    return F.array(*[parsed[f"c{i}"] for i in range(width)])
+    options = {"mode": "PERMISSIVE", "nullValue": "", "emptyValue": "", "maxColumns": str(width + 1)}
+    parsed = lines.select(*keep, F.from_csv(F.col("line"), schema, options).alias("_p"))
+    return parsed.select(*keep, F.array(*[F.col("_p")[f"c{i}"] for i in range(width)]).alias("fields"))
 
 
 def scan_exports(spark: SparkSession, folder: str, pattern: str = "*.csv", max_width: int = 64) -> DataFrame:
@@ -85,14 +92,11 @@ def scan_exports(spark: SparkSession, folder: str, pattern: str = "*.csv", max_w
     Raises ``FileNotFoundError`` when the folder holds no CSV file.
     """
     lines = numbered_lines(spark, folder, pattern)
-    headers = lines.where(F.col("line_no") == 0).select(
-        "file_path", _fields("line", max_width).alias("header")
-    )
+    headers = _parse(lines.where(F.col("line_no") == 0), ["file_path"], max_width).withColumnRenamed("fields", "header")
     if headers.isEmpty():
         raise FileNotFoundError(f"no {pattern} file under {folder}")
-    data = lines.where(F.col("line_no") > 0).join(headers, "file_path")
-    fields = _fields("line", max_width)
-    picked = data.select("file_name", "line_no", fields.alias("f"), "header")
+    data = _parse(lines.where(F.col("line_no") > 0), ["file_path", "file_name", "line_no"], max_width)
+    picked = data.join(headers, "file_path").select("file_name", "line_no", F.col("fields").alias("f"), "header")
 
     def by_name(name: str) -> F.Column:
         pos = F.array_position(F.col("header"), name).cast("int")
