@@ -8,7 +8,7 @@ that rejects can be routed instead of silently stored as all-null rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,14 +70,49 @@ def json_shape(text: Column | str) -> Column:
     )
 
 
-def decode_report(text: Column | str, schema: T.StructType = REPORT_SCHEMA) -> Column:
-    """Parse a JSON object into ``schema`` plus a boolean ``corrupt`` field.
+def with_decoded(
+    df: DataFrame,
+    text: str,
+    schema: T.StructType = REPORT_SCHEMA,
+    keep: list[str] | None = None,
+) -> DataFrame:
+    """``keep`` columns, the fields of ``schema`` parsed from JSON text column
+    ``text``, ``corrupt`` and ``_shape`` (see ``json_shape``).
 
     Fields are matched by exact key name; unknown keys are ignored and missing
-    keys are null. A bare number for a string field gives its text. Broken
-    JSON and non-objects give all fields null and ``corrupt`` true; an empty
-    value gives all fields null and ``corrupt`` false.
+    keys are null. A bare number for a string field gives its text, and a
+    value that does not fit its field's type makes that field null and the
+    record corrupt. Broken JSON and non-objects give all fields null and
+    ``corrupt`` true; an empty value gives all fields null and ``corrupt``
+    false.
+
+    The text is parsed once, in its own projection; the fields are then read
+    from that projection's output, so no parse is repeated per field.
     """
+    keep = list(df.columns) if keep is None else keep
+    parsed = df.select(
+        *keep,
+        F.col(text).alias("_text"),
+        json_shape(F.col(text)).alias("_shape"),
+        F.from_json(F.col(text), _with_corrupt(schema), DECODE_OPTIONS).alias("_parsed"),
+    )
+    whole_object = F.col("_shape") == F.lit("object")
+    corrupt = (
+        F.when(F.col("_shape") == F.lit("empty"), F.lit(False))
+        .when(whole_object, F.col("_parsed")[CORRUPT_FIELD].isNotNull())
+        .otherwise(F.lit(True))
+    )
+    return parsed.select(
+        *keep,
+        *[F.when(whole_object, F.col("_parsed")[f.name]).alias(f.name) for f in schema.fields],
+        corrupt.alias("corrupt"),
+        "_shape",
+    )
+
+
+def decode_report(text: Column | str, schema: T.StructType = REPORT_SCHEMA) -> Column:
+    """Single-column form of ``with_decoded``: a struct of the fields and
+    ``corrupt``. Prefer ``with_decoded`` when several fields are read."""
     t = _col(text)
     parsed = F.from_json(t, _with_corrupt(schema), DECODE_OPTIONS)
     shape = json_shape(t)
@@ -89,14 +124,14 @@ def decode_report(text: Column | str, schema: T.StructType = REPORT_SCHEMA) -> C
     return F.struct(*fields, corrupt.alias("corrupt"))
 
 
-def reject_reason(text: Column | str, decoded: Column) -> Column:
+def reason_from(shape: Column | str, corrupt: Column | str, data_id: Column | str) -> Column:
     """First reason a decoded message cannot be stored, or null when it can."""
-    shape = json_shape(text)
+    sh = _col(shape)
     return (
-        F.when(shape.isin("empty", "invalid"), F.lit(NOT_JSON))
-        .when(shape != F.lit("object"), F.lit(NOT_OBJECT))
-        .when(decoded["corrupt"], F.lit(BAD_FIELD))
-        .when(decoded["dataId"].isNull(), F.lit(NO_DATA_ID))
+        F.when(sh.isin("empty", "invalid"), F.lit(NOT_JSON))
+        .when(sh != F.lit("object"), F.lit(NOT_OBJECT))
+        .when(_col(corrupt), F.lit(BAD_FIELD))
+        .when(_col(data_id).isNull(), F.lit(NO_DATA_ID))
     )
 
 

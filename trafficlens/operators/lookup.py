@@ -12,7 +12,6 @@ may rerun a task, so a lookup may be sent twice but its row appears once.
 
 from __future__ import annotations
 
-import json
 import math
 import time
 from collections.abc import Callable, Iterator
@@ -151,6 +150,8 @@ def cell_transport(cells: DataFrame, tile_deg: float = 0.05) -> LookupTransport:
     if n > MAX_SERVICE_CELLS:
         raise ValueError(f"{n} cells are too many for an in-memory stand-in service")
     rows = [r.asDict(recursive=True) for r in cells.collect()]
+    for r in rows:
+        r["reply"] = {"documents": r["documents"] or []}
     grid: dict[tuple[int, int], list[dict]] = {}
     for r in rows:
         if None in (r["min_lon"], r["max_lon"], r["min_lat"], r["max_lat"]):
@@ -167,7 +168,7 @@ def cell_transport(cells: DataFrame, tile_deg: float = 0.05) -> LookupTransport:
         x, y = float(params["x"]), float(params["y"])
         for r in grid.get((math.floor(x / tile_deg), math.floor(y / tile_deg)), []):
             if r["min_lon"] <= x < r["max_lon"] and r["min_lat"] <= y < r["max_lat"]:
-                return 200, json.loads(json.dumps({"documents": r["documents"] or []}))
+                return 200, r["reply"]
         return 200, {"documents": []}
 
     return answer

@@ -17,10 +17,10 @@ from pyspark.sql import types as T
 
 from trafficlens.functions.jsonio import (
     OK,
-    decode_report,
     json_string_field,
     payload_elements,
     payload_status,
+    with_decoded,
 )
 from trafficlens.schemas import FEED_SCHEMA
 
@@ -140,7 +140,4 @@ def poll_elements(polls: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 def decode_elements(elements: DataFrame) -> DataFrame:
     """Add the 20 feed fields decoded from ``element`` by exact key name."""
-    decoded = decode_report("element", FEED_SCHEMA)
-    return elements.withColumn("_r", decoded).select(
-        *elements.columns, *[F.col("_r")[f].alias(f) for f in FEED_SCHEMA.fieldNames()]
-    )
+    return with_decoded(elements, "element", FEED_SCHEMA, elements.columns).drop("corrupt", "_shape")
