@@ -3,8 +3,7 @@
 Each distinct coordinate is looked up once. The lookups run inside
 ``mapInPandas`` tasks: every task sends its coordinates in batches of
 ``batch_size`` requests over a bounded thread pool, so the cluster's total
-concurrency is (running tasks x ``concurrency``) and is capped by
-repartitioning to ``max_tasks``. A request is tried ``attempts`` times,
+concurrency is (tasks x ``concurrency``), 100 calls in flight by default. A request is tried ``attempts`` times,
 ``retry_wait`` seconds apart, after a non-200 answer, a connection error or a
 timeout; when all attempts fail the reply is an empty document list. Spark
 may rerun a task, so a lookup may be sent twice but its row appears once.
@@ -79,18 +78,24 @@ def batched_lookup(
     requests_df: DataFrame,
     transport: LookupTransport,
     batch_size: int = 100,
-    concurrency: int = 16,
+    concurrency: int | None = None,
     attempts: int = 3,
     retry_wait: float = 0.5,
     max_tasks: int | None = None,
+    total_concurrency: int = 100,
 ) -> DataFrame:
     """Answer every row of ``requests_df`` (vhcleLot, vhcleLat, url, n_reports).
 
     Exactly one reply row per request row, the last partial batch included.
+    The requests are spread over ``max_tasks`` tasks (default: the cluster's
+    default parallelism) and each task keeps ``concurrency`` calls in
+    flight, so at most ``total_concurrency`` calls run at once by default.
     """
+    tasks = max_tasks or requests_df.sparkSession.sparkContext.defaultParallelism
+    per_task = concurrency or max(1, total_concurrency // tasks)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        with ThreadPoolExecutor(max_workers=per_task) as pool:
             for frame in batches:
                 for start in range(0, len(frame), batch_size):
                     chunk = frame.iloc[start : start + batch_size]
@@ -103,9 +108,7 @@ def batched_lookup(
                     out["documents"] = [a[2] for a in answers]
                     yield out
 
-    src = requests_df.select("vhcleLot", "vhcleLat", "url", "n_reports")
-    if max_tasks:
-        src = src.repartition(max_tasks)
+    src = requests_df.select("vhcleLot", "vhcleLat", "url", "n_reports").repartition(tasks)
     return src.mapInPandas(run, LOOKUP_SCHEMA)
 
 
@@ -114,14 +117,17 @@ def service_geocode(
     transport: LookupTransport,
     base: str,
     batch_size: int = 100,
-    concurrency: int = 16,
+    concurrency: int | None = None,
     attempts: int = 3,
     retry_wait: float = 0.5,
     max_tasks: int | None = None,
+    total_concurrency: int = 100,
 ) -> DataFrame:
     """Geocode the distinct coordinates of ``points`` through the service."""
     reqs = geocode_requests(points, base)
-    return batched_lookup(reqs, transport, batch_size, concurrency, attempts, retry_wait, max_tasks)
+    return batched_lookup(
+        reqs, transport, batch_size, concurrency, attempts, retry_wait, max_tasks, total_concurrency
+    )
 
 
 def attach_replies(points: DataFrame, replies: DataFrame) -> DataFrame:

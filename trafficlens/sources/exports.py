@@ -91,10 +91,11 @@ def scan_exports(spark: SparkSession, folder: str, pattern: str = "*.csv", max_w
     Columns are matched by header name; a column a file lacks is null.
     Raises ``FileNotFoundError`` when the folder holds no CSV file.
     """
+    listing = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").text(folder)
+    if not listing.inputFiles():
+        raise FileNotFoundError(f"no {pattern} file under {folder}")
     lines = numbered_lines(spark, folder, pattern)
     headers = _parse(lines.where(F.col("line_no") == 0), ["file_path"], max_width).withColumnRenamed("fields", "header")
-    if headers.isEmpty():
-        raise FileNotFoundError(f"no {pattern} file under {folder}")
     data = _parse(lines.where(F.col("line_no") > 0), ["file_path", "file_name", "line_no"], max_width)
     picked = data.join(headers, "file_path").select("file_name", "line_no", F.col("fields").alias("f"), "header")
 
