@@ -99,3 +99,22 @@ def test_service_and_table_backends_agree(spark, sf0001):
     a = {(r.vhcleLot, r.vhcleLat): [tuple(d) for d in r.documents] for r in replies.collect()}
     b = {(r.vhcleLot, r.vhcleLat): [tuple(d) for d in r.documents] for r in table.collect()}
     assert a == b
+
+
+def test_a_bad_poll_fails_its_publishing_job(spark, sf0001):
+    import pytest
+
+    from trafficlens.plans.feed import run_daily_poll, run_enriched_poll
+    from trafficlens.plans.geocoding import cell_index
+
+    polls = spark.read.parquet(f"{sf0001}/feed_polls.parquet")
+    published = []
+    bad = polls.where(F.col("payload").startswith("{"))
+    with pytest.raises(Exception, match="failed: not_array"):
+        run_daily_poll(bad, published.append)
+    with pytest.raises(Exception, match="failed"):
+        run_enriched_poll(bad, cell_index(spark, sf0001), published.append)
+    assert published == []
+    good = polls.where(F.col("job") == "raw_daily")
+    out = run_daily_poll(good, published.append)
+    assert len(published) == 1 and out.count() == published[0].count()

@@ -3,6 +3,8 @@ the two publishing jobs, plus the replay that rebuilds archive rows."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,21 +16,23 @@ from trafficlens.operators.publish import with_addr_key
 from trafficlens.plans.geocoding import cell_index
 from trafficlens.schemas import ENRICHED_JOB, FEED_FIELDS, NO_ADDRESS, RAW_JOB, REPORT_FIELDS
 from trafficlens.sources import feed as S
+from trafficlens.sources.archive import write_labelled
 from trafficlens.sources.tables import read_table
-from trafficlens.workspace import new_run_dir
+from trafficlens.sources.topic import publish_files
+from trafficlens.workspace import cut_lineage, new_run_dir
 
 
 def _polls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_polls")
 
 
-def land_feed_polls(polls: DataFrame, landing_path: str) -> DataFrame:
+def land_feed_polls(polls: DataFrame, landing_path: str, label: str = "polls") -> DataFrame:
     """Store every poll raw and unchanged with its verdict, partitioned by
-    UTC day of the poll, and return the landed table."""
+    UTC day of the poll, and return the landed table. Landing the same
+    ``label`` again replaces what it landed before."""
     landed = S.land_polls(polls).withColumn("day", utc_date("polled_at"))
-    landed.write.mode("append").partitionBy("day").parquet(landing_path)
-    spark = polls.sparkSession
-    return spark.read.parquet(landing_path)
+    write_labelled(landed, landing_path, label, ["day"])
+    return polls.sparkSession.read.parquet(landing_path).drop("batch")
 
 
 def feed_poll_landing(spark: SparkSession, tables_dir: str, landing_path: str | None = None) -> DataFrame:
@@ -178,9 +182,29 @@ def enriched_messages(polls: DataFrame, index: G.CellIndex) -> DataFrame:
     return kept.select("poll_id", "position", "data_id", "addr", with_addr_key("element", "addr").alias("value"))
 
 
-def enriched_poll_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What the 15-minute job publishes for each good enriched poll."""
-    return enriched_messages(_polls(spark, tables_dir), cell_index(spark, tables_dir))
+def run_enriched_poll(poll: DataFrame, index: G.CellIndex, publish: Callable[[DataFrame], None]) -> DataFrame:
+    """One run of the 15-minute job: fail unless the poll is good, publish one
+    message per kept report, and return what was published.
+
+    The messages are materialised first, so the publish and the returned
+    rows are the same rows even if a task is retried.
+    """
+    messages = cut_lineage(enriched_messages(S.require_good_polls(poll), index))
+    publish(messages)
+    return messages
+
+
+def enriched_poll_publish(spark: SparkSession, tables_dir: str, topic_path: str | None = None) -> DataFrame:
+    """Publish what the 15-minute job sends for every good enriched poll.
+
+    A failed poll publishes nothing; each good poll's reports are published
+    as keyless messages to a topic folder (the same records Kafka would
+    receive through ``publish_kafka``), and the published rows are returned.
+    """
+    path = topic_path or new_run_dir(spark, "topic-enriched")
+    messages = cut_lineage(enriched_messages(_polls(spark, tables_dir), cell_index(spark, tables_dir)))
+    publish_files(messages, path)
+    return messages
 
 
 def daily_messages(polls: DataFrame) -> DataFrame:
@@ -189,9 +213,20 @@ def daily_messages(polls: DataFrame) -> DataFrame:
     return S.poll_elements(daily).select("poll_id", "position", "data_id", F.col("element").alias("value"))
 
 
-def daily_poll_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What the daily job publishes for each good daily poll."""
-    return daily_messages(_polls(spark, tables_dir))
+def run_daily_poll(poll: DataFrame, publish: Callable[[DataFrame], None]) -> DataFrame:
+    """One run of the daily job: fail unless the poll is good, then publish
+    every report unchanged and return what was published."""
+    messages = cut_lineage(daily_messages(S.require_good_polls(poll)))
+    publish(messages)
+    return messages
+
+
+def daily_poll_publish(spark: SparkSession, tables_dir: str, topic_path: str | None = None) -> DataFrame:
+    """Publish what the daily job sends for every good daily poll."""
+    path = topic_path or new_run_dir(spark, "topic-daily")
+    messages = cut_lineage(daily_messages(_polls(spark, tables_dir)))
+    publish_files(messages, path)
+    return messages
 
 
 def replay_rows(polls: DataFrame, index: G.CellIndex) -> DataFrame:
@@ -212,9 +247,11 @@ def poll_replay_to_archive(spark: SparkSession, tables_dir: str, archive_root: s
     then read them back."""
     root = archive_root or new_run_dir(spark, "replay-archive")
     rows = replay_rows(_polls(spark, tables_dir), cell_index(spark, tables_dir))
-    rows.write.mode("append").partitionBy("dt").parquet(root)
-    back = spark.read.schema(rows.schema).parquet(root)
-    return back.select("poll_id", "position", *REPORT_FIELDS)
+    # The replay owns its batch label, so running it again replaces its own
+    # folders and leaves what the stream wrote in the same days alone.
+    write_labelled(rows, root, "replay", ["dt"])
+    back = spark.read.schema(rows.schema.add("batch", "string")).parquet(root)
+    return back.where(F.col("batch") == F.lit("replay")).select("poll_id", "position", *REPORT_FIELDS)
 
 
 # Reference SQL (DuckDB, tables as views under their names).

@@ -28,22 +28,31 @@ def batch_label(batch_id: int) -> str:
     return f"b{int(batch_id):012d}"
 
 
+def write_labelled(rows: DataFrame, root: str, label: str, partition_cols: list[str]) -> None:
+    """Write ``rows`` under ``root`` partitioned by ``partition_cols`` and a
+    ``batch`` folder named ``label``; writing the same label again replaces
+    exactly the folders it wrote before, so a rerun or a replayed batch never
+    adds rows twice and nothing written under other labels is touched."""
+    (
+        rows.withColumn("batch", F.lit(label))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_cols, "batch")
+        .parquet(root)
+    )
+
+
 def write_archive(rows: DataFrame, root: str, label: str, files_per_day: int | None = None) -> None:
     """Write ``rows`` (the 21 fields and ``dt``) as batch ``label`` of the archive.
 
     Rewriting the same label replaces what it wrote before and nothing else.
     ``files_per_day`` caps the files each day folder gets from this write.
     """
-    out = rows.select(*REPORT_FIELDS, "dt").withColumn("batch", F.lit(label))
+    out = rows.select(*REPORT_FIELDS, "dt")
     if files_per_day:
         salt = F.pmod(F.xxhash64(*REPORT_FIELDS), F.lit(files_per_day))
         out = out.repartition("dt", salt)
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dt", "batch")
-        .parquet(root)
-    )
+    write_labelled(out, root, label, ["dt"])
 
 
 def read_archive(
@@ -93,6 +102,6 @@ def compact_archive(
         *REPORT_FIELDS, "dt", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_file))).alias("_files")
     )
     bucket = F.pmod(F.xxhash64(*REPORT_FIELDS), F.col("_files"))
-    out = sized.repartition("dt", bucket).drop("_files").withColumn("batch", F.lit("compacted"))
-    out.write.mode("append").partitionBy("dt", "batch").parquet(target_root)
+    out = sized.repartition("dt", bucket).drop("_files")
+    write_labelled(out, target_root, "compacted", ["dt"])
     return read_archive(spark, target_root)

@@ -112,18 +112,16 @@ def good_polls(polls: DataFrame) -> DataFrame:
 
 
 def require_good_polls(polls: DataFrame) -> DataFrame:
-    """Fail the job when any poll is not a 200 answer holding a JSON array.
+    """``polls`` unchanged, failing the job when any poll is not a 200 answer
+    holding a JSON array.
 
-    A publishing job must not send part of a bad poll; the check is a Spark
-    expression, so it fails the task that meets the bad poll.
+    A publishing job must not send part of a bad poll. The check is a filter
+    predicate, so the optimizer cannot prune it away, and it fails the task
+    that meets the bad poll.
     """
     status = payload_status("http_status", "payload")
-    return polls.withColumn(
-        "_checked",
-        F.when(status == F.lit(OK), F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("poll "), F.col("poll_id").cast("string"), F.lit(" failed: "), status))
-        ),
-    ).drop("_checked")
+    message = F.concat(F.lit("poll "), F.col("poll_id").cast("string"), F.lit(" failed: "), status)
+    return polls.where(F.when(status == F.lit(OK), F.lit(True)).otherwise(F.raise_error(message)))
 
 
 def poll_elements(polls: DataFrame, keep: list[str] | None = None) -> DataFrame:

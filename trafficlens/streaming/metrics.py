@@ -1,8 +1,9 @@
 """Running aggregates over the topic: traffic per window and district counts.
 
 Both keep their state in the checkpoint and write their full, small result
-table on every trigger (complete mode), so the latest result always holds the counts over the whole stream so far. Each trigger
-writes its own batch folder, and readers take the latest. Their state is
+table on every trigger (complete mode) into a folder of its own, so the
+latest folder always holds the counts over the whole stream so far. Their
+state is
 one row per (topic, window) or per district, which stays small; late
 arrivals update their window however late they come, as no watermark drops
 them.
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trafficlens.operators.messages import accepted
-from trafficlens.sources.archive import batch_label
+from trafficlens.sources.archive import batch_label, write_labelled
 from trafficlens.streaming.common import EVERY_MINUTE, decoded_stream, with_trigger
 
 
@@ -41,13 +42,7 @@ def district_counts_stream(messages: DataFrame) -> DataFrame:
 
 def _keep_batch(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch", F.lit(batch_label(batch_id)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(path)
-        )
+        write_labelled(batch, path, batch_label(batch_id), [])
 
     return write
 
