@@ -54,3 +54,18 @@ def test_approximate_vehicles_stay_within_five_percent(spark, sf001):
     assert set(exact) == set(approx)
     for k, v in exact.items():
         assert (v == 0 and approx[k] == 0) or abs(approx[k] - v) <= 0.05 * v
+
+
+def test_report_columns_in_korean(spark):
+    rows = [("t", "9228", 3.0, "A")]
+    ko = R.report_columns(R.avg_speed_by_type(_df(spark, rows)), "ko")
+    assert ko.columns == ["vhcleTypeCd", "평균 속도"]
+    assert R.report_columns(R.top_districts(_df(spark, rows)), "ko").columns == ["행정구", "차량 대수"]
+    assert R.report_columns(R.top_districts(_df(spark, rows))).columns == ["district", "report_count"]
+
+
+def test_union_batches_aligns_by_name(spark):
+    a = spark.createDataFrame([("1", 2.0)], "dataId string, vhcleSped double")
+    b = spark.createDataFrame([(3.0, "2", "x"), (3.0, "2", "x")], "vhcleSped double, dataId string, addr string")
+    got = sorted(map(tuple, R.union_batches(a, b).collect()), key=str)
+    assert got == [("1", 2.0, None), ("2", 3.0, "x"), ("2", 3.0, "x")]

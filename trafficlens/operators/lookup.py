@@ -12,11 +12,13 @@ may rerun a task, so a lookup may be sent twice but its row appears once.
 from __future__ import annotations
 
 import math
+import sys
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,10 @@ from pyspark.sql import types as T
 from trafficlens.functions.geo import request_url
 from trafficlens.schemas import DOCUMENTS_TYPE
 
+# The functions below run inside Python tasks; ship their code with them so
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # transport(url) -> (http_status, parsed JSON body or None); may raise.
 LookupTransport = Callable[[str], "tuple[int, dict | None]"]
 

@@ -138,3 +138,33 @@ def terminal_activity(reports: DataFrame) -> DataFrame:
             F.max(usable("vhcleSped")).alias("max_speed"),
         )
     )
+
+
+# Display names of the report columns: the analysis's Korean headings
+# (mean speed, maximum speed, district, number of vehicles) per column.
+KOREAN_NAMES: dict[str, str] = {
+    "vehicle_type": "vhcleTypeCd",
+    "avg_speed": "평균 속도",
+    "max_speed": "최대 속도",
+    "district": "행정구",
+    "report_count": "차량 대수",
+}
+
+
+def report_columns(report: DataFrame, language: str = "en") -> DataFrame:
+    """A report with display column names: as they are ('en') or the Korean
+    headings ('ko'). Values are unchanged."""
+    if language == "en":
+        return report
+    if language != "ko":
+        raise ValueError(f"unknown language {language!r}")
+    return report.withColumnsRenamed({c: KOREAN_NAMES[c] for c in report.columns if c in KOREAN_NAMES})
+
+
+def union_batches(*frames: DataFrame) -> DataFrame:
+    """Stack frames by column name; a column missing from a frame is null and
+    repeated rows stay (UNION ALL)."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -7,10 +7,12 @@ downstream from the landed rows, so a bad payload never loses the others.
 
 from __future__ import annotations
 
+import sys
 import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,10 @@ from trafficlens.functions.jsonio import (
 )
 from trafficlens.schemas import FEED_SCHEMA
 
+# The functions below run inside Python tasks; ship their code with them so
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # transport(url, params) -> (http_status, body); the production one uses HTTP.
 Transport = Callable[[str, dict], "tuple[int, str | None]"]
 
