@@ -3,11 +3,12 @@
 Each geocoder cell is a half-open box (``min <= x < max``) with the reply the
 service would give for any point inside it. A pure range join would plan as
 a nested loop, so both sides get an equi-key instead: the cells are exploded
-into the square tiles of a fixed grid that they touch, each point computes
-the one tile it falls in, and the exact box test runs only against the few
-cells sharing that tile. The tile side is tiny (about a hundred cells) and
-its size is counted before it is broadcast; beyond the limit the same
-equi-join runs as a shuffle join, where adaptive execution splits hot tiles.
+into the square tiles of a fixed grid that they touch and grouped into one
+row per tile holding its candidate cells, each point computes the one tile
+it falls in, and the exact box test runs only against that tile's few
+candidates. The tile side is tiny (about a hundred cells) and its size is
+counted before it is broadcast; beyond the limit the same equi-join runs as
+a shuffle join, where adaptive execution splits hot tiles.
 """
 
 from __future__ import annotations
@@ -74,7 +75,12 @@ def build_cell_index(
     tiles = (
         good.withColumn("tile_x", F.explode(F.sequence("x0", "x1")))
         .withColumn("tile_y", F.explode(F.sequence("y0", "y1")))
-        .select("tile_x", "tile_y", "cell_id", "min_lon", "max_lon", "min_lat", "max_lat", "documents")
+        .groupBy("tile_x", "tile_y")
+        .agg(
+            F.sort_array(
+                F.collect_list(F.struct("cell_id", "min_lon", "max_lon", "min_lat", "max_lat", "documents"))
+            ).alias("candidates")
+        )
     )
     return CellIndex(tiles, float(tile_deg), int(n_tiles), int(n_tiles) <= broadcast_tiles)
 
@@ -89,39 +95,28 @@ def locate(
 
     Adds ``cell_id`` (null when no box holds the point or a coordinate is
     null) and ``documents`` (the cell's reply, an empty array when there is
-    none). Boxes never overlap, so every input row gives exactly one output row.
+    none). The tile side holds one row per tile, so every input row gives
+    exactly one output row; if boxes ever overlap, the lowest cell id wins.
     """
     t = F.lit(index.tile_deg)
     px, py = F.col(lon), F.col(lat)
-    keyed = points.withColumns(
-        {
-            "_tx": F.when(px.isNotNull() & py.isNotNull(), F.floor(px / t)),
-            "_ty": F.when(px.isNotNull() & py.isNotNull(), F.floor(py / t)),
-        }
-    )
+    both = px.isNotNull() & py.isNotNull()
+    keyed = points.withColumns({"_tx": F.when(both, F.floor(px / t)), "_ty": F.when(both, F.floor(py / t))})
     tiles = index.tiles.select(
-        F.col("tile_x").alias("_cx"),
-        F.col("tile_y").alias("_cy"),
-        F.col("cell_id").alias("_cell_id"),
-        F.col("min_lon").alias("_x_lo"),
-        F.col("max_lon").alias("_x_hi"),
-        F.col("min_lat").alias("_y_lo"),
-        F.col("max_lat").alias("_y_hi"),
-        F.col("documents").alias("_docs"),
+        F.col("tile_x").alias("_cx"), F.col("tile_y").alias("_cy"), F.col("candidates").alias("_cands")
     )
     if index.broadcast:
         tiles = F.broadcast(tiles)
-    cond = (
-        (keyed["_tx"] == tiles["_cx"])
-        & (keyed["_ty"] == tiles["_cy"])
-        & (px >= tiles["_x_lo"]) & (px < tiles["_x_hi"])
-        & (py >= tiles["_y_lo"]) & (py < tiles["_y_hi"])
+    joined = keyed.join(tiles, (keyed["_tx"] == tiles["_cx"]) & (keyed["_ty"] == tiles["_cy"]), "left")
+    holding = F.filter(
+        "_cands",
+        lambda c: (c["min_lon"] <= px) & (px < c["max_lon"]) & (c["min_lat"] <= py) & (py < c["max_lat"]),
     )
-    joined = keyed.join(tiles, cond, "left")
+    hit = F.get(holding, 0)
     return joined.select(
         *[keyed[c] for c in points.columns],
-        F.col("_cell_id").alias("cell_id"),
-        documents_or_empty(F.col("_docs")).alias("documents"),
+        hit["cell_id"].alias("cell_id"),
+        documents_or_empty(hit["documents"]).alias("documents"),
     )
 
 
