@@ -90,3 +90,11 @@ def test_payload_verdicts_and_elements(spark):
     assert [(e.poll_id, e.position, e.data_id) for e in elems] == [(2, 0, "x"), (2, 1, None), (2, 2, "z")]
     assert json.loads(elems[1].element) == {"dataId": 5, "k": None}
     assert json.loads(elems[2].element)["extra"] == [1, 2]
+
+
+def test_nan_tokens_from_python_producers_decode(spark):
+    # json.dumps writes a NaN speed as a bare NaN token; made up for the test.
+    values = ['{"dataId": "n1", "vhcleSped": NaN}', '{"dataId": "n2", "vhcleSped": NaN, "trsmDy": "06"}']
+    rows = decode_messages(_messages(spark, values)).orderBy("offset").collect()
+    assert rows[0].reason is None and rows[0].vhcleSped != rows[0].vhcleSped
+    assert rows[1].reason in ("bad_field", "not_json")

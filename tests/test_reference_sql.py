@@ -43,6 +43,7 @@ PAIRS = {
     "enrichment_summary": (FD.enrichment_summary, FD.ENRICHMENT_SUMMARY_SQL),
     "standalone_address_lookup": (FD.standalone_address_lookup, FD.STANDALONE_ADDRESS_LOOKUP_SQL),
     "topic_traffic": (ST.topic_traffic, ST.TOPIC_TRAFFIC_SQL),
+    "archive_speed_analysis": (A.archive_speed_analysis, A.ARCHIVE_SPEED_ANALYSIS_SQL),
 }
 
 

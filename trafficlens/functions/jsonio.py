@@ -93,16 +93,25 @@ def with_decoded(
     parsed = df.select(
         *keep,
         F.col(text).alias("_text"),
-        json_shape(F.col(text)).alias("_shape"),
         F.from_json(F.col(text), _with_corrupt(schema), DECODE_OPTIONS).alias("_parsed"),
     )
+    # A record the JSON reader took whole is an object; only the others
+    # need the separate validity test.
+    t = F.col("_text")
+    clean_object = (
+        F.col("_parsed").isNotNull()
+        & F.col("_parsed")[CORRUPT_FIELD].isNull()
+        & (F.substring(F.ltrim(t), 1, 1) == F.lit("{"))
+        & F.is_valid_utf8(t)
+    )
+    shaped = parsed.select(*keep, "_parsed", F.when(clean_object, F.lit("object")).otherwise(json_shape(t)).alias("_shape"))
     whole_object = F.col("_shape") == F.lit("object")
     corrupt = (
         F.when(F.col("_shape") == F.lit("empty"), F.lit(False))
         .when(whole_object, F.col("_parsed")[CORRUPT_FIELD].isNotNull())
         .otherwise(F.lit(True))
     )
-    return parsed.select(
+    return shaped.select(
         *keep,
         *[F.when(whole_object, F.col("_parsed")[f.name]).alias(f.name) for f in schema.fields],
         corrupt.alias("corrupt"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens.operators import reports as R
+from trafficlens.plans.exports import speed_analysis
 from trafficlens.sources.tables import read_table
 
 
@@ -57,6 +58,13 @@ def speed_by_district_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.speed_by_district_type(_reports(spark, tables_dir))
 
 
+def archive_speed_analysis(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """The analysis's three reports (mean and maximum speed per vehicle type,
+    the ``k`` busiest districts) computed from the stored reports rather than
+    from CSV exports, as one long table: report, rank, key, value."""
+    return speed_analysis(_reports(spark, tables_dir), k)
+
+
 def terminal_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per terminal: volume, first and last sighting, districts and top speed."""
     return R.terminal_activity(_reports(spark, tables_dir))
@@ -118,3 +126,21 @@ SELECT trmnId AS terminal, count(*) AS reports, count(DISTINCT dataId) AS distin
        max({_SPEED}) AS max_speed
 FROM reports WHERE trmnId IS NOT NULL GROUP BY trmnId
 """
+
+ARCHIVE_SPEED_ANALYSIS_SQL = f"""
+WITH by_type AS (
+  SELECT {_LABEL} AS key, avg({_SPEED}) AS avg_speed, max({_SPEED}) AS max_speed
+  FROM reports WHERE vhcleTypeCd IS NOT NULL GROUP BY vhcleTypeCd
+), by_district AS (
+  SELECT addr AS key, CAST(count(vhcleTypeCd) AS DOUBLE) AS value
+  FROM reports WHERE addr IS NOT NULL GROUP BY addr
+), reports_long AS (
+  SELECT 'avg_speed' AS report, key, avg_speed AS value FROM by_type
+  UNION ALL SELECT 'max_speed', key, max_speed FROM by_type
+  UNION ALL SELECT 'top_districts', key, value FROM by_district
+)
+SELECT report, CAST(rank AS INTEGER) AS rank, key, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY report ORDER BY value DESC NULLS LAST, key) AS rank
+  FROM reports_long
+) WHERE report <> 'top_districts' OR rank <= 8
+"""
