@@ -17,6 +17,10 @@ from trafficlens.workspace import cut_lineage
 
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
+# Largest micro-batch whose ids are broadcast to narrow the stored keys;
+# bigger batches take the shuffle anti join.
+MAX_BATCH_MESSAGES = 5_000_000
+
 
 def serving_batch(
     batch: DataFrame,
@@ -45,7 +49,9 @@ def serving_batch(
             F.col("data_id").alias("value"),
         )
         write_rejects(topic_rejects.unionByName(type_rejects), rejects_root, label)
-        fresh = SV.new_rows(checked, read_table(), ARRIVAL_ORDER)
+        # Broadcast the batch's ids only when the batch is provably small.
+        small = batch.count() <= MAX_BATCH_MESSAGES
+        fresh = SV.new_rows(checked, read_table(), ARRIVAL_ORDER, small_batch=small)
         # The new rows depend on the table they are appended to; materialise
         # them in the shared checkpoint folder before the append.
         append(cut_lineage(fresh))
