@@ -127,10 +127,8 @@ def enrichment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     Polls with an empty array are kept through ``posexplode_outer``, so the
     summary needs no join back to the poll list.
     """
-    polls = S.good_polls(_polls(spark, tables_dir).where(F.col("job") == F.lit(ENRICHED_JOB)))
-    elements = polls.select(
-        "poll_id", F.posexplode_outer(F.from_json("payload", "array<string>")).alias("position", "element")
-    )
+    polls = S.poll_arrays(_polls(spark, tables_dir).where(F.col("job") == F.lit(ENRICHED_JOB)), ["poll_id"])
+    elements = polls.select("poll_id", F.posexplode_outer("elements").alias("position", "element"))
     decoded = S.decode_elements(elements)
     located = G.locate(decoded, cell_index(spark, tables_dir))
     reason = district_drop_reason("documents")

@@ -130,14 +130,25 @@ def require_good_polls(polls: DataFrame) -> DataFrame:
     return polls.where(F.when(status == F.lit(OK), F.lit(True)).otherwise(F.raise_error(message)))
 
 
+def poll_arrays(polls: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns and ``elements`` (the payload's array, each element as
+    JSON text) of every poll that answered 200 with a JSON array.
+
+    One parse per payload: the array reader gives null for anything that is
+    not a whole JSON array (an error object, a truncated body, no body).
+    """
+    arrays = polls.where(F.col("http_status") == F.lit(200)).select(*keep, payload_elements("payload").alias("elements"))
+    return arrays.where(F.col("elements").isNotNull())
+
+
 def poll_elements(polls: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per element of each good poll's array: ``position`` (0-based),
     ``element`` (its JSON text, every key kept) and ``data_id`` (its dataId
     when that is a JSON string)."""
     keep = keep if keep is not None else ["poll_id"]
     return (
-        good_polls(polls)
-        .select(*keep, F.posexplode(payload_elements("payload")).alias("position", "element"))
+        poll_arrays(polls, keep)
+        .select(*keep, F.posexplode("elements").alias("position", "element"))
         .withColumn("data_id", json_string_field("element", "dataId"))
     )
 
