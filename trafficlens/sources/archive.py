@@ -28,18 +28,17 @@ def batch_label(batch_id: int) -> str:
     return f"b{int(batch_id):012d}"
 
 
-def write_labelled(rows: DataFrame, root: str, label: str, partition_cols: list[str]) -> None:
+def write_labelled(
+    rows: DataFrame, root: str, label: str, partition_cols: list[str], max_records_per_file: int | None = None
+) -> None:
     """Write ``rows`` under ``root`` partitioned by ``partition_cols`` and a
     ``batch`` folder named ``label``; writing the same label again replaces
     exactly the folders it wrote before, so a rerun or a replayed batch never
     adds rows twice and nothing written under other labels is touched."""
-    (
-        rows.withColumn("batch", F.lit(label))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols, "batch")
-        .parquet(root)
-    )
+    writer = rows.withColumn("batch", F.lit(label)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
+    writer.partitionBy(*partition_cols, "batch").parquet(root)
 
 
 def write_archive(rows: DataFrame, root: str, label: str, files_per_day: int | None = None) -> None:
@@ -90,18 +89,12 @@ def compact_archive(
     """Rewrite the archive at ``source_root`` into ``target_root`` with few,
     large files per day, rows unchanged, and return the compacted archive.
 
-    Row counts per day come from a small aggregate; each day is spread over
-    ceil(rows / ``rows_per_file``) files by a hash of the row, so a hot day
-    is split across tasks rather than written by one. The target keeps the
-    archive layout, so the appending stream can continue in it; its
-    compacted folders carry the label 'compacted'.
+    A rebalance on ``dt`` lets adaptive execution size the write tasks: small
+    days are packed together and a hot day is split into advisory-size
+    partitions instead of landing in one task; ``rows_per_file`` caps a
+    file. The target keeps the archive layout, so the appending stream can
+    continue in it; its compacted folders carry the label 'compacted'.
     """
     src = spark.read.schema(ARCHIVE_SCHEMA).parquet(source_root).select(*REPORT_FIELDS, "dt")
-    counts = src.groupBy(F.col("dt").alias("_dt")).agg(F.count(F.lit(1)).alias("_n"))
-    sized = src.join(counts, src["dt"].eqNullSafe(counts["_dt"])).select(
-        *REPORT_FIELDS, "dt", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_file))).alias("_files")
-    )
-    bucket = F.pmod(F.xxhash64(*REPORT_FIELDS), F.col("_files"))
-    out = sized.repartition("dt", bucket).drop("_files")
-    write_labelled(out, target_root, "compacted", ["dt"])
+    write_labelled(src.hint("rebalance", "dt"), target_root, "compacted", ["dt"], rows_per_file)
     return read_archive(spark, target_root)
