@@ -98,3 +98,23 @@ def test_nan_tokens_from_python_producers_decode(spark):
     rows = decode_messages(_messages(spark, values)).orderBy("offset").collect()
     assert rows[0].reason is None and rows[0].vhcleSped != rows[0].vhcleSped
     assert rows[1].reason in ("bad_field", "not_json")
+
+
+def test_round_trip_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    text = st.one_of(st.none(), st.text(alphabet=st.characters(codec="utf-8", exclude_categories=("Cs",)), max_size=12))
+    num = st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False, width=64))
+    day = st.one_of(st.none(), st.integers(min_value=-(2**31), max_value=2**31 - 1))
+    row = st.fixed_dictionaries({"dataId": st.text(min_size=1, max_size=8), "trmnId": text, "addr": text, "vhcleSped": num, "trsmDy": day})
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(row, min_size=1, max_size=30))
+    def check(rows):
+        full = [tuple(r.get(f) for f in REPORT_FIELDS) for r in rows]
+        df = spark.createDataFrame(full, REPORT_SCHEMA)
+        back = df.select(J.decode_report(J.utf8_text(J.encode_report(REPORT_FIELDS))).alias("d")).select("d.*").drop("corrupt")
+        assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+    check()
