@@ -88,3 +88,20 @@ def test_fan_out_stops_everything_when_one_query_fails(spark, scratch):
     with pytest.raises(Exception, match="serving table is down"):
         await_all(spark, [archive, serving])
     assert not archive.isActive and not serving.isActive
+
+
+def test_poll_to_archive_end_to_end(spark, sf0001, scratch):
+    """Feed polls -> geocode -> publish -> consume -> archive, as one flow."""
+    from trafficlens.plans.feed import enriched_messages
+    from trafficlens.plans.geocoding import cell_index
+    from trafficlens.sources.topic import publish_files
+
+    polls = spark.read.parquet(f"{sf0001}/feed_polls.parquet")
+    sent = enriched_messages(polls, cell_index(spark, sf0001))
+    publish_files(sent, f"{scratch}/topic")
+    q = start_archive(file_stream(spark, f"{scratch}/topic"), f"{scratch}/archive", f"{scratch}/rejects", f"{scratch}/ckpt", available_now=True)
+    await_all(spark, [q])
+    archived = read_archive(spark, f"{scratch}/archive")
+    expected = sorted((r.data_id, r.addr) for r in sent.collect() if r.data_id is not None)
+    assert sorted((r.dataId, r.addr) for r in archived.collect()) == expected
+    assert archived.where(F.col("dt").isNull()).count() == 0
