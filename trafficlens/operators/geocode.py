@@ -51,27 +51,37 @@ def build_cell_index(
 ) -> CellIndex:
     """Explode ``cells`` (cell_id, min/max lon/lat, documents) into grid tiles.
 
-    Raises when the boxes would need more than ``max_tiles`` tiles, which
-    means ``tile_deg`` is far too fine for them.
+    Raises when a bound is not a finite number, or when the boxes would need
+    more than ``max_tiles`` tiles, which means ``tile_deg`` is far too fine
+    for them. ``n_tiles`` (an upper bound on the tile rows) decides whether
+    the tiles are broadcast.
     """
     t = F.lit(float(tile_deg))
-    good = cells.where(
-        (F.col("min_lon") < F.col("max_lon"))
-        & (F.col("min_lat") < F.col("max_lat"))
-        & ~F.isnan("min_lon") & ~F.isnan("max_lon") & ~F.isnan("min_lat") & ~F.isnan("max_lat")
-    ).select(
-        "cell_id", "min_lon", "max_lon", "min_lat", "max_lat",
+    bounds = ["min_lon", "max_lon", "min_lat", "max_lat"]
+    finite = F.lit(True)
+    for b in bounds:
+        finite = finite & ~F.isnan(b) & (F.abs(F.col(b)) < F.lit(float("inf")))
+    # Sized in floating point first, so huge boxes cannot overflow the
+    # integer tile arithmetic before they are refused.
+    span = ((F.col("max_lon") - F.col("min_lon")) / t + 2) * ((F.col("max_lat") - F.col("min_lat")) / t + 2)
+    ordered = (F.col("min_lon") < F.col("max_lon")) & (F.col("min_lat") < F.col("max_lat"))
+    bad, approx = cells.agg(
+        F.count_if(~finite),
+        F.coalesce(F.sum(F.when(finite & ordered, span)), F.lit(0.0)),
+    ).first()
+    if bad:
+        raise ValueError(f"{bad} geocoder cells have bounds that are not finite numbers")
+    if approx > max_tiles:
+        raise ValueError(f"about {int(approx)} grid tiles exceed {max_tiles}; use a larger tile_deg than {tile_deg}")
+    good = cells.where(ordered).select(
+        "cell_id", *bounds,
         F.col("documents").cast(DOCUMENTS_TYPE).alias("documents"),
         F.floor(F.col("min_lon") / t).alias("x0"),
         F.floor(F.col("max_lon") / t).alias("x1"),
         F.floor(F.col("min_lat") / t).alias("y0"),
         F.floor(F.col("max_lat") / t).alias("y1"),
     )
-    n_tiles = good.agg(
-        F.coalesce(F.sum((F.col("x1") - F.col("x0") + 1) * (F.col("y1") - F.col("y0") + 1)), F.lit(0))
-    ).first()[0]
-    if n_tiles > max_tiles:
-        raise ValueError(f"{n_tiles} grid tiles exceed {max_tiles}; use a larger tile_deg than {tile_deg}")
+    n_tiles = int(approx)
     tiles = (
         good.withColumn("tile_x", F.explode(F.sequence("x0", "x1")))
         .withColumn("tile_y", F.explode(F.sequence("y0", "y1")))
