@@ -9,7 +9,7 @@ lines and each data line is parsed against its own file's header:
    the file's earlier splits (a running sum over one small row per split),
    so numbering stays distributed however large a file is.
 2. Line 0 of each file is its header; headers form a small table with one
-   row per file, joined back to that file's lines.
+   row per file, broadcast (the file count is checked) to that file's lines.
 3. Each target column is picked from the parsed fields by its position in
    the line's header, so order and missing columns no longer matter.
 """
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from trafficlens.functions.labels import utc_text_timestamp
+from trafficlens.workspace import cut_lineage
 
 # Text columns are kept exactly as written; an empty field is null.
 TEXT_COLUMNS = ["dataId", "trmnId", "vhcleTypeCd", "addr"]
@@ -43,9 +44,21 @@ EXPORT_COLUMNS = [
 ]
 
 
+# Most file splits, and most files, whose small tables are broadcast to the
+# line scan; beyond these the joins shuffle.
+BROADCAST_SPLITS = 500_000
+BROADCAST_FILES = 200_000
+
+
 def numbered_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """Every line of the files matching ``pattern`` under ``folder``, with
-    ``file_path``, ``file_name`` and its 0-based ``line_no``."""
+    ``file_path``, ``file_name`` and its 0-based ``line_no``.
+
+    A first pass counts the lines of every file split (one small row per
+    split, materialised in the shared checkpoint folder); the second pass
+    numbers each line from its split's offset. The split table is broadcast
+    when it is provably small, so the lines themselves are never shuffled.
+    """
     raw = (
         spark.read.option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
@@ -62,7 +75,9 @@ def numbered_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
         F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_n")
     )
     before = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    splits = cut_lineage(splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))))
+    if splits.count() <= BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
     joined = raw.join(splits, ["file_path", "block_start"])
     return joined.select(
         "file_path",
@@ -92,11 +107,14 @@ def scan_exports(spark: SparkSession, folder: str, pattern: str = "*.csv", max_w
     Raises ``FileNotFoundError`` when the folder holds no CSV file.
     """
     listing = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").text(folder)
-    if not listing.inputFiles():
+    n_files = len(listing.inputFiles())
+    if not n_files:
         raise FileNotFoundError(f"no {pattern} file under {folder}")
     lines = numbered_lines(spark, folder, pattern)
     headers = _parse(lines.where(F.col("line_no") == 0), ["file_path"], max_width).withColumnRenamed("fields", "header")
     data = _parse(lines.where(F.col("line_no") > 0), ["file_path", "file_name", "line_no"], max_width)
+    if n_files <= BROADCAST_FILES:
+        headers = F.broadcast(headers)
     picked = data.join(headers, "file_path").select("file_name", "line_no", F.col("fields").alias("f"), "header")
 
     def by_name(name: str) -> F.Column:
