@@ -105,3 +105,20 @@ def test_poll_to_archive_end_to_end(spark, sf0001, scratch):
     expected = sorted((r.data_id, r.addr) for r in sent.collect() if r.data_id is not None)
     assert sorted((r.dataId, r.addr) for r in archived.collect()) == expected
     assert archived.where(F.col("dt").isNull()).count() == 0
+
+
+def test_serving_rejects_keep_the_message_text(spark, scratch):
+    from trafficlens.sources import serving as ST
+    from trafficlens.streaming.common import decoded_stream
+    from trafficlens.streaming.serving import serving_batch
+
+    src = f"{scratch}/topic"
+    os.makedirs(src)
+    _write_messages(spark, src, "a", 0, [{"dataId": "big", "vhcleSped": 1e12}, [1]])
+    batch = decoded_stream(spark.read.schema(MESSAGE_SCHEMA).parquet(f"{src}/a"))
+    table = f"{scratch}/table"
+    ST.append_serving_parquet(spark.createDataFrame([], "data_id string, trmncd string, detclot double, detclat double, gpsutctime long, vhclesped int, vhcletypecd string, addr string"), table)
+    serving_batch(batch, lambda: ST.read_serving_parquet(spark, table), lambda rows: ST.append_serving_parquet(rows, table), f"{scratch}/rej", "b1")
+    rejects = {r.reason: r for r in spark.read.parquet(f"{scratch}/rej").collect()}
+    assert set(rejects) == {"bad_vhclesped", "not_object"}
+    assert json.loads(rejects["bad_vhclesped"].value)["dataId"] == "big" and rejects["bad_vhclesped"].topic == "car_info"

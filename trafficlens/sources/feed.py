@@ -63,14 +63,15 @@ def fetch_polls(
     api_key: str,
     transport: Transport | None = None,
     attempts: int = 2,
-    retry_wait: float = 1.0,
+    retry_wait: float = 60.0,
 ) -> DataFrame:
     """Poll the feed once per row of ``requests_df`` (poll_id, job, rows_requested).
 
     The calls run on the executors, one per request row, and return the raw
     body with its HTTP status: a failed poll is kept as a row, not raised, so
     that it is landed for audit. A poll that errors or answers non-200 is
-    tried again ``attempts`` times in all. The key never enters a column.
+    tried ``attempts`` times in all, ``retry_wait`` seconds apart (one retry
+    after a minute by default). The key never enters a column.
     """
     send = transport or http_transport()
 

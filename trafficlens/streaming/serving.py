@@ -38,15 +38,10 @@ def serving_batch(
     """
     batch.persist()
     try:
-        checked = SV.validate(accepted(batch), extra=ARRIVAL_ORDER)
+        checked = SV.validate(accepted(batch), extra=ARRIVAL_ORDER + ["topic", "text"])
         topic_rejects = reject_rows(batch)
         type_rejects = checked.where(F.col("reason").isNotNull()).select(
-            F.lit(None).cast("string").alias("topic"),
-            "partition",
-            "offset",
-            "timestamp",
-            "reason",
-            F.col("data_id").alias("value"),
+            "topic", "partition", "offset", "timestamp", "reason", F.col("text").alias("value")
         )
         write_rejects(topic_rejects.unionByName(type_rejects), rejects_root, label)
         # Broadcast the batch's ids only when the batch is provably small.
