@@ -118,3 +118,13 @@ def test_a_bad_poll_fails_its_publishing_job(spark, sf0001):
     good = polls.where(F.col("job") == "raw_daily")
     out = run_daily_poll(good, published.append)
     assert len(published) == 1 and out.count() == published[0].count()
+
+
+def test_calls_in_flight_stay_under_the_cap(spark):
+    def ok(url):
+        return 200, {"documents": []}
+
+    pts = spark.createDataFrame([(float(i), 1.0) for i in range(300)], "vhcleLot double, vhcleLat double")
+    # No more tasks than calls allowed in flight, each with at least one call.
+    out = L.service_geocode(pts, ok, "http://g.invalid", total_concurrency=3)
+    assert out.rdd.getNumPartitions() <= 3 and out.count() == 300

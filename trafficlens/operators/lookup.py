@@ -94,10 +94,13 @@ def batched_lookup(
 
     Exactly one reply row per request row, the last partial batch included.
     The requests are spread over ``max_tasks`` tasks (default: the cluster's
-    default parallelism) and each task keeps ``concurrency`` calls in
-    flight, so at most ``total_concurrency`` calls run at once by default.
+    default parallelism, but no more tasks than ``total_concurrency``) and
+    each task keeps ``concurrency`` calls in flight, so at most
+    ``total_concurrency`` calls run at once by default, however large the
+    cluster.
     """
-    tasks = max_tasks or requests_df.sparkSession.sparkContext.defaultParallelism
+    parallelism = requests_df.sparkSession.sparkContext.defaultParallelism
+    tasks = max_tasks or max(1, min(parallelism, total_concurrency))
     per_task = concurrency or max(1, total_concurrency // tasks)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
