@@ -69,3 +69,11 @@ def test_union_batches_aligns_by_name(spark):
     b = spark.createDataFrame([(3.0, "2", "x"), (3.0, "2", "x")], "vhcleSped double, dataId string, addr string")
     got = sorted(map(tuple, R.union_batches(a, b).collect()), key=str)
     assert got == [("1", 2.0, None), ("2", 3.0, "x"), ("2", 3.0, "x")]
+
+
+def test_command_line_runs_a_job(spark, sf001, scratch, capsys):
+    from trafficlens.__main__ import main, resolve
+
+    assert resolve("analysis.top_districts").__name__ == "top_districts"
+    main(["analysis.top_districts", sf001, "--output", f"{scratch}/out"])
+    assert spark.read.parquet(f"{scratch}/out").count() == 8
