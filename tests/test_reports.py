@@ -77,3 +77,13 @@ def test_command_line_runs_a_job(spark, sf001, scratch, capsys):
     assert resolve("analysis.top_districts").__name__ == "top_districts"
     main(["analysis.top_districts", sf001, "--output", f"{scratch}/out"])
     assert spark.read.parquet(f"{scratch}/out").count() == 8
+
+
+def test_scale_settings_size_partitions_from_the_input():
+    from trafficlens.config import scale_settings
+
+    small = scale_settings(10 * 1024 * 1024, 8)
+    big = scale_settings(100 * 1024**4, 4000)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024 * 1024)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
