@@ -122,3 +122,18 @@ def test_serving_rejects_keep_the_message_text(spark, scratch):
     rejects = {r.reason: r for r in spark.read.parquet(f"{scratch}/rej").collect()}
     assert set(rejects) == {"bad_vhclesped", "not_object"}
     assert json.loads(rejects["bad_vhclesped"].value)["dataId"] == "big" and rejects["bad_vhclesped"].topic == "car_info"
+
+
+def test_printer_prints_every_row(spark, scratch, capsys):
+    from trafficlens.streaming.console import print_batch, start_console
+
+    df = spark.range(250).selectExpr("CAST(id AS STRING) AS dataId", "CAST(NULL AS STRING) AS addr").repartition(5)
+    assert print_batch(df, 3) == 250
+    out = capsys.readouterr().out.splitlines()
+    assert "Batch: 3" in out and sum(1 for line in out if line.startswith("{")) == 250
+    assert json.loads([line for line in out if line.startswith("{")][0])["addr"] is None
+    src = f"{scratch}/topic"
+    os.makedirs(src)
+    _write_messages(spark, src, "a", 0, [{"dataId": "c1"}])
+    q = start_console(file_stream(spark, f"{src}/*"), f"{scratch}/ckpt", available_now=True)
+    await_all(spark, [q])

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trafficlens.schemas import REPORT_FIELDS
 from trafficlens.streaming.common import decoded_stream, with_trigger
 
-ALL_ROWS = 2**31 - 1
-
 
 def echo_rows(messages: DataFrame) -> DataFrame:
     """Every message as its 21 decoded fields, rejects included (all null)."""
@@ -19,12 +20,15 @@ def echo_rows(messages: DataFrame) -> DataFrame:
 def start_console(
     messages: DataFrame,
     checkpoint: str | None = None,
-    num_rows: int = ALL_ROWS,
+    num_rows: int = 20,
     every: str | None = None,
     available_now: bool = False,
     name: str = "console",
 ) -> StreamingQuery:
-    """Print each micro-batch of decoded messages in append mode."""
+    """Show the first ``num_rows`` rows of each micro-batch of decoded
+    messages with Spark's console sink, in append mode. The sink gathers
+    those rows on the driver, so keep ``num_rows`` small; ``start_printer``
+    prints every row."""
     writer = (
         echo_rows(messages)
         .writeStream.queryName(name)
@@ -38,6 +42,47 @@ def start_console(
     return with_trigger(writer, every, available_now).start()
 
 
+def print_batch(batch: DataFrame, batch_id: int, out=None) -> int:
+    """Print every row of ``batch`` as one JSON line (nulls written out),
+    under a batch header; returns the number of rows printed.
+
+    Rows reach the driver one partition at a time, so printing a large
+    batch needs no more driver memory than its largest partition.
+    """
+    stream = out or sys.stdout
+    lines = batch.select(F.to_json(F.struct(*[F.col(c) for c in batch.columns]), {"ignoreNullFields": "false"}).alias("j"))
+    print(f"-------------------------------------------\nBatch: {batch_id}\n-------------------------------------------", file=stream)
+    n = 0
+    for row in lines.toLocalIterator(prefetchPartitions=True):
+        print(row.j, file=stream)
+        n += 1
+    stream.flush()
+    return n
+
+
+def start_printer(
+    messages: DataFrame,
+    checkpoint: str,
+    every: str | None = None,
+    available_now: bool = False,
+    name: str = "console",
+) -> StreamingQuery:
+    """Print every decoded message of each micro-batch to the console, in
+    append mode, without gathering a whole batch on the driver."""
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print_batch(batch, batch_id)
+
+    writer = (
+        echo_rows(messages)
+        .writeStream.queryName(name)
+        .outputMode("append")
+        .foreachBatch(show)
+        .option("checkpointLocation", checkpoint)
+    )
+    return with_trigger(writer, every, available_now).start()
+
+
 def start_echo_log(
     messages: DataFrame,
     path: str,
