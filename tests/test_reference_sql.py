@@ -74,3 +74,11 @@ def test_sorted_reports_come_in_rank_order(spark, sf001):
     present = [r.avg_speed for r in speeds if r.avg_speed is not None]
     assert present == sorted(present, reverse=True)
     assert all(r.avg_speed is not None for r in speeds[: len(present)])
+
+
+def test_traffic_windows_of_other_widths(spark, sf001):
+    sql = ST.TOPIC_TRAFFIC_SQL.replace("INTERVAL 1 HOUR", "INTERVAL 15 MINUTE")
+    s_cols, s_rows = spark_rows(ST.topic_traffic(spark, sf001, width="15 minutes"))
+    d_cols, d_rows = duck(sf001, sql)
+    only_spark, only_duck = diff(s_rows, d_rows)
+    assert s_cols == d_cols and not only_spark and not only_duck
