@@ -81,20 +81,37 @@ def vehicles_by_district(reports: DataFrame) -> DataFrame:
     )
 
 
-def approx_vehicles_by_district(reports: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct terminals per district with HyperLogLog++.
+def terminal_sketches(reports: DataFrame, lg_k: int = 14) -> DataFrame:
+    """One HyperLogLog sketch of terminals per UTC day and district.
 
-    Each group keeps a fixed-size sketch instead of its set of terminals, so
-    memory stays flat however many terminals a district sees; ``rsd`` 0.01
-    keeps estimates well inside 5% of the exact count.
+    Sketches merge, so the table of daily sketches can be kept and extended
+    one day at a time instead of rescanning the whole archive.
     """
     return (
         reports.where(F.col("addr").isNotNull())
-        .groupBy(F.col("addr").alias("district"))
-        .agg(F.approx_count_distinct("trmnId", rsd).cast("double").alias("vehicles"))
+        .groupBy(utc_date("regDt").alias("day"), F.col("addr").alias("district"))
+        .agg(F.hll_sketch_agg("trmnId", lg_k).alias("sketch"))
+    )
+
+
+def estimate_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct terminals per district from daily sketches."""
+    return sketches.groupBy("district").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).cast("double").alias("vehicles")
     )
 
 
+def approx_vehicles_by_district(reports: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct terminals per district.
+
+    Each group keeps a fixed-size sketch instead of its set of terminals, so
+    memory stays flat however many terminals a district sees; ``lg_k`` 14
+    keeps estimates well inside 5% of the exact count. The estimate is the
+    union of daily sketches, so a kept sketch table serves the whole archive.
+    """
+    return estimate_from_sketches(terminal_sketches(reports, lg_k))
+
+
 def daily_reports_by_district(reports: DataFrame) -> DataFrame:
     """Reports and distinct terminals per UTC day of regDt and district."""
     return (
