@@ -5,7 +5,8 @@ shingle draws gamma-distributed values from its own hash, and the draw that
 wins a slot depends on shingle and weight alone, so two texts agree in a slot
 with a probability near their generalised Jaccard similarity: the sum of the
 smaller weights over the sum of the larger ones. A shingle takes part in one
-slot, which its hash names, so a text is read once for all slots.
+slot, which its hash names, so a text is read once for all slots; a heavy one
+is cut into parts, so that it fills its share of them.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 SLOTS = 128
 #: Words per shingle.
 WIDTH = 5
+#: A larger weight is cut into parts of this size, which take part in slots of their own.
+PART = 8
 
 _BLANKS = r"' \t\n\r'"
 _SHINGLES = f"""transform(
@@ -37,11 +40,18 @@ def samples(texts: DataFrame, key: str, text: str) -> DataFrame:
     """
     words = F.expr(f"split(trim(BOTH {_BLANKS} FROM {text}), '[\\\\x20\\\\x09-\\\\x0D]+')")
     weights = (
-        texts.select(F.col(key).alias("key"), words.alias("words"))
+        texts.where(F.col(text).isNotNull())
+        .select(F.col(key).alias("key"), words.alias("words"))
         .select("key", F.explode(F.expr(_SHINGLES)).alias("id"))
         .where(F.col("id") != F.xxhash64(F.lit("")))
         .groupBy("key", "id")
         .agg(F.count("*").alias("weight"))
+        .select("key", "id", "weight", F.explode(F.expr(f"sequence(0, (weight - 1) DIV {PART})")).alias("part"))
+        .select(
+            "key",
+            F.expr("CASE WHEN part = 0 THEN id ELSE xxhash64(id, part) END").alias("id"),
+            F.expr(f"least({PART}, weight - {PART} * part)").alias("weight"),
+        )
     )
     draws = weights.select(
         "key",

@@ -243,7 +243,8 @@ class _Builder:
         starts = above.levels[-1].starts.tolist()
 
         def leave(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            rows = pd.concat(list(batches))
+            parts = list(batches)
+            rows = pd.concat(parts) if parts else pd.DataFrame({"range": []})
             contexts = Trie.open(folder, level - 1).levels[-1]
             for k, part in rows.groupby("range"):
                 count = contexts.columns["count"][k]

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -172,18 +173,18 @@ def pack(docs: DataFrame, ranks_file: str | None = None, length: int = SEQUENCE_
     pieces = cut_lineage(tokenised_pieces(docs, ranks_file, length))
     tasks = max(1, math.ceil(pieces.count() / PIECES_PER_TASK))
 
-    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = OpenSequences(TaskContext.get().partitionId() << 40, length, OPEN_SEQUENCES)
         for batch in batches:
-            placed = [sequences.place(size) for size in batch["length"]]
-            yield batch.assign(
-                sequence_id=[sequence for sequence, _ in placed], offset=[at for _, at in placed]
-            )
+            placed = [sequences.place(size) for size in batch.column("length").to_pylist()]
+            ids, offsets = (pa.array([p[k] for p in placed], pa.int64()) for k in (0, 1))
+            names = [*batch.schema.names, "sequence_id", "offset"]
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids, offsets], names)
 
     # A task that runs again meets its pieces in the same order and places them alike.
     order = F.xxhash64("doc_id", "piece", "ids_crc32")
     return (
         pieces.repartition(tasks, order)
         .sortWithinPartitions(order, "doc_id", "piece", "length", "ids_crc32")
-        .mapInPandas(fill, PLACEMENT)
+        .mapInArrow(fill, PLACEMENT)
     )

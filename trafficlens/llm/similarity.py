@@ -100,10 +100,11 @@ class _Run:
     def measure(self) -> DataFrame:
         """Documents with their nodes and set sizes; also sets ``levels``."""
         width = self.width
-        schema = "doc_id long, node long, n long, cell long, times long"
-        measured = self.written(
-            "measured", self.docs.mapInPandas(lambda batches: _measure(batches, width), schema)
-        )
+        # As text, ids survive pandas even if some are null.
+        ids_as_text = self.docs.withColumn("doc_id", F.col("doc_id").cast("string"))
+        schema = "doc_id string, node long, n long, cell long, times long"
+        rows = ids_as_text.mapInPandas(lambda batches: _measure(batches, width), schema)
+        measured = self.written("measured", rows.withColumn("doc_id", F.col("doc_id").cast("long")))
         cells = measured.where("cell IS NOT NULL").groupBy("cell").agg(F.sum("times").alias("times")).toPandas()
         counts = np.zeros(CELLS, np.int64)
         counts[cells["cell"].astype(int)] = cells["times"]
@@ -124,7 +125,8 @@ class _Run:
                 (_node(s), len(s), prefix(s, levels.value, 0, percent).view(np.int64)) if len(s) else (None, 0, [])
                 for s in sets
             ]
-            return pd.DataFrame(rows, columns=["node", "n", "shingles"])
+            # As plain objects, or one text without a node would turn all nodes into floats.
+            return pd.DataFrame(rows, columns=["node", "n", "shingles"], dtype=object)
 
         postings = self.written(
             "postings",
@@ -156,7 +158,7 @@ class _Run:
             for found in (shingle_set(text, width) for text in texts):
                 others = [prefix(found, levels.value, seed, percent).astype(np.uint32) for seed in OTHER_ORDERS]
                 rows.append((_node(found), found.view(np.int64), [o.view(np.int32) for o in others]))
-            return pd.DataFrame(rows, columns=["node", "shingles", "others"])
+            return pd.DataFrame(rows, columns=["node", "shingles", "others"], dtype=object)
 
         speakers = sizes.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
         described = self.docs.join(speakers.select("doc_id"), "doc_id", "left_semi").select(
