@@ -14,9 +14,9 @@ from trafficlens.sources.archive import compact_archive, read_archive, write_arc
 from trafficlens.sources.tables import read_table
 
 
-def _archive(spark, tables, root, files_per_day=6):
+def _archive(spark, tables, root):
     reports = read_table(spark, tables, "reports").withColumn("dt", date_bucket(utc_date("regDt")))
-    write_archive(reports, root, "backfill", files_per_day=files_per_day)
+    write_archive(reports, root, "backfill")
     return reports
 
 

@@ -67,3 +67,17 @@ def test_analysis_reports(spark, scratch):
         ("max_speed", 1, "버스", 20.0), ("max_speed", 2, "기타", None),
         ("top_districts", 1, "B", 2.0), ("top_districts", 2, "A", 1.0), ("top_districts", 3, "C", 0.0),
     ]
+
+
+def test_quoted_fields_and_wide_files_match_the_csv_module(spark, scratch):
+    # Invented values with everything that needs quoting on one line.
+    values = ['say "hi", you', "b\\", '"', ",", "a\\,b", "plain", '""x', "'"]
+    extra = [f"x{i}" for i in range(70)]
+    _write(scratch, "a.csv", [*extra, "dataId", "addr"], [[*extra, str(i), v] for i, v in enumerate(values)])
+    got = {r.dataId: r.addr for r in scan_exports(spark, scratch).collect()}
+    assert got == {str(i): v for i, v in enumerate(values)}
+
+
+def test_analysis_reads_its_input_once(spark, sf0001):
+    plan = speed_analysis(spark.read.parquet(f"{sf0001}/reports.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1

@@ -88,19 +88,6 @@ def test_addr_key_is_appended_to_the_original_json(spark):
     assert vals == [{"dataId": "a", "k": None, "v": 1.5, "addr": "구"}, {"addr": "x"}, {"a": {"b": "}"}, "addr": None}]
 
 
-def test_service_and_table_backends_agree(spark, sf0001):
-    from trafficlens.operators import geocode as G
-    from trafficlens.sources.tables import read_table
-
-    cells = read_table(spark, sf0001, "region_cells")
-    reports = read_table(spark, sf0001, "reports").select("vhcleLot", "vhcleLat")
-    replies = L.service_geocode(reports, L.cell_transport(cells), "http://g.invalid", retry_wait=0.0)
-    table = G.locate(reports.where(F.col("vhcleLot").isNotNull() & F.col("vhcleLat").isNotNull()).distinct(), G.build_cell_index(cells))
-    a = {(r.vhcleLot, r.vhcleLat): [tuple(d) for d in r.documents] for r in replies.collect()}
-    b = {(r.vhcleLot, r.vhcleLat): [tuple(d) for d in r.documents] for r in table.collect()}
-    assert a == b
-
-
 def test_a_bad_poll_fails_its_publishing_job(spark, sf0001):
     import pytest
 

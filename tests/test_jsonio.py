@@ -53,7 +53,8 @@ def test_encode_then_decode_gives_the_row_back(spark, sf0001):
 
     reports = read_table(spark, sf0001, "reports").where(F.col("dataId").isNotNull())
     encoded = reports.select(*REPORT_FIELDS, J.encode_report(REPORT_FIELDS).alias("value"))
-    back = encoded.select(*REPORT_FIELDS, J.decode_report(J.utf8_text("value")).alias("d"))
+    named = encoded.select(F.struct(*REPORT_FIELDS).alias("sent"), J.utf8_text("value").alias("text"))
+    back = J.with_decoded(named, "text", keep=["sent"]).select("sent.*", F.struct(*REPORT_FIELDS, "corrupt").alias("d"))
     mism = back.where(
         ~F.reduce(
             F.array(*[F.col(f).eqNullSafe(F.col("d")[f]) | (F.isnan(F.col(f)) if REPORT_SCHEMA[f].dataType == T.DoubleType() else F.lit(False)) for f in REPORT_FIELDS]),
@@ -114,7 +115,19 @@ def test_round_trip_property(spark):
     def check(rows):
         full = [tuple(r.get(f) for f in REPORT_FIELDS) for r in rows]
         df = spark.createDataFrame(full, REPORT_SCHEMA)
-        back = df.select(J.decode_report(J.utf8_text(J.encode_report(REPORT_FIELDS))).alias("d")).select("d.*").drop("corrupt")
+        texts = df.select(J.utf8_text(J.encode_report(REPORT_FIELDS)).alias("text"))
+        back = J.with_decoded(texts, "text", keep=[]).drop("corrupt", "_shape")
         assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
 
     check()
+
+
+def test_json_is_judged_by_the_whole_text(spark):
+    # Invented texts: whole values, and values with something before or after.
+    shapes = {
+        '{"dataId":"a"}': "object", ' \n\t{"dataId":"a"} \r\n': "object", '{"dataId":"a"} xyz': "invalid",
+        '{"dataId":"a"}}': "invalid", "{'dataId':'a'}": "invalid", '[{"a":1}] x': "invalid", '\n[{"a":1}]': "array",
+        '{"a":1},{"b":2}': "invalid", '[1],[2': "invalid", "null": "scalar", "7": "scalar", "": "empty", " ": "invalid", None: "empty",
+    }
+    df = spark.createDataFrame([(t,) for t in shapes], "t string")
+    assert {r.t: r.s for r in df.select("t", J.json_shape("t").alias("s")).collect()} == shapes

@@ -80,10 +80,12 @@ def test_command_line_runs_a_job(spark, sf001, scratch, capsys):
 
 
 def test_scale_settings_size_partitions_from_the_input():
-    from trafficlens.config import scale_settings
+    from trafficlens.config import scale_settings, stream_settings
 
     small = scale_settings(10 * 1024 * 1024, 8)
     big = scale_settings(100 * 1024**4, 4000)
     assert small["spark.sql.shuffle.partitions"] == "24"
-    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024 * 1024)
+    assert big["spark.sql.shuffle.partitions"] == "50000"
+    assert scale_settings(1024**4, 100)["spark.sql.shuffle.partitions"] == "4096"
+    assert stream_settings()["spark.sql.shuffle.partitions"] == "32"
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"

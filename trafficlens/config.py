@@ -13,6 +13,17 @@ from __future__ import annotations
 import math
 
 MB = 1024 * 1024
+# Every map task writes a block per shuffle partition; beyond this number the
+# blocks get so small that fetching them costs more than larger partitions.
+MOST_PARTITIONS = 50_000
+# State stores of a stream: its keys are days, windows or districts, and their
+# number can't change later.
+STREAM_PARTITIONS = 32
+
+
+def stream_settings() -> dict[str, str]:
+    """Spark settings for a session that runs the streaming aggregates."""
+    return {"spark.sql.shuffle.partitions": str(STREAM_PARTITIONS)}
 
 
 def scale_settings(
@@ -28,7 +39,7 @@ def scale_settings(
     over the whole input, and at least three waves of tasks across the
     cores; adaptive execution coalesces them when the data turns out smaller.
     """
-    partitions = max(3 * total_cores, math.ceil(input_bytes / advisory_bytes))
+    partitions = min(MOST_PARTITIONS, max(3 * total_cores, math.ceil(input_bytes / advisory_bytes)))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -47,12 +58,3 @@ def scale_settings(
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
-
-
-def apply(spark, settings: dict[str, str]) -> None:
-    """Set runtime-changeable ``settings`` on a running session."""
-    for key, value in settings.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:
-            continue

@@ -30,7 +30,14 @@ NOT_ARRAY = "not_array"
 OK = "ok"
 
 # Text without a zone (regDt as 'yyyy-MM-dd HH:mm:ss') is read as UTC.
-DECODE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE", "timeZone": "UTC"}
+DECODE_OPTIONS = {
+    "columnNameOfCorruptRecord": CORRUPT_FIELD,
+    "mode": "PERMISSIVE",
+    "timeZone": "UTC",
+    "allowSingleQuotes": "false",
+}
+# What JSON allows around values.
+JSON_BLANKS = " \t\n\r"
 ENCODE_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -51,15 +58,22 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
 
 
+def _first_character(text: Column) -> Column:
+    return F.substring(F.ltrim(text, F.lit(JSON_BLANKS)), 1, 1)
+
+
 def json_shape(text: Column | str) -> Column:
     """What a JSON text is at the top level: 'empty', 'invalid', 'object', 'array' or 'scalar'.
 
-    Validity is decided by Spark's own JSON reader: ``get_json_object(t, '$')``
-    is null exactly when the text does not parse (a literal ``null`` aside).
+    Spark's JSON reader ignores what follows a value, so the text is read as
+    the first element of an array of two: only a text that is one whole value
+    leaves exactly two elements.
     """
     t = _col(text)
-    head = F.substring(F.ltrim(t), 1, 1)
-    valid = F.get_json_object(t, "$").isNotNull() | (F.trim(t) == F.lit("null"))
+    head = _first_character(t)
+    framed = F.concat(F.lit("["), t, F.lit(",0]"))
+    elements = F.from_json(framed, T.ArrayType(T.StringType()), {"allowSingleQuotes": "false"})
+    valid = F.coalesce(F.size(elements) == F.lit(2), F.lit(False))
     return (
         F.when(t.isNull() | (F.length(t) == 0), F.lit("empty"))
         .when(~F.is_valid_utf8(t), F.lit("invalid"))
@@ -95,16 +109,7 @@ def with_decoded(
         F.col(text).alias("_text"),
         F.from_json(F.col(text), _with_corrupt(schema), DECODE_OPTIONS).alias("_parsed"),
     )
-    # A record the JSON reader took whole is an object; only the others
-    # need the separate validity test.
-    t = F.col("_text")
-    clean_object = (
-        F.col("_parsed").isNotNull()
-        & F.col("_parsed")[CORRUPT_FIELD].isNull()
-        & (F.substring(F.ltrim(t), 1, 1) == F.lit("{"))
-        & F.is_valid_utf8(t)
-    )
-    shaped = parsed.select(*keep, "_parsed", F.when(clean_object, F.lit("object")).otherwise(json_shape(t)).alias("_shape"))
+    shaped = parsed.select(*keep, "_parsed", json_shape("_text").alias("_shape"))
     whole_object = F.col("_shape") == F.lit("object")
     corrupt = (
         F.when(F.col("_shape") == F.lit("empty"), F.lit(False))
@@ -119,20 +124,6 @@ def with_decoded(
     )
 
 
-def decode_report(text: Column | str, schema: T.StructType = REPORT_SCHEMA) -> Column:
-    """Single-column form of ``with_decoded``: a struct of the fields and
-    ``corrupt``. Prefer ``with_decoded`` when several fields are read."""
-    t = _col(text)
-    parsed = F.from_json(t, _with_corrupt(schema), DECODE_OPTIONS)
-    shape = json_shape(t)
-    whole_object = shape == F.lit("object")
-    fields = [F.when(whole_object, parsed[f.name]).alias(f.name) for f in schema.fields]
-    corrupt = F.when(shape == F.lit("empty"), F.lit(False)).when(
-        whole_object, parsed[CORRUPT_FIELD].isNotNull()
-    ).otherwise(F.lit(True))
-    return F.struct(*fields, corrupt.alias("corrupt"))
-
-
 def reason_from(shape: Column | str, corrupt: Column | str, data_id: Column | str) -> Column:
     """First reason a decoded message cannot be stored, or null when it can."""
     sh = _col(shape)

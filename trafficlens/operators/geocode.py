@@ -2,20 +2,19 @@
 
 Each geocoder cell is a half-open box (``min <= x < max``) with the reply the
 service would give for any point inside it. A pure range join would plan as
-a nested loop, so both sides get an equi-key instead: the cells are exploded
-into the square tiles of a fixed grid that they touch and grouped into one
-row per tile holding its candidate cells, each point computes the one tile
-it falls in, and the exact box test runs only against that tile's few
-candidates. The tile side is tiny (about a hundred cells) and its size is
-counted before it is broadcast; beyond the limit the same equi-join runs as
-a shuffle join, where adaptive execution splits hot tiles.
+a nested loop, so both sides get an equi-key instead: each cell is filed
+under the few tiles that it touches in a grid of its own size, one row per
+tile holds its candidate cells, each point computes the tile that it falls
+in, and the exact box test runs only against that tile's candidates. A small
+cell table is broadcast; a larger one takes the same equi-join with a shuffle,
+where adaptive execution splits hot tiles.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.functions.geo import (
@@ -26,11 +25,9 @@ from trafficlens.functions.geo import (
 )
 from trafficlens.schemas import DOCUMENTS_TYPE, NO_ADDRESS, SEOUL
 
-DEFAULT_TILE_DEG = 0.05
-# Most tile rows ever built; a box list needing more asks for a coarser grid.
-MAX_TILES = 5_000_000
-# Most tile rows sent to every executor; beyond this the join shuffles.
-BROADCAST_TILES = 200_000
+# Most cells whose tiles are sent to every executor; beyond this the join shuffles.
+BROADCAST_CELLS = 50_000
+BOUNDS = ["min_lon", "max_lon", "min_lat", "max_lat"]
 
 
 @dataclass
@@ -38,61 +35,40 @@ class CellIndex:
     """Geocoder cells keyed by grid tile, ready to join against points."""
 
     tiles: DataFrame
-    tile_deg: float
-    n_tiles: int
+    levels: list[int]
     broadcast: bool
 
 
-def build_cell_index(
-    cells: DataFrame,
-    tile_deg: float = DEFAULT_TILE_DEG,
-    max_tiles: int = MAX_TILES,
-    broadcast_tiles: int = BROADCAST_TILES,
-) -> CellIndex:
-    """Explode ``cells`` (cell_id, min/max lon/lat, documents) into grid tiles.
+def _tile(value: Column, level: Column) -> Column:
+    """Which tile of side 2 ** ``level`` degrees a coordinate is in."""
+    return F.floor(value / F.pow(F.lit(2.0), level))
 
-    Raises when a bound is not a finite number, or when the boxes would need
-    more than ``max_tiles`` tiles, which means ``tile_deg`` is far too fine
-    for them. ``n_tiles`` (an upper bound on the tile rows) decides whether
-    the tiles are broadcast.
+
+def build_cell_index(cells: DataFrame, broadcast_cells: int = BROADCAST_CELLS) -> CellIndex:
+    """File ``cells`` (cell_id, min/max lon/lat, documents) under grid tiles.
+
+    Each cell goes to the grid whose tiles are just as large as the cell or
+    larger, so it touches four tiles at most, whatever its size. Raises when
+    a bound is not a finite number.
     """
-    t = F.lit(float(tile_deg))
-    bounds = ["min_lon", "max_lon", "min_lat", "max_lat"]
     finite = F.lit(True)
-    for b in bounds:
-        finite = finite & ~F.isnan(b) & (F.abs(F.col(b)) < F.lit(float("inf")))
-    # Sized in floating point first, so huge boxes cannot overflow the
-    # integer tile arithmetic before they are refused.
-    span = ((F.col("max_lon") - F.col("min_lon")) / t + 2) * ((F.col("max_lat") - F.col("min_lat")) / t + 2)
-    ordered = (F.col("min_lon") < F.col("max_lon")) & (F.col("min_lat") < F.col("max_lat"))
-    bad, approx = cells.agg(
-        F.count_if(~finite),
-        F.coalesce(F.sum(F.when(finite & ordered, span)), F.lit(0.0)),
-    ).first()
+    for b in BOUNDS:
+        finite = finite & F.col(b).isNotNull() & ~F.isnan(b) & (F.abs(F.col(b)) < F.lit(float("inf")))
+    bad, n_cells = cells.agg(F.count_if(~finite), F.count(F.lit(1))).first()
     if bad:
         raise ValueError(f"{bad} geocoder cells have bounds that are not finite numbers")
-    if approx > max_tiles:
-        raise ValueError(f"about {int(approx)} grid tiles exceed {max_tiles}; use a larger tile_deg than {tile_deg}")
-    good = cells.where(ordered).select(
-        "cell_id", *bounds,
-        F.col("documents").cast(DOCUMENTS_TYPE).alias("documents"),
-        F.floor(F.col("min_lon") / t).alias("x0"),
-        F.floor(F.col("max_lon") / t).alias("x1"),
-        F.floor(F.col("min_lat") / t).alias("y0"),
-        F.floor(F.col("max_lat") / t).alias("y1"),
-    )
-    n_tiles = int(approx)
+    size = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
+    placed = cells.where("min_lon < max_lon AND min_lat < max_lat").withColumn("level", F.ceil(F.log2(size)).cast("int"))
+    levels = sorted(r.level for r in placed.select("level").distinct().collect())
+    level = F.col("level")
     tiles = (
-        good.withColumn("tile_x", F.explode(F.sequence("x0", "x1")))
-        .withColumn("tile_y", F.explode(F.sequence("y0", "y1")))
-        .groupBy("tile_x", "tile_y")
-        .agg(
-            F.sort_array(
-                F.collect_list(F.struct("cell_id", "min_lon", "max_lon", "min_lat", "max_lat", "documents"))
-            ).alias("candidates")
-        )
+        placed.withColumn("documents", F.col("documents").cast(DOCUMENTS_TYPE))
+        .withColumn("tile_x", F.explode(F.sequence(_tile(F.col("min_lon"), level), _tile(F.col("max_lon"), level))))
+        .withColumn("tile_y", F.explode(F.sequence(_tile(F.col("min_lat"), level), _tile(F.col("max_lat"), level))))
+        .groupBy("level", "tile_x", "tile_y")
+        .agg(F.sort_array(F.collect_list(F.struct("cell_id", *BOUNDS, "documents"))).alias("candidates"))
     )
-    return CellIndex(tiles, float(tile_deg), int(n_tiles), int(n_tiles) <= broadcast_tiles)
+    return CellIndex(tiles, levels, n_cells <= broadcast_cells)
 
 
 def locate(
@@ -105,26 +81,32 @@ def locate(
 
     Adds ``cell_id`` (null when no box holds the point or a coordinate is
     null) and ``documents`` (the cell's reply, an empty array when there is
-    none). The tile side holds one row per tile, so every input row gives
-    exactly one output row; if boxes ever overlap, the lowest cell id wins.
+    none). There is one join per cell size that occurs, as powers of two. A
+    tile is one row, so every input row gives exactly one output row; if boxes
+    ever overlap, the lowest cell id wins.
     """
-    t = F.lit(index.tile_deg)
     px, py = F.col(lon), F.col(lat)
     both = px.isNotNull() & py.isNotNull()
-    keyed = points.withColumns({"_tx": F.when(both, F.floor(px / t)), "_ty": F.when(both, F.floor(py / t))})
-    tiles = index.tiles.select(
-        F.col("tile_x").alias("_cx"), F.col("tile_y").alias("_cy"), F.col("candidates").alias("_cands")
-    )
-    if index.broadcast:
-        tiles = F.broadcast(tiles)
-    joined = keyed.join(tiles, (keyed["_tx"] == tiles["_cx"]) & (keyed["_ty"] == tiles["_cy"]), "left")
-    holding = F.filter(
-        "_cands",
-        lambda c: (c["min_lon"] <= px) & (px < c["max_lon"]) & (c["min_lat"] <= py) & (py < c["max_lat"]),
-    )
-    hit = F.get(holding, 0)
-    return joined.select(
-        *[keyed[c] for c in points.columns],
+    none = F.array().cast(index.tiles.schema["candidates"].dataType)
+    found = points.withColumn("_found", none)
+    for level in index.levels:
+        tiles = index.tiles.where(F.col("level") == level).select(
+            F.col("tile_x").alias("_cx"), F.col("tile_y").alias("_cy"), F.col("candidates").alias("_cands")
+        )
+        if index.broadcast:
+            tiles = F.broadcast(tiles)
+        keyed = found.withColumns({"_tx": F.when(both, _tile(px, F.lit(level))), "_ty": F.when(both, _tile(py, F.lit(level)))})
+        joined = keyed.join(tiles, (F.col("_tx") == F.col("_cx")) & (F.col("_ty") == F.col("_cy")), "left")
+        holding = F.filter(
+            F.coalesce("_cands", none),
+            lambda c: (c["min_lon"] <= px) & (px < c["max_lon"]) & (c["min_lat"] <= py) & (py < c["max_lat"]),
+        )
+        found = joined.select(*points.columns, F.concat("_found", F.slice(holding, 1, 1)).alias("_found"))
+    hit = F.get(F.array_sort("_found", lambda a, b: F.when(a["cell_id"] < b["cell_id"], -1).otherwise(1)), F.lit(0))
+    if len(index.levels) < 2:
+        hit = F.get("_found", F.lit(0))
+    return found.select(
+        *points.columns,
         hit["cell_id"].alias("cell_id"),
         documents_or_empty(hit["documents"]).alias("documents"),
     )

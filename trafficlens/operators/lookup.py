@@ -11,9 +11,11 @@ may rerun a task, so a lookup may be sent twice but its row appears once.
 
 from __future__ import annotations
 
-import math
+import json
 import sys
 import time
+import urllib.error
+import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -46,6 +48,20 @@ LOOKUP_SCHEMA = T.StructType(
 )
 
 
+def http_lookup(authorization: str, timeout: float = 10.0) -> LookupTransport:
+    """A transport that asks the live service, which wants an Authorization header."""
+
+    def get(url: str) -> tuple[int, dict | None]:
+        request = urllib.request.Request(url, headers={"Authorization": authorization})
+        try:
+            with urllib.request.urlopen(request, timeout=timeout) as answer:
+                return answer.status, json.load(answer)
+        except urllib.error.HTTPError as error:
+            return error.code, None
+
+    return get
+
+
 def geocode_requests(points: DataFrame, base: str, lon: str = "vhcleLot", lat: str = "vhcleLat") -> DataFrame:
     """One request per distinct non-null (longitude, latitude) pair, with the
     number of rows that share it, so a repeated point costs one call."""
@@ -137,53 +153,3 @@ def service_geocode(
     return batched_lookup(
         reqs, transport, batch_size, concurrency, attempts, retry_wait, max_tasks, total_concurrency
     )
-
-
-def attach_replies(points: DataFrame, replies: DataFrame) -> DataFrame:
-    """Left equi-join replies back onto every point by its exact coordinate."""
-    r = replies.select(
-        F.col("vhcleLot").alias("_lon"), F.col("vhcleLat").alias("_lat"), F.col("documents").alias("_docs")
-    )
-    joined = points.join(r, (points["vhcleLot"] == r["_lon"]) & (points["vhcleLat"] == r["_lat"]), "left")
-    return joined.select(
-        *[points[c] for c in points.columns],
-        F.coalesce(F.col("_docs"), F.array().cast(DOCUMENTS_TYPE)).alias("documents"),
-    )
-
-
-# Most cells a stand-in service may hold in memory on each executor.
-MAX_SERVICE_CELLS = 100_000
-
-
-def cell_transport(cells: DataFrame, tile_deg: float = 0.05) -> LookupTransport:
-    """A stand-in for the remote service that answers from geocoder cells.
-
-    The cells are fetched once, after checking that there are at most
-    ``MAX_SERVICE_CELLS`` of them, and shipped with the task closure.
-    """
-    n = cells.count()
-    if n > MAX_SERVICE_CELLS:
-        raise ValueError(f"{n} cells are too many for an in-memory stand-in service")
-    rows = [r.asDict(recursive=True) for r in cells.collect()]
-    for r in rows:
-        r["reply"] = {"documents": r["documents"] or []}
-    grid: dict[tuple[int, int], list[dict]] = {}
-    for r in rows:
-        if None in (r["min_lon"], r["max_lon"], r["min_lat"], r["max_lat"]):
-            continue
-        if not (r["min_lon"] < r["max_lon"] and r["min_lat"] < r["max_lat"]):
-            continue
-        for tx in range(math.floor(r["min_lon"] / tile_deg), math.floor(r["max_lon"] / tile_deg) + 1):
-            for ty in range(math.floor(r["min_lat"] / tile_deg), math.floor(r["max_lat"] / tile_deg) + 1):
-                grid.setdefault((tx, ty), []).append(r)
-
-    def answer(url: str) -> tuple[int, dict | None]:
-        query = url.split("?", 1)[1]
-        params = dict(p.split("=", 1) for p in query.split("&"))
-        x, y = float(params["x"]), float(params["y"])
-        for r in grid.get((math.floor(x / tile_deg), math.floor(y / tile_deg)), []):
-            if r["min_lon"] <= x < r["max_lon"] and r["min_lat"] <= y < r["max_lat"]:
-                return 200, r["reply"]
-        return 200, {"documents": []}
-
-    return answer

@@ -29,16 +29,20 @@ def speed_analysis(exports: DataFrame, k: int = 8) -> DataFrame:
         F.count(code).alias("report_count"),
         F.grouping(addr).alias("by_type"),
     )
-    by_type = agg.where((F.col("by_type") == 1) & code.isNotNull())
-    by_district = agg.where((F.col("by_type") == 0) & addr.isNotNull())
     label = type_label(code)
-    avg = by_type.select(F.lit("avg_speed").alias("report"), label.alias("key"), F.col("avg_speed").alias("value"))
-    mx = by_type.select(F.lit("max_speed").alias("report"), label.alias("key"), F.col("max_speed").alias("value"))
-    top = by_district.select(F.lit("top_districts").alias("report"), addr.alias("key"), F.col("report_count").cast("double").alias("value"))
+
+    def row(report: str, key: F.Column, value: F.Column) -> F.Column:
+        return F.struct(F.lit(report).alias("report"), key.alias("key"), value.cast("double").alias("value"))
+
+    of_type = F.array(row("avg_speed", label, F.col("avg_speed")), row("max_speed", label, F.col("max_speed")))
+    of_district = F.array(row("top_districts", addr, F.col("report_count")))
+    by_type = F.col("by_type") == 1
+    known = agg.where(F.when(by_type, code.isNotNull()).otherwise(addr.isNotNull()))
+    rows = known.select(F.inline(F.when(by_type, of_type).otherwise(of_district)))
     # Each report is aggregated to one row per type or district already, so
     # ranking within a report is a window over small groups.
     order = Window.partitionBy("report").orderBy(F.col("value").desc_nulls_last(), F.col("key").asc())
-    ranked = avg.unionByName(mx).unionByName(top).select("report", F.row_number().over(order).cast("int").alias("rank"), "key", "value")
+    ranked = rows.select("report", F.row_number().over(order).cast("int").alias("rank"), "key", "value")
     return ranked.where((F.col("report") != F.lit("top_districts")) | (F.col("rank") <= k))
 
 

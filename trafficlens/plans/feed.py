@@ -16,7 +16,7 @@ from trafficlens.operators.publish import with_addr_key
 from trafficlens.plans.geocoding import cell_index
 from trafficlens.schemas import ENRICHED_JOB, FEED_FIELDS, NO_ADDRESS, RAW_JOB, REPORT_FIELDS
 from trafficlens.sources import feed as S
-from trafficlens.sources.archive import write_labelled
+from trafficlens.sources.archive import read_labelled, run_label, write_labelled
 from trafficlens.sources.tables import read_table
 from trafficlens.sources.topic import publish_files
 from trafficlens.workspace import cut_lineage, new_run_dir
@@ -26,19 +26,19 @@ def _polls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_polls")
 
 
-def land_feed_polls(polls: DataFrame, landing_path: str, label: str = "polls") -> DataFrame:
+def land_feed_polls(polls: DataFrame, landing_path: str, label: str) -> DataFrame:
     """Store every poll raw and unchanged with its verdict, partitioned by
     UTC day of the poll, and return the landed table. Landing the same
     ``label`` again replaces what it landed before."""
     landed = S.land_polls(polls).withColumn("day", utc_date("polled_at"))
     write_labelled(landed, landing_path, label, ["day"])
-    return polls.sparkSession.read.parquet(landing_path).drop("batch")
+    return read_labelled(polls.sparkSession, landing_path, landed.schema)
 
 
 def feed_poll_landing(spark: SparkSession, tables_dir: str, landing_path: str | None = None) -> DataFrame:
     """Every poll landed raw with its verdict; failed polls kept for audit."""
     path = landing_path or new_run_dir(spark, "feed-landing")
-    landed = land_feed_polls(_polls(spark, tables_dir), path)
+    landed = land_feed_polls(_polls(spark, tables_dir), path, run_label("polls"))
     return landed.select(
         "poll_id", "job", "polled_at", "http_status", "status", F.col("n_elements").cast("int").alias("n_elements")
     )
@@ -146,7 +146,7 @@ def enrichment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def standalone_address_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def standalone_address_lookup(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every report of every good poll with its full address (or the default).
 
     ``address_lookup_totals`` gives the total and the number lacking an
@@ -155,13 +155,26 @@ def standalone_address_lookup(spark: SparkSession, tables_dir: str) -> DataFrame
     elements = _decoded_elements(_polls(spark, tables_dir), ["poll_id"])
     located = G.locate(elements, cell_index(spark, tables_dir))
     address = full_address("documents")
-    return located.select(
+    lookup = located.select(
         "poll_id",
         "position",
         "data_id",
         address.alias("address_name"),
         (address == F.lit(NO_ADDRESS)).alias("missing"),
     )
+    rows, _ = lookup_with_totals(lookup, work_dir or new_run_dir(spark, "address-lookup"))
+    return rows
+
+
+def lookup_with_totals(lookup: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The lookup and its one-row summary, written as ``lookup`` and ``totals``
+    under ``work_dir`` and read back."""
+    read = lookup.sparkSession.read
+    lookup.write.parquet(f"{work_dir}/lookup")
+    rows = read.schema(lookup.schema).parquet(f"{work_dir}/lookup")
+    totals = address_lookup_totals(rows)
+    totals.write.parquet(f"{work_dir}/totals")
+    return rows, read.schema(totals.schema).parquet(f"{work_dir}/totals")
 
 
 def address_lookup_totals(lookup: DataFrame) -> DataFrame:
@@ -240,16 +253,14 @@ def replay_rows(polls: DataFrame, index: G.CellIndex) -> DataFrame:
     )
 
 
-def poll_replay_to_archive(spark: SparkSession, tables_dir: str, archive_root: str | None = None) -> DataFrame:
+def poll_replay_to_archive(spark: SparkSession, tables_dir: str, archive_root: str | None = None, label: str | None = None) -> DataFrame:
     """Append replayed rows to the archive under dt = yyMMdd of the poll day,
-    then read them back."""
-    root = archive_root or new_run_dir(spark, "replay-archive")
+    then read them back. A replay with the ``label`` of an earlier one
+    replaces that one's rows; what else is in the archive stays."""
+    root, label = archive_root or new_run_dir(spark, "replay-archive"), label or run_label("replay")
     rows = replay_rows(_polls(spark, tables_dir), cell_index(spark, tables_dir))
-    # The replay owns its batch label, so running it again replaces its own
-    # folders and leaves what the stream wrote in the same days alone.
-    write_labelled(rows, root, "replay", ["dt"])
-    back = spark.read.schema(rows.schema.add("batch", "string")).parquet(root)
-    return back.where(F.col("batch") == F.lit("replay")).select("poll_id", "position", *REPORT_FIELDS)
+    write_labelled(rows, root, label, ["dt"])
+    return read_labelled(spark, root, rows.schema, label).select("poll_id", "position", *REPORT_FIELDS)
 
 
 # Reference SQL (DuckDB, tables as views under their names).

@@ -11,9 +11,9 @@ from trafficlens.operators import lookup as L
 from trafficlens.sources.tables import read_table
 
 
-def cell_index(spark: SparkSession, tables_dir: str, tile_deg: float = G.DEFAULT_TILE_DEG) -> G.CellIndex:
-    """The offline geocoder's cells, indexed by grid tile."""
-    return G.build_cell_index(read_table(spark, tables_dir, "region_cells"), tile_deg)
+def cell_index(spark: SparkSession, tables_dir: str) -> G.CellIndex:
+    """The offline geocoder's cells, keyed by grid tile."""
+    return G.build_cell_index(read_table(spark, tables_dir, "region_cells"))
 
 
 def reverse_geocode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,17 +66,12 @@ def geocode_requests(spark: SparkSession, tables_dir: str, base: str = DEFAULT_G
 def service_geocode(
     spark: SparkSession,
     tables_dir: str,
-    transport: L.LookupTransport | None = None,
+    transport: L.LookupTransport,
     base: str = DEFAULT_GEOCODER_URL,
 ) -> DataFrame:
-    """Distinct report coordinates geocoded through the remote service.
-
-    Without a transport the offline cells answer, in the service's place,
-    through the same batched, retrying client.
-    """
+    """Distinct report coordinates geocoded through the remote service, which
+    ``transport`` reaches (``operators.lookup.http_lookup`` for the live one)."""
     reports = read_table(spark, tables_dir, "reports").select("vhcleLot", "vhcleLat")
-    if transport is None:
-        transport = L.cell_transport(read_table(spark, tables_dir, "region_cells"))
     return L.service_geocode(reports, transport, base)
 
 

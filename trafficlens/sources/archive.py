@@ -11,6 +11,7 @@ prune by ``dt`` and never see ``batch``.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,27 @@ ARCHIVE_SCHEMA = T.StructType(
 )
 
 
-def batch_label(batch_id: int) -> str:
-    """The folder label of stream micro-batch ``batch_id``."""
-    return f"b{int(batch_id):012d}"
+def batch_label(query_id: str, batch_id: int) -> str:
+    """The folder label of a stream's micro-batch. The query's id comes from
+    its checkpoint, so a query with a new checkpoint never reuses a label."""
+    return f"{query_id}-{int(batch_id):012d}"
+
+
+def stream_label(batch: DataFrame, batch_id: int) -> str:
+    """``batch_label`` of the micro-batch that ``foreachBatch`` hands over."""
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return batch_label(query_id, batch_id)
+
+
+def run_label(name: str) -> str:
+    """A label that no other run has."""
+    return f"{name}-{uuid.uuid4().hex[:12]}"
+
+
+def read_labelled(spark: SparkSession, root: str, schema: T.StructType, label: str | None = None) -> DataFrame:
+    """Rows under ``root`` in the given layout, of one label or all; none if none were written."""
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.StringType())])).parquet(root)
+    return (rows if label is None else rows.where(F.col("batch") == F.lit(label))).drop("batch")
 
 
 def write_labelled(
@@ -41,17 +60,12 @@ def write_labelled(
     writer.partitionBy(*partition_cols, "batch").parquet(root)
 
 
-def write_archive(rows: DataFrame, root: str, label: str, files_per_day: int | None = None) -> None:
+def write_archive(rows: DataFrame, root: str, label: str) -> None:
     """Write ``rows`` (the 21 fields and ``dt``) as batch ``label`` of the archive.
 
     Rewriting the same label replaces what it wrote before and nothing else.
-    ``files_per_day`` caps the files each day folder gets from this write.
     """
-    out = rows.select(*REPORT_FIELDS, "dt")
-    if files_per_day:
-        salt = F.pmod(F.xxhash64(*REPORT_FIELDS), F.lit(files_per_day))
-        out = out.repartition("dt", salt)
-    write_labelled(out, root, label, ["dt"])
+    write_labelled(rows.select(*REPORT_FIELDS, "dt"), root, label, ["dt"])
 
 
 def read_archive(

@@ -16,6 +16,8 @@ lines and each data line is parsed against its own file's header:
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,9 +52,9 @@ BROADCAST_SPLITS = 500_000
 BROADCAST_FILES = 200_000
 
 
-def numbered_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """Every line of the files matching ``pattern`` under ``folder``, with
-    ``file_path``, ``file_name`` and its 0-based ``line_no``.
+def numbered_lines(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, int, int]:
+    """Every line of the given files, with ``file_path``, ``file_name`` and its
+    0-based ``line_no``; then the most fields of a header and of any line.
 
     A first pass counts the lines of every file split (one small row per
     split, materialised in the shared checkpoint folder); the second pass
@@ -60,34 +62,41 @@ def numbered_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
     when it is provably small, so the lines themselves are never shuffled.
     """
     raw = (
-        spark.read.option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", "true")
-        .text(folder)
+        spark.read.text(paths)
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("_row"),
+            (F.length("value") - F.length(F.replace("value", F.lit(","))) + 1).alias("_fields"),
         )
     )
     splits = raw.groupBy("file_path", "block_start").agg(
-        F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_n")
+        F.min("_row").alias("_first_row"),
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by("_fields", "_row").alias("_first_fields"),
+        F.max("_fields").alias("_most_fields"),
     )
     before = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = cut_lineage(splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))))
-    if splits.count() <= BROADCAST_SPLITS:
+    n_splits, header_fields, most_fields = splits.agg(
+        F.count("*"), F.max(F.when(F.col("_offset") == 0, F.col("_first_fields"))), F.max("_most_fields")
+    ).first()
+    splits = splits.select("file_path", "block_start", "_first_row", "_offset")
+    if n_splits <= BROADCAST_SPLITS:
         splits = F.broadcast(splits)
     joined = raw.join(splits, ["file_path", "block_start"])
-    return joined.select(
+    lines = joined.select(
         "file_path",
         "file_name",
         (F.col("_offset") + F.col("_row") - F.col("_first_row")).cast("int").alias("line_no"),
         "line",
     )
+    return lines, header_fields or 1, most_fields or 1
 
 
-def _parse(lines: DataFrame, keep: list[str], width: int) -> DataFrame:
+def _parse(lines: DataFrame, keep: list[str], width: int, most_fields: int) -> DataFrame:
     """Parse each ``line`` once into an array of ``width`` text fields.
 
     The parse is one expression in its own projection; the array is then
@@ -95,25 +104,26 @@ def _parse(lines: DataFrame, keep: list[str], width: int) -> DataFrame:
     parser into every expression that reads a field.
     """
     schema = ", ".join(f"c{i} string" for i in range(width))
-    options = {"mode": "PERMISSIVE", "nullValue": "", "emptyValue": "", "maxColumns": str(width + 1)}
+    options = {"mode": "PERMISSIVE", "nullValue": "", "emptyValue": "", "escape": '"', "maxColumns": str(most_fields + 1)}
     parsed = lines.select(*keep, F.from_csv(F.col("line"), schema, options).alias("_p"))
     return parsed.select(*keep, F.array(*[F.col("_p")[f"c{i}"] for i in range(width)]).alias("fields"))
 
 
-def scan_exports(spark: SparkSession, folder: str, pattern: str = "*.csv", max_width: int = 64) -> DataFrame:
+def scan_exports(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """Read every CSV export under ``folder`` into one typed table of reports.
 
     Columns are matched by header name; a column a file lacks is null.
     Raises ``FileNotFoundError`` when the folder holds no CSV file.
     """
     listing = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").text(folder)
-    n_files = len(listing.inputFiles())
-    if not n_files:
+    files = listing.inputFiles()
+    if not files:
         raise FileNotFoundError(f"no {pattern} file under {folder}")
-    lines = numbered_lines(spark, folder, pattern)
-    headers = _parse(lines.where(F.col("line_no") == 0), ["file_path"], max_width).withColumnRenamed("fields", "header")
-    data = _parse(lines.where(F.col("line_no") > 0), ["file_path", "file_name", "line_no"], max_width)
-    if n_files <= BROADCAST_FILES:
+    # Both passes read this list, so a file that arrives meanwhile can't shift line numbers.
+    lines, width, most = numbered_lines(spark, [unquote(f) for f in files])
+    headers = _parse(lines.where(F.col("line_no") == 0), ["file_path"], width, most).withColumnRenamed("fields", "header")
+    data = _parse(lines.where(F.col("line_no") > 0), ["file_path", "file_name", "line_no"], width, most)
+    if len(files) <= BROADCAST_FILES:
         headers = F.broadcast(headers)
     picked = data.join(headers, "file_path").select("file_name", "line_no", F.col("fields").alias("f"), "header")
 

@@ -42,22 +42,20 @@ def start_console(
     return with_trigger(writer, every, available_now).start()
 
 
-def print_batch(batch: DataFrame, batch_id: int, out=None) -> int:
-    """Print every row of ``batch`` as one JSON line (nulls written out),
-    under a batch header; returns the number of rows printed.
+def _print_rows(rows) -> None:
+    for row in rows:
+        print(row.j)
+    sys.stdout.flush()
 
-    Rows reach the driver one partition at a time, so printing a large
-    batch needs no more driver memory than its largest partition.
+
+def print_batch(batch: DataFrame) -> None:
+    """Print every row of ``batch`` as one JSON line (nulls written out).
+
+    Each task prints its own rows on the executor that runs it, so a batch
+    never passes through the driver; a task that runs again prints again.
     """
-    stream = out or sys.stdout
-    lines = batch.select(F.to_json(F.struct(*[F.col(c) for c in batch.columns]), {"ignoreNullFields": "false"}).alias("j"))
-    print(f"-------------------------------------------\nBatch: {batch_id}\n-------------------------------------------", file=stream)
-    n = 0
-    for row in lines.toLocalIterator(prefetchPartitions=True):
-        print(row.j, file=stream)
-        n += 1
-    stream.flush()
-    return n
+    fields = F.struct(*[F.col(c) for c in batch.columns])
+    batch.select(F.to_json(fields, {"ignoreNullFields": "false"}).alias("j")).foreachPartition(_print_rows)
 
 
 def start_printer(
@@ -68,10 +66,10 @@ def start_printer(
     name: str = "console",
 ) -> StreamingQuery:
     """Print every decoded message of each micro-batch to the console, in
-    append mode, without gathering a whole batch on the driver."""
+    append mode, from the tasks that hold them."""
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        print_batch(batch, batch_id)
+        print_batch(batch)
 
     writer = (
         echo_rows(messages)

@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trafficlens.operators.messages import accepted
-from trafficlens.sources.archive import batch_label, write_labelled
+from trafficlens.sources.archive import stream_label, write_labelled
 from trafficlens.streaming.common import EVERY_MINUTE, decoded_stream, with_trigger
 
 
@@ -42,15 +43,15 @@ def district_counts_stream(messages: DataFrame) -> DataFrame:
 
 def _keep_batch(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_labelled(batch, path, batch_label(batch_id), [])
+        write_labelled(batch, path, stream_label(batch, batch_id), [])
 
     return write
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """The full result of the latest trigger written at ``path``."""
-    df = spark.read.parquet(path)
-    latest = df.agg(F.max("batch")).first()[0]
+def read_latest(spark: SparkSession, path: str, query_id: str, schema: T.StructType) -> DataFrame:
+    """The full result of the given query's latest trigger at ``path``; no rows before its first one."""
+    df = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.StringType())])).parquet(path)
+    latest = df.where(F.col("batch").startswith(query_id)).agg(F.max("batch")).first()[0]
     return df.where(F.col("batch") == F.lit(latest)).drop("batch")
 
 

@@ -10,17 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trafficlens.operators import serving as SV
 from trafficlens.operators.messages import accepted
-from trafficlens.sources.archive import batch_label
+from trafficlens.sources.archive import stream_label
 from trafficlens.streaming.archive import reject_rows, write_rejects
 from trafficlens.streaming.common import EVERY_MINUTE, decoded_stream, with_trigger
 from trafficlens.workspace import cut_lineage
 
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
-# Largest micro-batch whose ids are broadcast to narrow the stored keys;
-# bigger batches take the shuffle anti join.
-MAX_BATCH_MESSAGES = 5_000_000
-
 
 def serving_batch(
     batch: DataFrame,
@@ -44,9 +40,7 @@ def serving_batch(
             "topic", "partition", "offset", "timestamp", "reason", F.col("text").alias("value")
         )
         write_rejects(topic_rejects.unionByName(type_rejects), rejects_root, label)
-        # Broadcast the batch's ids only when the batch is provably small.
-        small = batch.count() <= MAX_BATCH_MESSAGES
-        fresh = SV.new_rows(checked, read_table(), ARRIVAL_ORDER, small_batch=small)
+        fresh = SV.new_rows(checked, read_table(), ARRIVAL_ORDER, small_batch=True)
         # The new rows depend on the table they are appended to; materialise
         # them in the shared checkpoint folder before the append.
         append(cut_lineage(fresh))
@@ -72,7 +66,7 @@ def start_serving(
     decoded = decoded_stream(messages)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        serving_batch(batch, read_table, append, rejects_root, f"serving-{batch_label(batch_id)}")
+        serving_batch(batch, read_table, append, rejects_root, f"serving-{stream_label(batch, batch_id)}")
 
     writer = decoded.writeStream.queryName(name).foreachBatch(write).option("checkpointLocation", checkpoint)
     return with_trigger(writer, every, available_now).start()
