@@ -148,37 +148,53 @@ class _Run:
         )
         return self.written("entries", postings.join(lists, "shingle"))
 
-    def sets(self, nodes: DataFrame, sizes: DataFrame) -> DataFrame:
+    def sets(self, name: str, nodes: DataFrame, sizes: DataFrame) -> DataFrame:
         """The shingles of the given nodes, and their prefixes under the other orders."""
         levels, width, percent = self.levels, self.width, self.percent
 
-        @F.pandas_udf("node long, shingles array<long>, others array<array<int>>")
+        @F.pandas_udf("node long, low array<int>, high array<int>, others array<array<int>>")
         def describe(texts: pd.Series) -> pd.DataFrame:
             rows = []
             for found in (shingle_set(text, width) for text in texts):
                 others = [prefix(found, levels.value, seed, percent).astype(np.uint32) for seed in OTHER_ORDERS]
-                rows.append((_node(found), found.view(np.int64), [o.view(np.int32) for o in others]))
-            return pd.DataFrame(rows, columns=["node", "shingles", "others"], dtype=object)
+                halves = found.view(np.int32).reshape(-1, 2)
+                rows.append((_node(found), halves[:, 0], halves[:, 1], [o.view(np.int32) for o in others]))
+            return pd.DataFrame(rows, columns=["node", "low", "high", "others"], dtype=object)
 
         speakers = sizes.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
         described = self.docs.join(speakers.select("doc_id"), "doc_id", "left_semi").select(
             describe("text").alias("d")
         )
-        return self.written("sets", described.select("d.*").dropDuplicates(["node"]))
+        # Rows that repeat an id would give a node twice; the others pass without a shuffle of sets.
+        rows = self.written(f"{name}-sets", described.select("d.*"))
+        repeated = rows.groupBy("node").count().where("count > 1").select("node")
+        if repeated.isEmpty():
+            return rows
+        return rows.dropDuplicates(["node"])
 
-    def similar(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """Those of the pairs (a, b) whose sets are similar."""
+    def similar(self, name: str, pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+        """Those of the pairs (a, b) whose sets are similar; only their documents are read again."""
+        pairs = self.written(f"{name}-pairs", pairs.distinct())
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        sets = self.sets(name, nodes, sizes)
 
-        def beside(rows: DataFrame, column: str) -> DataFrame:
+        def beside(rows: DataFrame, column: str, value: Column) -> DataFrame:
             for end in ("a", "b"):
-                rows = rows.join(sets.select(F.col("node").alias(end), F.col(column).alias(f"{column}_{end}")), end)
+                rows = rows.join(sets.select(F.col("node").alias(end), value.alias(f"{column}_{end}")), end)
             return rows
 
+        def alike(column: str, spare: int) -> Column:
+            common = F.size(F.array_intersect(f"{column}_a", f"{column}_b")) + spare
+            total = F.size(f"{column}_a") + F.size(f"{column}_b") - common
+            return 100 * common >= self.percent * total
+
         meet = [F.arrays_overlap(F.col("others_a")[k], F.col("others_b")[k]) for k in range(len(OTHER_ORDERS))]
-        candidates = beside(pairs.distinct(), "others").where(reduce(Column.__and__, meet)).select("a", "b")
-        common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-        total = F.size("shingles_a") + F.size("shingles_b") - common
-        return beside(candidates, "shingles").where(100 * common >= self.percent * total).select("a", "b")
+        candidates = beside(pairs, "others", F.col("others")).where(reduce(Column.__and__, meet)).select("a", "b")
+        # Half of each hash settles nearly all pairs; some spare covers equal halves of different shingles.
+        likely = beside(candidates, "low", F.col("low")).where(alike("low", spare=3)).select("a", "b")
+        whole = F.zip_with("low", "high", lambda l, h: F.shiftleft(h.cast("long"), 32) + l)
+        similar = beside(likely, "whole", whole).where(alike("whole", spare=0))
+        return self.written(f"{name}-links", similar.select("a", "b"))
 
 
 def _pair(a: str, b: str) -> list[Column]:
@@ -197,11 +213,9 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     run = _Run(docs, width, percent)
     sizes = run.measure()
     entries = run.entries()
-    sets = run.sets(entries.select("node").distinct(), sizes)
-
     with_centre = entries.alias("x").withColumn("y", F.col("centre")).where("node <> y.node")
     near = _overlap_possible("x", "y", percent)
-    links = run.written("links", run.similar(with_centre.where(near).select(*_pair("node", "y.node")), sets))
+    links = run.similar("central", with_centre.where(near).select(*_pair("node", "y.node")), sizes)
 
     roots = connected_components(links)
     placed = entries.drop("centre").join(roots.withColumnRenamed("id", "node"), "node", "left")
@@ -214,7 +228,7 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
         .where("x.node < y.node AND x.root <> y.root")
         .where(_overlap_possible("x", "y", percent))
     )
-    more = run.similar(apart.select(*_pair("x.node", "y.node")), sets)
+    more = run.similar("other", apart.select(*_pair("x.node", "y.node")), sizes)
     roots = connected_components(links.union(more))
 
     rooted = sizes.join(roots.withColumnRenamed("id", "node"), "node", "left")
