@@ -133,9 +133,10 @@ def fit_languages(labelled: DataFrame) -> LanguageIdentifier:
     if rows.empty:
         return LanguageIdentifier(None)
     rows = rows.sort_values(["lang", "bits"], kind="stable").sample(frac=1, random_state=7)
-    present = np.unpackbits(np.frombuffer(b"".join(rows["bits"]), np.uint8)).reshape(len(rows), -1)
-    scaled = present / np.sqrt(present.sum(1, keepdims=True))
-    return LanguageIdentifier(KernelClassifier(scaled.astype(np.float32), rows["lang"].to_numpy(str)))
+    present = np.unpackbits(np.frombuffer(b"".join(rows["bits"]), np.uint8)).astype(np.float32)
+    present = present.reshape(len(rows), -1)
+    present /= np.sqrt(present.sum(1, keepdims=True))
+    return LanguageIdentifier(KernelClassifier(present, rows["lang"].to_numpy(str)))
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
