@@ -36,7 +36,7 @@ ADDED = 0.1
 #: Nodes that one task writes.
 NODES_PER_RANGE = 2_000_000
 #: Words looked up at once.
-STEP = 500_000
+STEP = 250_000
 #: Steps per factor of ten of a stored probability, in 16 bits.
 QUANTA = 4096
 
@@ -207,7 +207,13 @@ class _Builder:
                 for group in _groups(batch["text"]):
                     keys, first = _keys(group)
                     if level > 1:
-                        *_, (_, keys, _) = Trie.open(folder, level - 1).nodes(keys, first)
+                        trie = Trie.open(folder, level - 1)
+                        *_, (_, _, ending), (_, keys, _) = trie.nodes(keys, first)
+                        # No n-gram is more frequent than the shorter one that it ends in.
+                        frequent = ending >= 0
+                        if level == 2:
+                            frequent = trie.levels[0].read("count", ending) >= LEAST_COUNT
+                        keys = np.where(frequent, keys, -1)
                     keys, n = np.unique(keys[keys >= 0], return_counts=True)
                     yield pd.DataFrame({"key": keys, "n": n})
 
