@@ -35,7 +35,7 @@ OPEN_SEQUENCES = 1024
 #: Pieces that one task packs.
 PIECES_PER_TASK = 50_000
 #: Chunks whose ids a Python process keeps; beyond that the table starts anew.
-MAX_CHUNKS = 1_000_000
+MAX_CHUNKS = 400_000
 
 #: How the vocabulary's pre-tokenizer splits text.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -32,7 +32,7 @@ def lower_words(text: str) -> list[bytes]:
 class WordHashes(dict):
     """64-bit hashes of words, each computed once per process while the cache has room."""
 
-    LIMIT = 1_000_000
+    LIMIT = 300_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.LIMIT:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 _BLANK = "▁"
 _PRETOKEN = re.compile(f"{_BLANK}+[^{_BLANK}]*")
 #: Piece counts kept per Python process; beyond that the table starts anew.
-MAX_PRETOKENS = 1_000_000
+MAX_PRETOKENS = 400_000
 
 
 def pretokens(text: str) -> Counter[str]:

@@ -104,7 +104,7 @@ def learn_lexicon(rows: DataFrame) -> dict[str, bool]:
 class WordKinds(dict):
     """0 for a word outside the lexicon, 1 for a weak, 2 for a strong, 3 for a disguised one."""
 
-    LIMIT = 1_000_000
+    LIMIT = 300_000
 
     def __init__(self, lexicon: dict[str, bool]) -> None:
         self.lexicon = lexicon
