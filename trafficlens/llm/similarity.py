@@ -4,7 +4,9 @@ Two sets that are similar enough share one of the first few shingles of each
 under any common order of all shingles. Candidates come from the prefixes of
 one order and must also share a prefix shingle in every other one; only then
 are their sets compared. All orders put shingles of many documents last, so
-prefixes hold rare ones.
+prefixes hold rare ones. Documents that merely quote the same passage share
+prefix shingles in any order; short parity maps of the sets rule those out
+before any set is read.
 
 Documents with equal sets are one node. A shingle shared by n nodes is not
 turned into n * n pairs: each node is first compared with the list's most
@@ -49,19 +51,32 @@ def _cells(found: np.ndarray) -> np.ndarray:
     return (found >> np.uint64(40)).astype(np.int64) % CELLS
 
 
+def parity_map(found: np.ndarray) -> np.ndarray:
+    """A bit per hash bucket: whether an odd number of the set's shingles falls there.
+
+    Two maps of one length differ in no more bits than their sets differ in
+    shingles. The length is a power of two, about half the size of the set.
+    """
+    buckets = 1 << max(6, (len(found) // 2).bit_length())
+    filled = np.bincount((found & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets)
+    return np.packbits((filled & 1).astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _measure(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
-    """A row per document with its node, then a row per cell with this task's shingle count."""
-    columns = ["doc_id", "node", "n", "cell", "times"]
+    """A row per document with its node and parity map, then a row per cell with this task's shingle count."""
+    columns = ["doc_id", "node", "n", "parity", "cell", "times"]
     counts = np.zeros(CELLS, np.int64)
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
             found = shingle_set(text, width)
             np.add.at(counts, _cells(found), 1)
-            rows.append((doc_id, _node(found) if len(found) else None, len(found), None, None))
+            node, parity = (_node(found), parity_map(found)) if len(found) else (None, None)
+            rows.append((doc_id, node, len(found), parity, None, None))
         yield pd.DataFrame(rows, columns=columns, dtype=object)
     cells = np.flatnonzero(counts)
-    yield pd.DataFrame({"doc_id": None, "node": None, "n": None, "cell": cells, "times": counts[cells]})
+    rest = dict.fromkeys(columns[:4])
+    yield pd.DataFrame(rest | {"cell": cells, "times": counts[cells]})
 
 
 def commonness(counts: np.ndarray) -> np.ndarray:
@@ -85,6 +100,26 @@ def _overlap_possible(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * left >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
+def _maps_allow(percent: int) -> Column:
+    """Whether the parity maps of a pair (a, b) leave room for similar sets.
+
+    The longer map is folded once to the length of the shorter one; maps that
+    still differ in length decide nothing.
+    """
+
+    def folded(mine: str, other: str) -> Column:
+        half = (F.size(mine) / 2).cast("int")
+        halves = F.slice(mine, F.lit(1), half), F.slice(mine, half + 1, half)
+        shorter = F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(mine) > F.size(other), shorter).otherwise(F.col(mine))
+
+    bits = F.zip_with(
+        folded("parity_a", "parity_b"), folded("parity_b", "parity_a"), lambda x, y: F.bit_count(x.bitwiseXOR(y))
+    )
+    differing = F.aggregate(bits, F.lit(0), lambda total, x: total + x)
+    return F.coalesce((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b")), F.lit(True))
+
+
 class _Run:
     """The steps of one join, and the folder where it writes what several steps read."""
 
@@ -98,17 +133,18 @@ class _Run:
         return self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{name}")
 
     def measure(self) -> DataFrame:
-        """Documents with their nodes and set sizes; also sets ``levels``."""
+        """Documents with their nodes and set sizes; also sets ``levels`` and ``maps``."""
         width = self.width
         # As text, ids survive pandas even if some are null.
         ids_as_text = self.docs.withColumn("doc_id", F.col("doc_id").cast("string"))
-        schema = "doc_id string, node long, n long, cell long, times long"
+        schema = "doc_id string, node long, n long, parity array<long>, cell long, times long"
         rows = ids_as_text.mapInPandas(lambda batches: _measure(batches, width), schema)
         measured = self.written("measured", rows.withColumn("doc_id", F.col("doc_id").cast("long")))
         cells = measured.where("cell IS NOT NULL").groupBy("cell").agg(F.sum("times").alias("times")).toPandas()
         counts = np.zeros(CELLS, np.int64)
         counts[cells["cell"].astype(int)] = cells["times"]
         self.levels = self.spark.sparkContext.broadcast(commonness(counts))
+        self.maps = measured.where("node IS NOT NULL").select("node", "n", "parity").dropDuplicates(["node"])
         return measured.where("cell IS NULL").select("doc_id", "node", "n")
 
     def entries(self) -> DataFrame:
@@ -152,14 +188,13 @@ class _Run:
         """The shingles of the given nodes, and their prefixes under the other orders."""
         levels, width, percent = self.levels, self.width, self.percent
 
-        @F.pandas_udf("node long, low array<int>, high array<int>, others array<array<int>>")
+        @F.pandas_udf("node long, found array<long>, others array<array<int>>")
         def describe(texts: pd.Series) -> pd.DataFrame:
             rows = []
             for found in (shingle_set(text, width) for text in texts):
                 others = [prefix(found, levels.value, seed, percent).astype(np.uint32) for seed in OTHER_ORDERS]
-                halves = found.view(np.int32).reshape(-1, 2)
-                rows.append((_node(found), halves[:, 0], halves[:, 1], [o.view(np.int32) for o in others]))
-            return pd.DataFrame(rows, columns=["node", "low", "high", "others"], dtype=object)
+                rows.append((_node(found), found.view(np.int64), [o.view(np.int32) for o in others]))
+            return pd.DataFrame(rows, columns=["node", "found", "others"], dtype=object)
 
         speakers = sizes.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
         described = self.docs.join(speakers.select("doc_id"), "doc_id", "left_semi").select(
@@ -174,26 +209,23 @@ class _Run:
 
     def similar(self, name: str, pairs: DataFrame, sizes: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) whose sets are similar; only their documents are read again."""
-        pairs = self.written(f"{name}-pairs", pairs.distinct())
-        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        sets = self.sets(name, nodes, sizes)
 
-        def beside(rows: DataFrame, column: str, value: Column) -> DataFrame:
+        def beside(rows: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
             for end in ("a", "b"):
-                rows = rows.join(sets.select(F.col("node").alias(end), value.alias(f"{column}_{end}")), end)
+                named = [F.col(c).alias(f"{c}_{end}") for c in columns]
+                rows = rows.join(table.select(F.col("node").alias(end), *named), end)
             return rows
 
-        def alike(column: str, spare: int) -> Column:
-            common = F.size(F.array_intersect(f"{column}_a", f"{column}_b")) + spare
-            total = F.size(f"{column}_a") + F.size(f"{column}_b") - common
-            return 100 * common >= self.percent * total
+        possible = beside(pairs.distinct(), self.maps, "n", "parity").where(_maps_allow(self.percent))
+        pairs = self.written(f"{name}-pairs", possible.select("a", "b"))
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        sets = self.sets(name, nodes, sizes)
 
         meet = [F.arrays_overlap(F.col("others_a")[k], F.col("others_b")[k]) for k in range(len(OTHER_ORDERS))]
-        candidates = beside(pairs, "others", F.col("others")).where(reduce(Column.__and__, meet)).select("a", "b")
-        # Half of each hash settles nearly all pairs; some spare covers equal halves of different shingles.
-        likely = beside(candidates, "low", F.col("low")).where(alike("low", spare=3)).select("a", "b")
-        whole = F.zip_with("low", "high", lambda l, h: F.shiftleft(h.cast("long"), 32) + l)
-        similar = beside(likely, "whole", whole).where(alike("whole", spare=0))
+        candidates = beside(pairs, sets, "others").where(reduce(Column.__and__, meet)).select("a", "b")
+        common = F.size(F.array_intersect("found_a", "found_b"))
+        total = F.size("found_a") + F.size("found_b") - common
+        similar = beside(candidates, sets, "found").where(100 * common >= self.percent * total)
         return self.written(f"{name}-links", similar.select("a", "b"))
 
 
