@@ -27,9 +27,9 @@ MAX_STEPS = 100
 TOLERANCE = 1e-6
 
 
-def _cell_counts(text: str | None) -> np.ndarray:
+def _word_cells(text: str | None) -> np.ndarray:
     hashes = word_hashes().of(lower_words(text or ""))
-    return np.bincount((mix(hashes) >> np.uint64(50)).astype(np.int64), minlength=CELLS)
+    return (mix(hashes) >> np.uint64(50)).astype(np.int64)
 
 
 class DomainClassifier:
@@ -49,12 +49,11 @@ class DomainClassifier:
             for texts in batches:
                 rows = []
                 for text in texts:
-                    counts = _cell_counts(text)
-                    n, used = int(counts.sum()), np.flatnonzero(counts)
+                    cells = _word_cells(text)
                     # Words of a text depend on each other: their evidence grows with the root of its length.
-                    evidence = prior + counts[used] @ words[used] / max(n, 1) ** 0.5
+                    evidence = prior + words[cells].sum(0) / max(len(cells), 1) ** 0.5
                     odds = np.exp(evidence - evidence.max())
-                    rows.append((n, odds / odds.sum()))
+                    rows.append((len(cells), odds / odds.sum()))
                 yield pd.DataFrame(rows, columns=["tokens", "posteriors"])
 
         return classify(text)
@@ -69,10 +68,10 @@ def fit_domains(labelled: DataFrame) -> DomainClassifier:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: dict[str, np.ndarray] = {}
         for batch in batches:
-            for domain, text in zip(batch["domain"], batch["text"]):
+            for domain, texts in batch.groupby("domain")["text"]:
                 sums = found.setdefault(domain, np.zeros(CELLS + 1, np.int64))
-                sums[:CELLS] += _cell_counts(text)
-                sums[CELLS] += 1
+                sums[:CELLS] += np.bincount(np.concatenate([_word_cells(t) for t in texts]), minlength=CELLS)
+                sums[CELLS] += len(texts)
         for domain, sums in found.items():
             cells = np.flatnonzero(sums)
             yield pd.DataFrame({"domain": domain, "cell": cells, "n": sums[cells]})
