@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.llm.succinct import EliasFano, save
-from trafficlens.llm.text import lower_words, mix, word_hashes
+from trafficlens.llm.text import mix
 from trafficlens.workspace import new_run_dir
 
 ORDER = 3
@@ -40,7 +40,10 @@ STEP = 250_000
 #: Steps per factor of ten of a stored probability, in 16 bits.
 QUANTA = 4096
 
-END = b" end"
+#: Follows each text, as a word of its own: this byte is in no UTF-8 text.
+END = b" \xff "
+#: Odd base of the words' hash polynomials.
+BASE = 0x9E3779B97F4A7C15
 
 
 def _quantised(share: np.ndarray) -> np.ndarray:
@@ -68,31 +71,33 @@ class Level:
         path = f"{folder}/{name}.npy"
         return np.load(path, mmap_mode="r") if os.path.exists(path) else None
 
-    @staticmethod
-    def _by_range(at: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, slice]]:
-        """Ranges, and the part of the ascending numbers ``at`` that lies in each."""
-        cuts = np.concatenate([np.searchsorted(at, bounds), [len(at)]])
-        for k, (low, high) in enumerate(zip(cuts[:-1], cuts[1:])):
-            if low < high:
-                yield k, slice(low, high)
-
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Node numbers of keys, -1 for unknown ones."""
-        distinct, back = np.unique(keys, return_inverse=True)
+        places, distinct = pd.factorize(keys)
+        order = np.argsort(distinct)
+        ascending = distinct[order]
         found = np.full(len(distinct), -1, np.int64)
-        for k, part in self._by_range(distinct, self.firsts):
-            places = self.ranges[k].find(distinct[part])
-            found[part] = np.where(places >= 0, places + self.starts[k], -1)
-        return found[back]
+        cuts = [*np.searchsorted(ascending, self.firsts), len(ascending)]
+        for k, (low, high) in enumerate(zip(cuts[:-1], cuts[1:])):
+            if low < high:
+                inside = self.ranges[k].find(ascending[low:high])
+                found[order[low:high]] = np.where(inside >= 0, inside + self.starts[k], -1)
+        return found[places]
 
     def read(self, name: str, nodes: np.ndarray) -> np.ndarray:
         """Stored values of nodes, which must exist; 0 where a range has none, which leaves all to shorter contexts."""
-        distinct, back = np.unique(nodes, return_inverse=True)
-        values = np.zeros(len(distinct), np.int64)
-        for k, part in self._by_range(distinct, self.starts[:-1]):
-            if (column := self.columns[name][k]) is not None:
-                values[part] = column[distinct[part] - self.starts[k]]
-        return values[back]
+        values = np.zeros(len(nodes), np.int64)
+        columns = self.columns[name]
+        if len(columns) == 1:
+            return values if columns[0] is None else columns[0][nodes].astype(np.int64)
+        ranges = np.searchsorted(self.starts[1:], nodes, side="right")
+        order = np.argsort(ranges.astype(np.uint16) if len(columns) < 2**16 else ranges, kind="stable")
+        cuts = np.concatenate([[0], np.cumsum(np.bincount(ranges, minlength=len(columns)))])
+        for k in np.flatnonzero(np.diff(cuts)):
+            if columns[k] is not None:
+                rows = order[cuts[k] : cuts[k + 1]]
+                values[rows] = columns[k][nodes[rows] - self.starts[k]]
+        return values
 
 
 class Trie:
@@ -129,11 +134,25 @@ class Trie:
 
 
 def _keys(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """56-bit keys of the words of all texts, each with its end, and where texts begin."""
-    tokens = [[*lower_words(text or ""), END] for text in texts]
-    sizes = np.array([len(t) for t in tokens], np.int64)
-    hashes = word_hashes().of([word for text in tokens for word in text])
-    return (mix(hashes) >> np.uint64(8)).astype(np.int64), np.cumsum(sizes) - sizes
+    """56-bit keys of the words of all texts, each with its end, and where texts begin.
+
+    A word's hash is a polynomial of its bytes, taken as a difference of running
+    sums over all bytes and shifted back by the word's place.
+    """
+    joined = b"".join((text or "").encode("utf-8", "replace") + END for text in texts).lower()
+    data = np.frombuffer(joined, np.uint8)
+    edges = np.flatnonzero(np.diff((data == 32) | ((data >= 9) & (data <= 13)), prepend=True, append=True))
+    starts, stops = edges[::2], edges[1::2]
+    sums = np.full(len(data) + 1, BASE, np.uint64)
+    sums[0] = 1
+    np.cumprod(sums, out=sums)
+    sums[1:] = np.cumsum((data + np.uint64(1)) * sums[:-1])
+    sums[0] = 0
+    back = np.full(len(data) + 1, pow(BASE, -1, 2**64), np.uint64)
+    back[0] = 1
+    hashes = (sums[stops] - sums[starts]) * np.cumprod(back, out=back)[starts]
+    ends = np.flatnonzero(data[starts] == END[1])
+    return (mix(hashes) >> np.uint64(8)).astype(np.int64), np.concatenate([[0], ends[:-1] + 1])
 
 
 def _groups(texts: pd.Series) -> Iterator[list[str | None]]:
