@@ -60,7 +60,7 @@ def present_ngrams(text: str) -> np.ndarray | None:
             for k in range(order):
                 grams = grams * np.uint64(0x110000) + part[k : k + len(grams)]
             found[mix(grams) >> np.uint64(64 - BITS)] = True
-    return found / np.sqrt(found.sum())
+    return (found / np.sqrt(found.sum())).astype(np.float32)
 
 
 def _matrix(texts: list[np.ndarray]) -> np.ndarray:

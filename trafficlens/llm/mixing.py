@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trafficlens.llm.text import lower_words, mix, word_hashes
+from trafficlens.llm.text import mix, text_hashes
 from trafficlens.workspace import cut_lineage
 
 #: Words are counted in this many hashed cells.
@@ -28,8 +28,7 @@ TOLERANCE = 1e-6
 
 
 def _word_cells(text: str | None) -> np.ndarray:
-    hashes = word_hashes().of(lower_words(text or ""))
-    return (mix(hashes) >> np.uint64(50)).astype(np.int64)
+    return (mix(text_hashes(text)) >> np.uint64(50)).astype(np.int64)
 
 
 class DomainClassifier:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.llm.succinct import EliasFano, save
-from trafficlens.llm.text import mix
+from trafficlens.llm.text import hashed_words, mix
 from trafficlens.workspace import new_run_dir
 
 ORDER = 3
@@ -42,8 +42,6 @@ QUANTA = 4096
 
 #: Follows each text, as a word of its own: this byte is in no UTF-8 text.
 END = b" \xff "
-#: Odd base of the words' hash polynomials.
-BASE = 0x9E3779B97F4A7C15
 
 
 def _quantised(share: np.ndarray) -> np.ndarray:
@@ -134,24 +132,9 @@ class Trie:
 
 
 def _keys(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """56-bit keys of the words of all texts, each with its end, and where texts begin.
-
-    A word's hash is a polynomial of its bytes, taken as a difference of running
-    sums over all bytes and shifted back by the word's place.
-    """
-    joined = b"".join((text or "").encode("utf-8", "replace") + END for text in texts).lower()
-    data = np.frombuffer(joined, np.uint8)
-    edges = np.flatnonzero(np.diff((data == 32) | ((data >= 9) & (data <= 13)), prepend=True, append=True))
-    starts, stops = edges[::2], edges[1::2]
-    sums = np.full(len(data) + 1, BASE, np.uint64)
-    sums[0] = 1
-    np.cumprod(sums, out=sums)
-    sums[1:] = np.cumsum((data + np.uint64(1)) * sums[:-1])
-    sums[0] = 0
-    back = np.full(len(data) + 1, pow(BASE, -1, 2**64), np.uint64)
-    back[0] = 1
-    hashes = (sums[stops] - sums[starts]) * np.cumprod(back, out=back)[starts]
-    ends = np.flatnonzero(data[starts] == END[1])
+    """56-bit keys of the words of all texts, each with its end, and where texts begin."""
+    hashes = hashed_words(b"".join((text or "").encode("utf-8", "replace").lower() + END for text in texts))
+    ends = np.flatnonzero(hashes == hashed_words(END))
     return (mix(hashes) >> np.uint64(8)).astype(np.int64), np.concatenate([[0], ends[:-1] + 1])
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.llm.components import connected_components
-from trafficlens.llm.text import lower_words, mix, shingles, word_hashes
+from trafficlens.llm.text import mix, shingles, text_hashes
 from trafficlens.workspace import new_run_dir
 
 WIDTH = 3
@@ -39,7 +39,7 @@ CELLS = 1 << 18
 
 def shingle_set(text: str | None, width: int = WIDTH) -> np.ndarray:
     """Distinct hashed shingles of a text, ascending; none for a text without words."""
-    return np.unique(shingles(mix(word_hashes().of(lower_words(text or ""))), width))
+    return np.unique(shingles(mix(text_hashes(text)), width))
 
 
 def _node(found: np.ndarray) -> int:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
-from functools import lru_cache
+import re
+from collections.abc import Iterator
 
 import numpy as np
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,29 +24,44 @@ def words(text: str) -> list[bytes]:
     return text.encode("utf-8", "replace").split()
 
 
-def lower_words(text: str) -> list[bytes]:
-    """``words`` with A-Z (and no other letter) in lower case."""
-    return text.encode("utf-8", "replace").lower().split()
+#: Odd base of the words' hash polynomials.
+_BASE = 0x9E3779B97F4A7C15
+#: Bytes hashed in one step, which bounds the memory that a very long text takes.
+_STEP = 1 << 17
+_BLANK = re.compile(rb"[ \t-\r]")
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, each computed once per process while the cache has room."""
+def _steps(data: bytes) -> Iterator[np.ndarray]:
+    """``data`` in pieces of about ``_STEP`` bytes that end between words."""
+    start = 0
+    while start < len(data):
+        blank = _BLANK.search(data, start + _STEP)
+        stop = blank.start() if blank else len(data)
+        yield np.frombuffer(data, np.uint8, stop - start, start)
+        start = stop
 
-    LIMIT = 300_000
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.LIMIT:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+def hashed_words(data: bytes) -> np.ndarray:
+    """64-bit hashes of the words in UTF-8 ``data``, as ``words`` finds them.
 
-    def of(self, tokens: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, tokens), np.uint64, len(tokens))
-
-
-@lru_cache(1)
-def word_hashes() -> WordHashes:
-    return WordHashes()
+    A word's hash is a polynomial of its bytes, taken as a difference of running
+    sums over all bytes and shifted back by the word's place.
+    """
+    found = [np.empty(0, np.uint64)]
+    for part in _steps(data):
+        edges = np.flatnonzero(np.diff((part == 32) | ((part >= 9) & (part <= 13)), prepend=True, append=True))
+        starts, stops = edges[::2], edges[1::2]
+        up, down = (np.full(len(part) + 1, base, np.uint64) for base in (_BASE, pow(_BASE, -1, 2**64)))
+        up[0] = down[0] = 1
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum((part + np.uint64(1)) * np.cumprod(up, out=up)[:-1], out=sums[1:])
+        found.append((sums[stops] - sums[starts]) * np.cumprod(down, out=down)[starts])
+    return np.concatenate(found)
+
+
+def text_hashes(text: str | None) -> np.ndarray:
+    """``hashed_words`` of a text with A-Z (and no other letter) in lower case; none for a null one."""
+    return hashed_words((text or "").encode("utf-8", "replace").lower())
 
 
 def mix(x: np.ndarray) -> np.ndarray:
