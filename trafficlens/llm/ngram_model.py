@@ -27,9 +27,7 @@ from trafficlens.llm.text import hashed_words, mix
 from trafficlens.workspace import new_run_dir
 
 ORDER = 3
-#: N-grams of two or more words that occur less often are left to shorter contexts.
-LEAST_COUNT = 2
-#: What every kept count of an n-gram gives up to shorter contexts.
+#: What every count of an n-gram gives up to shorter contexts.
 DISCOUNT = 0.75
 #: Added to every word's count, also to that of one unknown word.
 ADDED = 0.1
@@ -209,19 +207,13 @@ class _Builder:
                 for group in _groups(batch["text"]):
                     keys, first = _keys(group)
                     if level > 1:
-                        trie = Trie.open(folder, level - 1)
-                        *_, (_, _, ending), (_, keys, _) = trie.nodes(keys, first)
-                        # No n-gram is more frequent than the shorter one that it ends in.
-                        frequent = ending >= 0
-                        if level == 2:
-                            frequent = trie.levels[0].read("count", ending) >= LEAST_COUNT
-                        keys = np.where(frequent, keys, -1)
+                        *_, (_, keys, _) = Trie.open(folder, level - 1).nodes(keys, first)
                     keys, n = np.unique(keys[keys >= 0], return_counts=True)
                     yield pd.DataFrame({"key": keys, "n": n})
 
         rows = self.texts.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
         path = f"{self.uri}/counts-{level}"
-        rows.where(F.col("n") >= (LEAST_COUNT if level > 1 else 1)).write.parquet(path)
+        rows.write.parquet(path)
         return self.spark.read.schema("key long, n long").parquet(path)
 
     def write_level(self, level: int, counts: DataFrame, nodes: int) -> None:
@@ -234,7 +226,7 @@ class _Builder:
                 keys, n = (np.concatenate([part[name].to_numpy() for part in parts]) for name in ("key", "n"))
                 part = f"{folder}/{level}/{TaskContext.get().partitionId()}"
                 EliasFano.write(part, keys)
-                save(f"{part}/count.npy", n)
+                save(f"{part}/count.npy", n.astype(np.min_scalar_type(n.max())))
                 if level > 1:
                     trie = Trie.open(folder, level - 1)
                     context = trie.levels[-1].read("count", keys // trie.vocabulary)
