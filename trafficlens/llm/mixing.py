@@ -84,12 +84,12 @@ def fit_domains(labelled: DataFrame) -> DomainClassifier:
     return DomainClassifier([str(d) for d in table.index], table.to_numpy()[:, :CELLS], table[CELLS].to_numpy())
 
 
-def _rate(steps: list[np.ndarray]) -> Column:
-    """The rate after all steps, from 1 on; each step moves it against the domains' surpluses."""
+def _rate(steps: list[np.ndarray], lowest: float) -> Column:
+    """The rate after all steps, from 1 on; each step moves it against the domains' surpluses, down to ``lowest``."""
 
     def move(rate: Column, step: Column) -> Column:
         surplus = F.aggregate(F.zip_with("posteriors", step, lambda p, s: p * s), F.lit(0.0), lambda a, b: a + b)
-        return F.greatest(F.lit(0.0), rate - surplus)
+        return F.greatest(F.lit(lowest), rate - surplus)
 
     if not steps:
         return F.lit(1.0)
@@ -99,10 +99,13 @@ def _rate(steps: list[np.ndarray]) -> Column:
 def fit_rates(members: DataFrame, targets: np.ndarray, repeat_only: bool = False) -> Column:
     """Rates, as a column over ``members`` (tokens, posteriors), that bring each domain to its target share.
 
-    The total stays as it is. With ``repeat_only`` it grows until no domain has
-    to shrink, so documents are repeated, not dropped. A domain that no
-    document may belong to is passed over. Posteriors of 0 or 1 need one step.
+    The total stays as it is. With ``repeat_only`` no rate is below 1, so
+    documents are repeated, not dropped, and the total grows until no domain has
+    to shrink. It also grows with the tokens that repeated documents add to
+    domains that had enough. A domain that no document may belong to is passed
+    over. Posteriors of 0 or 1 need one step.
     """
+    lowest = 1.0 if repeat_only else 0.0
 
     def expected(rate: Column) -> np.ndarray:
         sums = [F.sum(F.col("tokens") * rate * F.col("posteriors")[d]) for d in range(len(targets))]
@@ -115,12 +118,15 @@ def fit_rates(members: DataFrame, targets: np.ndarray, repeat_only: bool = False
     wanted = np.where(possible, targets, 0) / targets[possible].sum()
     total = given.sum()
     if repeat_only:
-        total = max(total, (given[wanted > 0] / wanted[wanted > 0]).max())
+        total = least = max(total, (given[wanted > 0] / wanted[wanted > 0]).max())
+    weights = 1 / np.where(possible, given, np.inf)
     steps, now = [], given
     while len(steps) < MAX_STEPS and np.abs(now - wanted * total).max() > TOLERANCE * total:
-        steps.append(np.where(possible, (now - wanted * total) / np.where(possible, given, 1), 0))
-        now = expected(_rate(steps))
-    return _rate(steps)
+        steps.append((now - wanted * total) * weights)
+        now = expected(_rate(steps, lowest))
+        if repeat_only:  # The total that fits the present tokens best, in the measure that the steps reduce.
+            total = max(least, (now * wanted * weights).sum() / (wanted**2 * weights).sum())
+    return _rate(steps, lowest)
 
 
 def mix_to_targets(
