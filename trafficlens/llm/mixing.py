@@ -102,8 +102,9 @@ def fit_rates(members: DataFrame, targets: np.ndarray, repeat_only: bool = False
     The total stays as it is. With ``repeat_only`` no rate is below 1, so
     documents are repeated, not dropped, and the total grows until no domain has
     to shrink. It also grows with the tokens that repeated documents add to
-    domains that had enough. A domain that no document may belong to is passed
-    over. Posteriors of 0 or 1 need one step.
+    domains that had enough; domains without a target have no part in it and
+    stay as they are. A domain that no document may belong to is passed over.
+    Posteriors of 0 or 1 need one step.
     """
     lowest = 1.0 if repeat_only else 0.0
 
@@ -112,16 +113,16 @@ def fit_rates(members: DataFrame, targets: np.ndarray, repeat_only: bool = False
         return np.array([value or 0.0 for value in members.select(*sums).first()])
 
     given = expected(F.lit(1.0))
-    possible = given > 0
+    possible = (given > 0) & (targets > 0) if repeat_only else given > 0
     if not possible.any() or not targets[possible].sum():
         return F.lit(1.0)
     wanted = np.where(possible, targets, 0) / targets[possible].sum()
     total = given.sum()
     if repeat_only:
-        total = least = max(total, (given[wanted > 0] / wanted[wanted > 0]).max())
+        total = least = (given[possible] / wanted[possible]).max()
     weights = 1 / np.where(possible, given, np.inf)
     steps, now = [], given
-    while len(steps) < MAX_STEPS and np.abs(now - wanted * total).max() > TOLERANCE * total:
+    while len(steps) < MAX_STEPS and np.abs(now - wanted * total)[possible].max() > TOLERANCE * total:
         steps.append((now - wanted * total) * weights)
         now = expected(_rate(steps, lowest))
         if repeat_only:  # The total that fits the present tokens best, in the measure that the steps reduce.
@@ -136,7 +137,8 @@ def mix_to_targets(
 
     Returns each row of ``docs`` as struct ``row``, its tokens (words), likeliest
     domain and rate: how often it should occur, 1 for once. Domains without a
-    target get none. Null and empty texts have no tokens and the rate of an
+    target get no tokens, or with ``repeat_only`` keep theirs, beside the shares
+    of the others. Null and empty texts have no tokens and the rate of an
     average document. Repeated rows and null ids are rated row by row. No
     documents give no rows.
     """
