@@ -76,16 +76,24 @@ def shards_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 BLOCK_ROWS = 50_000
 
 
+def _in_blocks(sizes: DataFrame, block_rows: int) -> DataFrame:
+    """``sizes`` with ``block``, which ascends with doc_id; a block has about ``block_rows`` rows however ids lie."""
+    n = max(1, -(-sizes.count() // block_rows))
+    shares = [k / n for k in range(n)]
+    borders = sizes.agg(F.percentile_approx("doc_id", shares, max(10_000, 10 * n))).first()[0] or []
+    passed = F.filter(F.array(*map(F.lit, borders)), lambda border: border <= F.col("doc_id"))
+    return sizes.withColumn("block", F.size(passed))
+
+
 def _followed(sizes: DataFrame) -> DataFrame:
     """``sizes`` with ``next_id``, the next higher doc_id; the first one follows the last.
 
-    Ids are ordered within blocks of the id range, then the blocks' first ids.
+    Ids are ordered within blocks, then the blocks' first ids. No id may be null.
     """
-    low, high, count = sizes.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    if not count:
+    low = sizes.agg(F.min("doc_id")).first()[0]
+    if low is None:
         return sizes.withColumn("next_id", F.col("doc_id"))
-    width = max(1, (high - low + 1) * BLOCK_ROWS // count)
-    blocks = sizes.withColumn("block", F.floor((F.col("doc_id") - low) / width))
+    blocks = _in_blocks(sizes, BLOCK_ROWS)
     firsts = blocks.groupBy("block").agg(F.min("doc_id").alias("first_id"))
     later = firsts.withColumn("later_id", F.lead("first_id", 1, low).over(Window.orderBy("block")))
     inside = F.lead("doc_id").over(Window.partitionBy("block").orderBy("doc_id"))
@@ -101,9 +109,11 @@ def fingerprints_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame
     """Fingerprints of every text and of an edited version, and how alike they are.
 
     The edited text ends in the beginning of the next document instead of its
-    own last quarter.
+    own last quarter. A row without doc_id has no next document: it gets its
+    own fingerprint, and null for all that depends on the next one.
     """
-    docs = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    every = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    nameless, docs = every.where("doc_id IS NULL"), every.where("doc_id IS NOT NULL")
     order = _followed(docs.select("doc_id", F.char_length("text").cast("long").alias("n_chars")))
     # Every later step reads the texts in this one partitioning.
     docs = docs.repartition("doc_id")
@@ -126,7 +136,7 @@ def fingerprints_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame
     none = F.expr("CAST(array() AS ARRAY<INT>)")
     found = {c: F.coalesce(c, none) for c in ("samples", "edited_samples", "next_samples")}
     every = every.withColumns(found)
-    return every.select(
+    prints = every.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
@@ -135,6 +145,16 @@ def fingerprints_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame
         likeness(F.col("samples"), F.col("edited_samples")).alias("near_edited"),
         likeness(F.col("samples"), F.col("next_samples")).alias("near_next"),
     )
+    if nameless.isEmpty():
+        return prints
+    nameless = nameless.withColumn("digest", F.sha2("text", 256))
+    own = samples(nameless.dropDuplicates(["digest"]), "digest", "text")
+    alone = nameless.join(own, "digest", "left").select(
+        "doc_id",
+        F.char_length("text").cast("long").alias("n_chars"),
+        as_text(F.coalesce("samples", none)).alias("fingerprint"),
+    )
+    return prints.unionByName(alone, allowMissingColumns=True)
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
