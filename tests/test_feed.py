@@ -55,6 +55,21 @@ def test_lookup_retries_then_falls_back(spark):
     assert got[2.0].documents == [] and got[3.0].documents == []
 
 
+def test_recorded_answers_follow_the_retry_rule(spark):
+    # Made-up answers, one body cut short on purpose.
+    good = '{"documents": [{"address_name": "A"}]}'
+    script = [[(429, None), (None, None), (200, good)], [(500, None)] * 3 + [(200, good)], [(200, good[:9]), (200, good)], None]
+    rows = [(k, float(k), 9.0, answers) for k, answers in enumerate(script)] + [(9, 0.0, 9.0, [(200, good)])]
+    recorded = spark.createDataFrame(
+        rows, "request_id long, lon double, lat double, responses array<struct<http_status: int, body: string>>"
+    )
+    points = spark.createDataFrame([(float(k), 9.0) for k in (0, 0, 1, 2, 3, 4)], "vhcleLot double, vhcleLat double")
+    got = L.replayed_lookup(L.geocode_requests(points, "http://g.invalid"), recorded).orderBy("vhcleLot").collect()
+    assert [(r.n_reports, r.http_status, r.attempts, len(r.documents)) for r in got] == [
+        (2, 200, 3, 1), (1, 500, 3, 0), (1, 200, 2, 1), (1, 0, 3, 0), (1, 0, 3, 0)
+    ]
+
+
 def test_every_row_gets_one_reply_including_the_last_chunk(spark):
     def ok(url):
         return 200, {"documents": []}

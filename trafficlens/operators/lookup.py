@@ -137,6 +137,42 @@ def batched_lookup(
     return src.mapInPandas(run, LOOKUP_SCHEMA)
 
 
+def replayed_lookup(requests_df: DataFrame, recorded: DataFrame, attempts: int = 3) -> DataFrame:
+    """Answer every row of ``requests_df`` from recorded answers instead of the service.
+
+    ``recorded`` (request_id, lon, lat, responses) holds a coordinate's answers
+    in the order of its attempts; of several rows for one, the lowest
+    request_id counts. Retries follow the client's rule, without waiting. An
+    attempt without a recorded answer or status counts as a timeout.
+    """
+    answers = recorded.groupBy(F.col("lon").alias("vhcleLot"), F.col("lat").alias("vhcleLat")).agg(
+        F.min_by(F.to_json("responses"), "request_id").alias("responses")
+    )
+
+    def replay(responses: str | None) -> LookupTransport:
+        left = iter(json.loads(responses or "[]"))
+
+        def get(url: str) -> tuple[int, dict | None]:
+            answer = next(left, None) or {}
+            if answer.get("http_status") is None:
+                raise TimeoutError(url)
+            status = answer["http_status"]
+            return status, json.loads(answer.get("body") or "") if status == 200 else None
+
+        return get
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in batches:
+            found = [lookup_one(replay(r), url, attempts, 0.0) for r, url in zip(frame["responses"], frame["url"])]
+            out = frame.drop(columns="responses")
+            for k, name in enumerate(("http_status", "attempts", "documents")):
+                out[name] = [f[k] for f in found]
+            yield out
+
+    joined = requests_df.join(answers, ["vhcleLot", "vhcleLat"], "left")
+    return joined.select("vhcleLot", "vhcleLat", "url", "n_reports", "responses").mapInPandas(run, LOOKUP_SCHEMA)
+
+
 def service_geocode(
     points: DataFrame,
     transport: LookupTransport,

@@ -8,10 +8,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.functions.geo import district_drop_reason, district_name, full_address
+from trafficlens.functions.geo import DEFAULT_GEOCODER_URL, district_drop_reason, district_name, full_address
 from trafficlens.functions.jsonio import MALFORMED, NOT_ARRAY, OK
 from trafficlens.functions.labels import date_bucket, utc_date
 from trafficlens.operators import geocode as G
+from trafficlens.operators import lookup as L
 from trafficlens.operators.publish import with_addr_key
 from trafficlens.plans.geocoding import cell_index
 from trafficlens.schemas import ENRICHED_JOB, FEED_FIELDS, NO_ADDRESS, RAW_JOB, REPORT_FIELDS
@@ -166,6 +167,12 @@ def standalone_address_lookup(spark: SparkSession, tables_dir: str, work_dir: st
     return rows
 
 
+def recorded_geocode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct coordinates of all good polls with the geocoder service's recorded replies."""
+    requests = L.geocode_requests(_decoded_elements(_polls(spark, tables_dir), ["poll_id"]), DEFAULT_GEOCODER_URL)
+    return L.replayed_lookup(requests, read_table(spark, tables_dir, "geocoder_responses"))
+
+
 def lookup_with_totals(lookup: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame]:
     """The lookup and its one-row summary, written as ``lookup`` and ``totals``
     under ``work_dir`` and read back."""
