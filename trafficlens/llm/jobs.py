@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trafficlens.llm.disclosure import KINDS, sanitise
 from trafficlens.llm.fingerprints import as_text, likeness, samples
 from trafficlens.llm.language import identify_languages
 from trafficlens.llm.mixing import mix_to_targets
 from trafficlens.llm.ngram_model import score_texts
 from trafficlens.llm.packing import pack
 from trafficlens.llm.quality import judge_quality
+from trafficlens.llm.resampling import resample
+from trafficlens.llm.search import search
 from trafficlens.llm.sharding import assign_shards
 from trafficlens.llm.similarity import similar_documents
 from trafficlens.llm.text import remainder
@@ -175,3 +178,26 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = docs.select("text", F.col("lang").alias("domain"))
     mixed = mix_to_targets(docs.select("doc_id", "text"), labelled, LANGUAGE_SHARES)
     return mixed.select("row.doc_id", "tokens", "domain", "rate")
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by likeness to the benchmark's texts, with their ranks."""
+    return resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def _places(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+
+def personal_data_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data per document: how much of each kind, and where, revealing terms included."""
+    found = sanitise(_table(spark, tables_dir, "documents"))
+    counts = [F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    by_form = F.filter("spans", lambda x: x["kind"] != "term")
+    return found.select("doc_id", *counts, F.sha2(_places(by_form), 256).alias("base_sha256"), _places(F.col("spans")).alias("spans"))

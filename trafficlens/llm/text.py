@@ -1,4 +1,4 @@
-"""What the corpus operators share: word hashing and bounded training samples."""
+"""What the corpus operators share: words and their hashes, bounded training samples, places in an order."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trafficlens.workspace import cut_lineage
+
 #: Odd multipliers that make the position of a word in a shingle count.
 _MULTIPLIERS = [(0x9E3779B97F4A7C15 * (2 * k + 3) ** 5 | 1) % 2**64 for k in range(16)]
 
@@ -24,6 +26,15 @@ def words(text: str) -> list[bytes]:
     return text.encode("utf-8", "replace").split()
 
 
+#: Bytes of words as they are, A-Z in lower case, and a blank for all other ASCII characters.
+_LETTERS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
+
+
+def letter_words(text: str | None) -> list[bytes]:
+    """Runs of ASCII letters, digits and characters beyond ASCII, with A-Z in lower case; none for a null text."""
+    return (text or "").encode("utf-8", "replace").translate(_LETTERS).split()
+
+
 #: Odd base of the words' hash polynomials.
 _BASE = 0x9E3779B97F4A7C15
 #: Bytes hashed in one step, which bounds the memory that a very long text takes.
@@ -106,3 +117,16 @@ def sample_rows(rows: DataFrame, key: str, about: int) -> DataFrame:
         return rows
     unit = F.pmod(F.xxhash64(F.col(key), F.lit(about)), F.lit(1 << 20)) / float(1 << 20)
     return rows.where(unit < about / count)
+
+
+def with_places(rows: DataFrame, *order: Column) -> DataFrame:
+    """``rows`` with ``place``, their number from 1 in the given order, without gathering them in one task."""
+    ordered = cut_lineage(rows.orderBy(*order)).withColumn("at", F.monotonically_increasing_id())
+    part = F.shiftright("at", 33).alias("part")
+    before, starts = 0, []
+    for number, n in sorted(ordered.groupBy(part).count().collect()):
+        starts.append((number, before))
+        before += n
+    parts = rows.sparkSession.createDataFrame(starts, "part long, before long")
+    place = F.col("before") + F.col("at") % (1 << 33) + 1
+    return ordered.withColumn("part", part).join(F.broadcast(parts), "part").select(*rows.columns, place.alias("place"))
