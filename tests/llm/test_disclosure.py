@@ -58,7 +58,7 @@ def test_long_runs_of_one_character_take_linear_time(spark):
 
 def test_terms_that_only_stand_by_one_value_are_hidden_everywhere(spark):
     rng = random.Random(6)
-    filler = ["river", "stone", "cloud", "under", "Quiet", "Quick", "letters", "walk", "seven", "table"]
+    filler = [f"{start}{end}" for start in ("Qui", "riv", "sto", "clo", "und", "tab") for end in "abcdefghijklmnop"]
 
     def prose(n):
         return " ".join(rng.choices(filler, k=n))
@@ -67,6 +67,7 @@ def test_terms_that_only_stand_by_one_value_are_hidden_everywhere(spark):
     rows += [(10 + k, prose(30)) for k in range(60)]
     rows += [(80, "A letter from (Zanth), to Quillon: walk."), (81, "Quillons and quillon are others; Zanth@x is no term.")]
     rows += [(90 + k, "Copied text by other@mail.test says Wonder") for k in range(8)]
+    rows += [(100 + k, f"A copy with edits, no{'x' * k}, by third@mail.test is not proof against Marvel") for k in range(8)]
     got = {r["doc_id"]: r for r in sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     # "Qui*" is common, so it says little; "Zan*" says as much as the name.
     assert got[80]["sanitised"] == "A letter from ([removed]), to Qui*: walk."
@@ -74,8 +75,9 @@ def test_terms_that_only_stand_by_one_value_are_hidden_everywhere(spark):
     assert got[81]["spans"] == []
     assert "[email]" in got[0]["sanitised"] and "Zanth" not in got[0]["sanitised"]
     assert all(got[k]["spans"] == [] and got[k]["sanitised"] == text for k, text in rows[6:66])
-    # Copies of one text are one context, too few to tell.
+    # Copies of one text are one context, too few to tell, and near copies are too much alike.
     assert got[90]["sanitised"] == "Copied text by [email] says Wonder"
+    assert got[100]["sanitised"] == "A copy with edits, no, by [email] is not proof against Marvel"
 
 
 def test_overlapping_spans_are_replaced_once(spark):

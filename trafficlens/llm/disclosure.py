@@ -24,6 +24,8 @@ from trafficlens.workspace import cut_lineage
 DISCLOSURE = 0.9
 #: ... if they stand together in at least this many different contexts.
 LEAST_CONTEXTS = 3
+#: ... that share at most this part of their terms on average; those of near copies share more.
+MOST_SHARED = 0.5
 #: Characters on both sides of a value that are its context.
 CONTEXT_CHARS = 80
 #: Letters that a generalised term keeps.
@@ -132,7 +134,8 @@ def _beginning(term: Column) -> Column:
 def revealing_terms(docs: DataFrame, limit: float = DISCLOSURE, least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
     """Terms of ``docs`` (text, spans) that reveal a value in ``spans``: term and replacement.
 
-    A value's context that occurs again, as in copies of a text, counts once.
+    A value's context that occurs again, as in copies of a text, counts once. A
+    value whose contexts are mostly alike, as in near copies, tells nothing.
     """
     spans = docs.select("text", F.explode("spans").alias("span")).select("text", "span.*")
     start = F.greatest(F.col("start") - CONTEXT_CHARS, F.lit(0))
@@ -145,14 +148,19 @@ def revealing_terms(docs: DataFrame, limit: float = DISCLOSURE, least_contexts:
         .select("value", _forms(F.col("context")).alias("forms"))
     )
     contexts = cut_lineage(contexts)
-    values = contexts.groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= least_contexts)
-    together = (
-        contexts.select("value", F.explode("forms").alias("form"))
-        .groupBy("value", "form")
-        .agg(F.count("*").alias("n_both"))
-        .where(F.col("n_both") >= least_contexts)
-        .join(values, "value")
+    pairs = contexts.select("value", F.explode("forms").alias("form")).groupBy("value", "form").agg(F.count("*").alias("n_both"))
+    pairs = cut_lineage(pairs)
+    # Of how many contexts an average term of them is part.
+    shared = F.sum(F.col("n_both") * F.col("n_both")) / F.sum("n_both")
+    values = (
+        contexts.groupBy("value")
+        .agg(F.count("*").alias("n_value"))
+        .where(F.col("n_value") >= least_contexts)
+        .join(pairs.where(~F.endswith("form", F.lit("*"))).groupBy("value").agg(shared.alias("shared")), "value")
+        .where(F.col("shared") <= MOST_SHARED * F.col("n_value"))
+        .drop("shared")
     )
+    together = pairs.where(F.col("n_both") >= least_contexts).join(values, "value")
     together = cut_lineage(together)
     wanted = cut_lineage(together.select("form").distinct())
     n_wanted = wanted.count()
