@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import time
 
 from pyspark.sql import functions as F
@@ -10,89 +11,94 @@ from pyspark.sql import functions as F
 from trafficlens.operators import lookup as L
 from trafficlens.operators.publish import with_addr_key
 from trafficlens.sources import feed as S
+from trafficlens.sources.client import live_feed, recorded
+from trafficlens.sources.topic import publish_files
 
 
-def test_poll_is_tried_again_after_a_failure(spark):
-    calls = {}
+GOOD = '{"documents": [{"address_name": "A"}]}'
 
-    def flaky(url, params):
-        n = calls.setdefault("n", 0)
-        calls["n"] = n + 1
-        return (500, "oops") if n == 0 else (200, "[]")
 
-    # The transport runs inside a Spark task; use one partition and one row.
-    reqs = spark.createDataFrame([(1, "raw_daily", 10)], "poll_id long, job string, rows_requested int").coalesce(1)
-    row = S.fetch_polls(reqs, "http://feed.invalid", "k", transport=flaky, retry_wait=0.0).first()
-    assert row.http_status == 200 and row.payload == "[]"
+def geocode(spark, points, send, **how):
+    frame = spark.createDataFrame(points, "vhcleLot double, vhcleLat double").coalesce(1)
+    return L.service_geocode(L.geocode_requests(frame, "http://g.invalid"), send, **{"pause": 0.0} | how)
 
-    def always_down(url, params):
-        return 500, None
 
-    row = S.fetch_polls(reqs, "http://feed.invalid", "k", transport=always_down, retry_wait=0.0).first()
-    assert row.http_status == 500
-    landed = S.land_polls(spark.createDataFrame([row], S.POLL_SCHEMA)).first()
-    assert landed.status == "http_error"
+def test_poll_is_tried_again_until_its_answer_is_an_array(spark):
+    # Made-up answers of a feed: status and body of each attempt.
+    script = {
+        1: [(500, "oops"), (200, "[]")],
+        2: [(200, '[{"dataId"'), (200, '[{"dataId": "x"}]')],
+        3: [(200, '{"error": 1}'), (503, None)],
+        4: [(None, "lost"), (200, "[NaN]")],
+        5: [(200, "[]"), (500, None)],
+    }
+
+    def flaky(request, attempt):
+        return script[request["request_id"]][attempt - 1]
+
+    due = spark.createDataFrame([(k, "raw_daily", 10) for k in script], "request_id long, job string, rows_requested int")
+    got = S.fetch_polls(due, flaky, pause=lambda request: 0.0).orderBy("request_id").collect()
+    assert [(r.attempts, r.http_status, r.verdict, r.payload) for r in got] == [
+        (2, 200, "ok", "[]"), (2, 200, "ok", '[{"dataId": "x"}]'), (2, 503, "http_error", None), (2, 200, "malformed", "[NaN]"), (1, 200, "ok", "[]")
+    ]
+    assert [S.pause_of({"job": job}) for job in ("enriched_15m", "raw_daily")] == [60.0, 300.0]
+
+
+def test_the_key_is_in_no_row_and_no_error(spark, capfd):
+    # The invented key stands in the address, which network errors name.
+    due = spark.createDataFrame([(1, "raw_daily", 10)], "request_id long, job string, rows_requested int")
+    rows = S.fetch_polls(due, live_feed("http://feed.invalid/reports", "made-up-key"), pause=lambda request: 0.0).collect()
+    assert [(r.attempts, r.http_status, r.verdict) for r in rows] == [(2, None, "no_response")]
+    assert "made-up-key" not in str(rows) + "".join(capfd.readouterr())
 
 
 def test_lookup_retries_then_falls_back(spark):
-    script = {"1.0": [429, 500, 200], "2.0": [500, 500, 500], "3.0": ["timeout"] * 3}
-    state: dict = {}
-
-    def transport(url):
-        seq = script[url.split("x=")[1].split("&")[0]]
-        i = state.get(url, 0)
-        state[url] = i + 1
-        code = seq[min(i, len(seq) - 1)]
+    script = {1.0: [429, 500, 200], 2.0: [500, 500, 500], 3.0: ["timeout"] * 3}
+
+    def send(request, attempt):
+        code = script[request["vhcleLot"]][attempt - 1]
         if code == "timeout":
             raise TimeoutError("no answer")
-        docs = [{"address_name": "A", "region_1depth_name": None, "region_2depth_name": None}]
-        return code, ({"documents": docs} if code == 200 else None)
+        return code, GOOD if code == 200 else None
 
-    pts = spark.createDataFrame([(1.0, 9.0), (2.0, 9.0), (3.0, 9.0), (1.0, 9.0)], "vhcleLot double, vhcleLat double").coalesce(1)
-    got = {r.vhcleLot: r for r in L.service_geocode(pts, transport, "http://g.invalid", retry_wait=0.0).collect()}
+    points = [(1.0, 9.0), (2.0, 9.0), (3.0, 9.0), (1.0, 9.0), (float("nan"), 9.0), (None, 9.0)]
+    got = {r.vhcleLot: r for r in geocode(spark, points, send).collect()}
     assert len(got) == 3 and got[1.0].n_reports == 2
-    assert got[1.0].attempts == 3 and got[1.0].documents[0].address_name == "A"
-    assert got[2.0].documents == [] and got[3.0].documents == []
+    assert got[1.0].attempts == 3 and got[1.0].resolved and got[1.0].documents[0].address_name == "A"
+    assert got[2.0].documents == [] and got[3.0].documents == [] and not got[2.0].resolved
 
 
 def test_recorded_answers_follow_the_retry_rule(spark):
     # Made-up answers, one body cut short on purpose.
-    good = '{"documents": [{"address_name": "A"}]}'
-    script = [[(429, None), (None, None), (200, good)], [(500, None)] * 3 + [(200, good)], [(200, good[:9]), (200, good)], None]
-    rows = [(k, float(k), 9.0, answers) for k, answers in enumerate(script)] + [(9, 0.0, 9.0, [(200, good)])]
-    recorded = spark.createDataFrame(
+    script = [[(429, None), (None, None), (200, GOOD)], [(500, None)] * 3 + [(200, GOOD)], [(200, GOOD[:9]), (200, GOOD)], None]
+    rows = [(k, float(k), 9.0, answers) for k, answers in enumerate(script)] + [(9, 0.0, 9.0, [(200, GOOD)])]
+    answers = spark.createDataFrame(
         rows, "request_id long, lon double, lat double, responses array<struct<http_status: int, body: string>>"
     )
     points = spark.createDataFrame([(float(k), 9.0) for k in (0, 0, 1, 2, 3, 4)], "vhcleLot double, vhcleLat double")
-    got = L.replayed_lookup(L.geocode_requests(points, "http://g.invalid"), recorded).orderBy("vhcleLot").collect()
-    assert [(r.n_reports, r.http_status, r.attempts, len(r.documents)) for r in got] == [
-        (2, 200, 3, 1), (1, 500, 3, 0), (1, 200, 2, 1), (1, 0, 3, 0), (1, 0, 3, 0)
+    requests = L.with_recorded(L.geocode_requests(points, "http://g.invalid"), answers)
+    got = L.service_geocode(requests, recorded, pause=0.0, in_flight=None).orderBy("vhcleLot").collect()
+    assert [(r.n_reports, r.attempts, r.resolved, len(r.documents)) for r in got] == [
+        (2, 3, True, 1), (1, 3, False, 0), (1, 2, True, 1), (1, 3, False, 0), (1, 3, False, 0)
     ]
 
 
-def test_every_row_gets_one_reply_including_the_last_chunk(spark):
-    def ok(url):
-        return 200, {"documents": []}
-
-    for n in (0, 1, 99, 100, 101, 250):
-        pts = spark.createDataFrame([(float(i), 1.0) for i in range(n)], "vhcleLot double, vhcleLat double")
-        out = L.service_geocode(pts, ok, "http://g.invalid", batch_size=100, retry_wait=0.0)
-        assert out.count() == n
+def test_every_row_gets_one_reply(spark):
+    for n in (0, 1, 99, 250):
+        assert geocode(spark, [(float(i), 1.0) for i in range(n)], lambda request, attempt: (200, "{}")).count() == n
 
 
 def test_concurrent_lookups_beat_sequential(spark):
-    def slow(url):
+    def slow(request, attempt):
         time.sleep(0.02)
-        return 200, {"documents": []}
+        return 200, "{}"
 
-    pts = spark.createDataFrame([(float(i), 1.0) for i in range(200)], "vhcleLot double, vhcleLat double").coalesce(1)
-    t0 = time.time()
-    L.service_geocode(pts, slow, "http://g", concurrency=1).count()
-    sequential = time.time() - t0
-    t0 = time.time()
-    L.service_geocode(pts, slow, "http://g", concurrency=50).count()
-    concurrent = time.time() - t0
-    assert concurrent < sequential
+    points, seconds = [(float(i), 1.0) for i in range(200)], []
+    for in_flight in (1, 50):
+        started = time.time()
+        geocode(spark, points, slow, in_flight=in_flight).count()
+        seconds.append(time.time() - started)
+    assert seconds[1] < seconds[0]
 
 
 def test_addr_key_is_appended_to_the_original_json(spark):
@@ -122,11 +128,25 @@ def test_a_bad_poll_fails_its_publishing_job(spark, sf0001):
     assert len(published) == 1 and out.count() == published[0].count()
 
 
-def test_calls_in_flight_stay_under_the_cap(spark):
-    def ok(url):
-        return 200, {"documents": []}
-
-    pts = spark.createDataFrame([(float(i), 1.0) for i in range(300)], "vhcleLot double, vhcleLat double")
-    # No more tasks than calls allowed in flight, each with at least one call.
-    out = L.service_geocode(pts, ok, "http://g.invalid", total_concurrency=3)
-    assert out.rdd.getNumPartitions() <= 3 and out.count() == 300
+def test_calls_in_flight_stay_under_the_cap(spark, scratch):
+    def counted(request, attempt):
+        # Every open call has a file of its own.
+        name = os.path.join(scratch, str(request["vhcleLot"]))
+        open(name, "w").close()
+        open_calls = len(os.listdir(scratch))
+        time.sleep(0.005)
+        os.remove(name)
+        return 200, json.dumps({"documents": [{"address_name": str(open_calls)}]})
+
+    got = geocode(spark, [(float(i), 1.0) for i in range(200)], counted, in_flight=7).collect()
+    assert len(got) == 200 and max(int(r.documents[0].address_name) for r in got) <= 7
+
+
+def test_each_publish_goes_on_after_the_highest_offset(spark, scratch):
+    path = os.path.join(scratch, "topic")
+    for _ in range(3):
+        publish_files(spark.range(9, numPartitions=2).select(F.col("id").cast("string").alias("value")), path)
+    records = spark.read.parquet(path)
+    assert records.count() == 27
+    ends = records.groupBy("partition").agg(F.count("*").alias("n"), F.count_distinct("offset").alias("d"), F.max("offset").alias("m"))
+    assert all(r.n == r.d == r.m + 1 for r in ends.collect())

@@ -8,13 +8,14 @@ import os
 from trafficlens.sources.feed_stream import FeedStreamSource
 
 
-def fake_feed(url, params):
+def fake_feed(request, attempt):
     # Invented feed answers, made up for the test. The "url" is a folder
     # where each call leaves a marker, so the test can count the polls.
-    marker = os.path.join(url, f"call-{params['numOfRows']}-{os.getpid()}-{id(params)}")
-    open(marker, "w").close()
-    if params["numOfRows"] == 10:
+    open(os.path.join(request["url"], f"call-{request['rows_requested']}-{attempt}"), "x").close()
+    if request["rows_requested"] == 10:
         return 500, None
+    if attempt == 1:
+        raise ConnectionError
     return 200, json.dumps([{"dataId": "x1", "vhcleLot": 127.0, "vhcleLat": 37.5}])
 
 
@@ -27,6 +28,7 @@ def test_stream_polls_each_job_once_per_slot_and_lands_the_answers(spark, scratc
         .option("landing", os.path.join(scratch, "landing"))
         .option("url", calls)
         .option("interval_s", "3600")
+        .option("pause_s", "0")
         .option("transport", "tests.test_feed_stream:fake_feed")
         .load()
     )
@@ -45,7 +47,8 @@ def test_stream_polls_each_job_once_per_slot_and_lands_the_answers(spark, scratc
     assert rows == [("enriched_15m", 200, 1000), ("raw_daily", 500, 10)]
     landed = sorted(os.listdir(os.path.join(scratch, "landing", os.listdir(os.path.join(scratch, "landing"))[0])))
     assert landed == ["enriched_15m.json", "raw_daily.json"]
-    assert len(os.listdir(calls)) == 2
+    # Each job was asked again after its first attempt failed, and not after that.
+    assert len(os.listdir(calls)) == 4
 
 
 def test_a_replayed_slot_reads_the_landed_answer(scratch):
@@ -55,13 +58,13 @@ def test_a_replayed_slot_reads_the_landed_answer(scratch):
     os.makedirs(calls)
     reader = FeedStreamReader(
         {"landing": os.path.join(scratch, "landing"), "url": calls, "transport": "tests.test_feed_stream:fake_feed",
-         "jobs": "enriched_15m:1000"}
+         "jobs": "enriched_15m:1000", "pause_s": "0"}
     )
     start, end = {"slot": 41}, {"slot": 42}
     (part,) = reader.partitions(start, end)
     first = list(reader.read(part))
     again = list(reader.read(part))
-    assert first == again and len(os.listdir(calls)) == 1
+    assert first == again and len(os.listdir(calls)) == 2
     assert reader.partitions(end, end) == []
     # Slots missed while down are not polled later: only the newest slot is.
     assert [p.slot for p in reader.partitions({"slot": 10}, {"slot": 15})] == [15]

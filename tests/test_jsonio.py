@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from trafficlens.functions import jsonio as J
 from trafficlens.operators.messages import decode_messages
 from trafficlens.schemas import REPORT_FIELDS, REPORT_SCHEMA
+from trafficlens.sources.feed import good_polls, poll_elements
 
 
 def _messages(spark, values):
@@ -93,12 +94,11 @@ def test_payload_verdicts_and_elements(spark):
     assert json.loads(elems[2].element)["extra"] == [1, 2]
 
 
-def test_nan_tokens_from_python_producers_decode(spark):
-    # json.dumps writes a NaN speed as a bare NaN token; made up for the test.
-    values = ['{"dataId": "n1", "vhcleSped": NaN}', '{"dataId": "n2", "vhcleSped": NaN, "trsmDy": "06"}']
-    rows = decode_messages(_messages(spark, values)).orderBy("offset").collect()
-    assert rows[0].reason is None and rows[0].vhcleSped != rows[0].vhcleSped
-    assert rows[1].reason in ("bad_field", "not_json")
+def test_number_tokens_that_json_lacks_are_refused(spark):
+    # Some encoders write them; made up for the test.
+    values = ['{"dataId": "n1", "vhcleSped": NaN}', '{"dataId": "n2", "vhcleSped": -Infinity}']
+    rows = decode_messages(_messages(spark, values)).collect()
+    assert [(r.reason, r.corrupt, r.dataId) for r in rows] == [("not_json", True, None)] * 2
 
 
 def test_round_trip_property(spark):
@@ -127,7 +127,16 @@ def test_json_is_judged_by_the_whole_text(spark):
     shapes = {
         '{"dataId":"a"}': "object", ' \n\t{"dataId":"a"} \r\n': "object", '{"dataId":"a"} xyz': "invalid",
         '{"dataId":"a"}}': "invalid", "{'dataId':'a'}": "invalid", '[{"a":1}] x': "invalid", '\n[{"a":1}]': "array",
-        '{"a":1},{"b":2}': "invalid", '[1],[2': "invalid", "null": "scalar", "7": "scalar", "": "empty", " ": "invalid", None: "empty",
+        '{"a":1},{"b":2}': "invalid", '[1],[2': "invalid", 
+        '{"dataId":"a"},0] xyz': "invalid", '{"a":NaN}': "invalid", "[Infinity]": "invalid", "1,0]": "invalid", "null": "scalar", "7": "scalar", "": "empty", " ": "invalid", None: "empty",
     }
     df = spark.createDataFrame([(t,) for t in shapes], "t string")
     assert {r.t: r.s for r in df.select("t", J.json_shape("t").alias("s")).collect()} == shapes
+
+
+def test_polls_are_judged_by_the_whole_payload(spark):
+    # Invented payloads; all but the last two are no JSON.
+    texts = ['[{"dataId":"a"}] x', "[{'dataId':'b'}]", '[{"dataId":NaN}]', '[{"dataId":"c"}],0] y', "[]", '[{"dataId":"d"}]']
+    polls = spark.createDataFrame([(k, 200, t) for k, t in enumerate(texts)], "poll_id long, http_status int, payload string")
+    assert [(r.poll_id, r.data_id) for r in poll_elements(polls).collect()] == [(5, "d")]
+    assert sorted(r.poll_id for r in good_polls(polls).collect()) == [4, 5]

@@ -29,12 +29,15 @@ MALFORMED = "malformed"
 NOT_ARRAY = "not_array"
 OK = "ok"
 
+# Spark's JSON reader takes more than JSON allows unless told not to.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # Text without a zone (regDt as 'yyyy-MM-dd HH:mm:ss') is read as UTC.
 DECODE_OPTIONS = {
     "columnNameOfCorruptRecord": CORRUPT_FIELD,
     "mode": "PERMISSIVE",
     "timeZone": "UTC",
-    "allowSingleQuotes": "false",
+    **STRICT_JSON,
 }
 # What JSON allows around values.
 JSON_BLANKS = " \t\n\r"
@@ -66,14 +69,17 @@ def json_shape(text: Column | str) -> Column:
     """What a JSON text is at the top level: 'empty', 'invalid', 'object', 'array' or 'scalar'.
 
     Spark's JSON reader ignores what follows a value, so the text is read as
-    the first element of an array of two: only a text that is one whole value
-    leaves exactly two elements.
+    the only element of an array and as the first one of two. Both arrays have
+    the expected length only if the text is one whole value.
     """
     t = _col(text)
     head = _first_character(t)
-    framed = F.concat(F.lit("["), t, F.lit(",0]"))
-    elements = F.from_json(framed, T.ArrayType(T.StringType()), {"allowSingleQuotes": "false"})
-    valid = F.coalesce(F.size(elements) == F.lit(2), F.lit(False))
+
+    def elements(end: str) -> Column:
+        framed = F.concat(F.lit("["), t, F.lit(end))
+        return F.size(F.from_json(framed, T.ArrayType(T.StringType()), STRICT_JSON))
+
+    valid = F.coalesce((elements("]") == 1) & (elements(",0]") == 2), F.lit(False))
     return (
         F.when(t.isNull() | (F.length(t) == 0), F.lit("empty"))
         .when(~F.is_valid_utf8(t), F.lit("invalid"))
@@ -136,8 +142,13 @@ def reason_from(shape: Column | str, corrupt: Column | str, data_id: Column | st
 
 
 def encode_report(cols: list[str]) -> Column:
-    """One JSON object holding ``cols``, nulls written out, as UTF-8 bytes."""
-    return F.to_json(F.struct(*[F.col(c) for c in cols]), ENCODE_OPTIONS).cast("binary")
+    """One JSON object holding the report fields ``cols``, nulls written out, as UTF-8 bytes.
+
+    NaN is written as null, since JSON has no such number.
+    """
+    doubles = {field.name for field in REPORT_SCHEMA if isinstance(field.dataType, T.DoubleType)}
+    fields = [F.nullif(c, F.lit(float("nan"))).alias(c) if c in doubles else F.col(c) for c in cols]
+    return F.to_json(F.struct(*fields), ENCODE_OPTIONS).cast("binary")
 
 
 def payload_status(http_status: Column | str, payload: Column | str) -> Column:
@@ -155,7 +166,7 @@ def payload_status(http_status: Column | str, payload: Column | str) -> Column:
 
 def payload_elements(payload: Column | str) -> Column:
     """The elements of a JSON array payload, each as its own JSON text."""
-    return F.from_json(_col(payload), T.ArrayType(T.StringType()))
+    return F.from_json(_col(payload), T.ArrayType(T.StringType()), STRICT_JSON)
 
 
 def json_string_field(text: Column | str, key: str) -> Column:

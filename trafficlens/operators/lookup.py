@@ -1,191 +1,63 @@
-"""Geocoding through a remote service, from the executors.
+"""Geocoding through the remote service: each distinct coordinate is asked once.
 
-Each distinct coordinate is looked up once. The lookups run inside
-``mapInPandas`` tasks: every task sends its coordinates in batches of
-``batch_size`` requests over a bounded thread pool, so the cluster's total
-concurrency is (tasks x ``concurrency``), 100 calls in flight by default. A request is tried ``attempts`` times,
-``retry_wait`` seconds apart, after a non-200 answer, a connection error or a
-timeout; when all attempts fail the reply is an empty document list. Spark
-may rerun a task, so a lookup may be sent twice but its row appears once.
+``send`` is the transport (see ``trafficlens.sources.client``): the live
+geocoder, or ``recorded`` when the requests carry stored answers.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-import time
-import urllib.error
-import urllib.request
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from trafficlens.functions.geo import request_url
+from trafficlens.functions.geo import documents_or_empty, request_url
+from trafficlens.functions.jsonio import OK
 from trafficlens.schemas import DOCUMENTS_TYPE
+from trafficlens.sources.client import IN_FLIGHT, Send, ask_all
 
-# The functions below run inside Python tasks; ship their code with them so
-# executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# transport(url) -> (http_status, parsed JSON body or None); may raise.
-LookupTransport = Callable[[str], "tuple[int, dict | None]"]
-
-LOOKUP_SCHEMA = T.StructType(
-    [
-        T.StructField("vhcleLot", T.DoubleType()),
-        T.StructField("vhcleLat", T.DoubleType()),
-        T.StructField("url", T.StringType()),
-        T.StructField("n_reports", T.LongType()),
-        T.StructField("http_status", T.IntegerType()),
-        T.StructField("attempts", T.IntegerType()),
-        T.StructField("documents", DOCUMENTS_TYPE),
-    ]
-)
-
-
-def http_lookup(authorization: str, timeout: float = 10.0) -> LookupTransport:
-    """A transport that asks the live service, which wants an Authorization header."""
-
-    def get(url: str) -> tuple[int, dict | None]:
-        request = urllib.request.Request(url, headers={"Authorization": authorization})
-        try:
-            with urllib.request.urlopen(request, timeout=timeout) as answer:
-                return answer.status, json.load(answer)
-        except urllib.error.HTTPError as error:
-            return error.code, None
-
-    return get
+ATTEMPTS = 3
+#: Seconds between attempts at the live service.
+PAUSE = 0.5
 
 
 def geocode_requests(points: DataFrame, base: str, lon: str = "vhcleLot", lat: str = "vhcleLat") -> DataFrame:
-    """One request per distinct non-null (longitude, latitude) pair, with the
+    """One request per distinct usable (longitude, latitude) pair, with the
     number of rows that share it, so a repeated point costs one call."""
+    usable = [F.col(c).isNotNull() & ~F.isnan(c) for c in (lon, lat)]
     return (
-        points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
+        points.where(usable[0] & usable[1])
         .groupBy(F.col(lon).alias("vhcleLot"), F.col(lat).alias("vhcleLat"))
         .agg(F.count(F.lit(1)).alias("n_reports"))
         .select("vhcleLot", "vhcleLat", request_url(base, "vhcleLot", "vhcleLat").alias("url"), "n_reports")
     )
 
 
-def _documents(body: dict | None) -> list[dict]:
-    docs = (body or {}).get("documents") or []
-    keys = ("address_name", "region_1depth_name", "region_2depth_name")
-    return [{k: (d.get(k) if isinstance(d, dict) else None) for k in keys} for d in docs]
+def with_recorded(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """``requests`` with the stored ``responses`` for their coordinates.
 
-
-def lookup_one(
-    transport: LookupTransport, url: str, attempts: int = 3, retry_wait: float = 0.5
-) -> tuple[int, int, list[dict]]:
-    """(last status, attempts used, documents) for one request."""
-    status = 0
-    for attempt in range(1, attempts + 1):
-        try:
-            status, body = transport(url)
-        except Exception:
-            status, body = 0, None
-        if status == 200:
-            return status, attempt, _documents(body)
-        if attempt < attempts:
-            time.sleep(retry_wait)
-    return status, attempts, []
-
-
-def batched_lookup(
-    requests_df: DataFrame,
-    transport: LookupTransport,
-    batch_size: int = 100,
-    concurrency: int | None = None,
-    attempts: int = 3,
-    retry_wait: float = 0.5,
-    max_tasks: int | None = None,
-    total_concurrency: int = 100,
-) -> DataFrame:
-    """Answer every row of ``requests_df`` (vhcleLot, vhcleLat, url, n_reports).
-
-    Exactly one reply row per request row, the last partial batch included.
-    The requests are spread over ``max_tasks`` tasks (default: the cluster's
-    default parallelism, but no more tasks than ``total_concurrency``) and
-    each task keeps ``concurrency`` calls in flight, so at most
-    ``total_concurrency`` calls run at once by default, however large the
-    cluster.
+    ``answers`` (request_id, lon, lat, responses) holds a coordinate's answers in the
+    order of the attempts; of several rows for one, the lowest request_id counts.
     """
-    parallelism = requests_df.sparkSession.sparkContext.defaultParallelism
-    tasks = max_tasks or max(1, min(parallelism, total_concurrency))
-    per_task = concurrency or max(1, total_concurrency // tasks)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with ThreadPoolExecutor(max_workers=per_task) as pool:
-            for frame in batches:
-                for start in range(0, len(frame), batch_size):
-                    chunk = frame.iloc[start : start + batch_size]
-                    answers = list(
-                        pool.map(lambda u: lookup_one(transport, u, attempts, retry_wait), chunk["url"].tolist())
-                    )
-                    out = chunk[["vhcleLot", "vhcleLat", "url", "n_reports"]].copy()
-                    out["http_status"] = [a[0] for a in answers]
-                    out["attempts"] = [a[1] for a in answers]
-                    out["documents"] = [a[2] for a in answers]
-                    yield out
-
-    src = requests_df.select("vhcleLot", "vhcleLat", "url", "n_reports").repartition(tasks)
-    return src.mapInPandas(run, LOOKUP_SCHEMA)
-
-
-def replayed_lookup(requests_df: DataFrame, recorded: DataFrame, attempts: int = 3) -> DataFrame:
-    """Answer every row of ``requests_df`` from recorded answers instead of the service.
-
-    ``recorded`` (request_id, lon, lat, responses) holds a coordinate's answers
-    in the order of its attempts; of several rows for one, the lowest
-    request_id counts. Retries follow the client's rule, without waiting. An
-    attempt without a recorded answer or status counts as a timeout.
-    """
-    answers = recorded.groupBy(F.col("lon").alias("vhcleLot"), F.col("lat").alias("vhcleLat")).agg(
-        F.min_by(F.to_json("responses"), "request_id").alias("responses")
+    first = answers.groupBy(F.col("lon").alias("vhcleLot"), F.col("lat").alias("vhcleLat")).agg(
+        F.min(F.struct("request_id", F.to_json("responses").alias("responses")))["responses"].alias("responses")
     )
-
-    def replay(responses: str | None) -> LookupTransport:
-        left = iter(json.loads(responses or "[]"))
-
-        def get(url: str) -> tuple[int, dict | None]:
-            answer = next(left, None) or {}
-            if answer.get("http_status") is None:
-                raise TimeoutError(url)
-            status = answer["http_status"]
-            return status, json.loads(answer.get("body") or "") if status == 200 else None
-
-        return get
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in batches:
-            found = [lookup_one(replay(r), url, attempts, 0.0) for r, url in zip(frame["responses"], frame["url"])]
-            out = frame.drop(columns="responses")
-            for k, name in enumerate(("http_status", "attempts", "documents")):
-                out[name] = [f[k] for f in found]
-            yield out
-
-    joined = requests_df.join(answers, ["vhcleLot", "vhcleLat"], "left")
-    return joined.select("vhcleLot", "vhcleLat", "url", "n_reports", "responses").mapInPandas(run, LOOKUP_SCHEMA)
+    parsed = F.from_json("responses", answers.schema["responses"].dataType).alias("responses")
+    return requests.join(first, ["vhcleLot", "vhcleLat"], "left").select(*requests.columns, parsed)
 
 
 def service_geocode(
-    points: DataFrame,
-    transport: LookupTransport,
-    base: str,
-    batch_size: int = 100,
-    concurrency: int | None = None,
-    attempts: int = 3,
-    retry_wait: float = 0.5,
-    max_tasks: int | None = None,
-    total_concurrency: int = 100,
+    requests: DataFrame, send: Send, attempts: int = ATTEMPTS, pause: float = PAUSE, in_flight: int | None = IN_FLIGHT
 ) -> DataFrame:
-    """Geocode the distinct coordinates of ``points`` through the service."""
-    reqs = geocode_requests(points, base)
-    return batched_lookup(
-        reqs, transport, batch_size, concurrency, attempts, retry_wait, max_tasks, total_concurrency
+    """The reply for every request: its columns, ``attempts``, ``resolved`` and ``documents``.
+
+    The first answer that is a JSON object is the reply; without one,
+    ``resolved`` is false and the documents are empty, as they are for a reply
+    without such a list.
+    """
+    answered = ask_all(requests, send, dict, attempts, lambda request: pause, in_flight)
+    reply = F.when(F.col("verdict") == OK, F.from_json("body", f"documents {DOCUMENTS_TYPE.simpleString()}")["documents"])
+    return answered.select(
+        *[c for c in requests.columns if c != "responses"],
+        "attempts",
+        (F.col("verdict") == OK).alias("resolved"),
+        documents_or_empty(reply).alias("documents"),
     )

@@ -8,11 +8,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.functions.geo import DEFAULT_GEOCODER_URL, district_drop_reason, district_name, full_address
+from trafficlens.functions.geo import district_drop_reason, district_name, full_address
 from trafficlens.functions.jsonio import MALFORMED, NOT_ARRAY, OK
 from trafficlens.functions.labels import date_bucket, utc_date
 from trafficlens.operators import geocode as G
-from trafficlens.operators import lookup as L
 from trafficlens.operators.publish import with_addr_key
 from trafficlens.plans.geocoding import cell_index
 from trafficlens.schemas import ENRICHED_JOB, FEED_FIELDS, NO_ADDRESS, RAW_JOB, REPORT_FIELDS
@@ -101,14 +100,14 @@ def feed_unique_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _decoded_elements(polls: DataFrame, keep: list[str]) -> DataFrame:
+def decoded_elements(polls: DataFrame, keep: list[str]) -> DataFrame:
     return S.decode_elements(S.poll_elements(polls, keep=keep))
 
 
 def enriched_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elements of good enriched polls, located, with their drop reason."""
     polls = _polls(spark, tables_dir).where(F.col("job") == F.lit(ENRICHED_JOB))
-    elements = _decoded_elements(polls, ["poll_id", "polled_at"])
+    elements = decoded_elements(polls, ["poll_id", "polled_at"])
     located = G.locate(elements, cell_index(spark, tables_dir))
     return located.withColumn("reason", district_drop_reason("documents"))
 
@@ -153,7 +152,7 @@ def standalone_address_lookup(spark: SparkSession, tables_dir: str, work_dir: st
     ``address_lookup_totals`` gives the total and the number lacking an
     address; the rows with ``missing`` true are their positions.
     """
-    elements = _decoded_elements(_polls(spark, tables_dir), ["poll_id"])
+    elements = decoded_elements(_polls(spark, tables_dir), ["poll_id"])
     located = G.locate(elements, cell_index(spark, tables_dir))
     address = full_address("documents")
     lookup = located.select(
@@ -167,12 +166,6 @@ def standalone_address_lookup(spark: SparkSession, tables_dir: str, work_dir: st
     return rows
 
 
-def recorded_geocode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct coordinates of all good polls with the geocoder service's recorded replies."""
-    requests = L.geocode_requests(_decoded_elements(_polls(spark, tables_dir), ["poll_id"]), DEFAULT_GEOCODER_URL)
-    return L.replayed_lookup(requests, read_table(spark, tables_dir, "geocoder_responses"))
-
-
 def lookup_with_totals(lookup: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame]:
     """The lookup and its one-row summary, written as ``lookup`` and ``totals``
     under ``work_dir`` and read back."""
@@ -193,7 +186,7 @@ def enriched_messages(polls: DataFrame, index: G.CellIndex) -> DataFrame:
     """Messages the 15-minute job publishes: elements of good enriched polls
     that resolve to a Seoul district, each as its JSON plus ``addr``."""
     enriched = polls.where(F.col("job") == F.lit(ENRICHED_JOB))
-    elements = _decoded_elements(enriched, ["poll_id"])
+    elements = decoded_elements(enriched, ["poll_id"])
     located = G.locate(elements, index)
     reason = district_drop_reason("documents")
     kept = located.where(reason.isNull()).withColumn("addr", district_name("documents"))
@@ -249,7 +242,7 @@ def daily_poll_publish(spark: SparkSession, tables_dir: str, topic_path: str | N
 
 def replay_rows(polls: DataFrame, index: G.CellIndex) -> DataFrame:
     """Archive rows the two publishing jobs would have delivered for ``polls``."""
-    decoded = _decoded_elements(polls, ["poll_id", "polled_at", "job"])
+    decoded = decoded_elements(polls, ["poll_id", "polled_at", "job"])
     located = G.locate(decoded, index)
     reason = district_drop_reason("documents")
     is_raw = F.col("job") == F.lit(RAW_JOB)

@@ -63,18 +63,6 @@ def geocode_requests(spark: SparkSession, tables_dir: str, base: str = DEFAULT_G
     return L.geocode_requests(reports, base)
 
 
-def service_geocode(
-    spark: SparkSession,
-    tables_dir: str,
-    transport: L.LookupTransport,
-    base: str = DEFAULT_GEOCODER_URL,
-) -> DataFrame:
-    """Distinct report coordinates geocoded through the remote service, which
-    ``transport`` reaches (``operators.lookup.http_lookup`` for the live one)."""
-    reports = read_table(spark, tables_dir, "reports").select("vhcleLot", "vhcleLat")
-    return L.service_geocode(reports, transport, base)
-
-
 # Reference SQL (DuckDB, tables as views under their names): every report
 # with the cell whose half-open box holds it. Lists are 1-based in DuckDB,
 # so documents[1] is element 0 and documents[2] element 1.

@@ -7,15 +7,10 @@ downstream from the landed rows, so a bad payload never loses the others.
 
 from __future__ import annotations
 
-import sys
-import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trafficlens.functions.jsonio import (
     OK,
@@ -24,84 +19,33 @@ from trafficlens.functions.jsonio import (
     payload_status,
     with_decoded,
 )
-from trafficlens.schemas import FEED_SCHEMA
-
-# The functions below run inside Python tasks; ship their code with them so
-# executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# transport(url, params) -> (http_status, body); the production one uses HTTP.
-Transport = Callable[[str, dict], "tuple[int, str | None]"]
-
-POLL_SCHEMA = T.StructType(
-    [
-        T.StructField("poll_id", T.LongType()),
-        T.StructField("job", T.StringType()),
-        T.StructField("polled_at", T.TimestampType()),
-        T.StructField("rows_requested", T.IntegerType()),
-        T.StructField("http_status", T.IntegerType()),
-        T.StructField("payload", T.StringType()),
-    ]
-)
-
-
-def http_transport(timeout: float = 30.0) -> Transport:
-    """A transport over ``requests``; imported lazily on the executors."""
+from trafficlens.schemas import ENRICHED_JOB, FEED_SCHEMA, RAW_JOB
+from trafficlens.sources.client import IN_FLIGHT, Send, ask_all
 
-    def get(url: str, params: dict) -> tuple[int, str | None]:
-        import requests
+#: Attempts at a due poll, and seconds before the next one for each job.
+ATTEMPTS = 2
+PAUSES = {ENRICHED_JOB: 60.0, RAW_JOB: 300.0}
 
-        resp = requests.get(url, params=params, timeout=timeout)
-        return resp.status_code, resp.text
 
-    return get
+def pause_of(request: dict) -> float:
+    """Seconds to wait before a poll is attempted again."""
+    return PAUSES.get(request["job"], PAUSES[ENRICHED_JOB])
 
 
 def fetch_polls(
-    requests_df: DataFrame,
-    url: str,
-    api_key: str,
-    transport: Transport | None = None,
-    attempts: int = 2,
-    retry_wait: float = 60.0,
+    due: DataFrame,
+    send: Send,
+    attempts: int = ATTEMPTS,
+    pause: Callable[[dict], float] = pause_of,
+    in_flight: int | None = IN_FLIGHT,
 ) -> DataFrame:
-    """Poll the feed once per row of ``requests_df`` (poll_id, job, rows_requested).
+    """Poll the feed once for every row of ``due``, which has job and rows_requested.
 
-    The calls run on the executors, one per request row, and return the raw
-    body with its HTTP status: a failed poll is kept as a row, not raised, so
-    that it is landed for audit. A poll that errors or answers non-200 is
-    tried ``attempts`` times in all, ``retry_wait`` seconds apart (one retry
-    after a minute by default). The key never enters a column.
+    A poll that doesn't answer with a JSON array is attempted again. Returns
+    the rows with attempts, http_status, verdict and payload of the last
+    attempt; failed polls are rows too, so that they are landed for audit.
     """
-    send = transport or http_transport()
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for row in batch.itertuples(index=False):
-                status, body = 0, None
-                for attempt in range(attempts):
-                    try:
-                        status, body = send(url, {"apikey": api_key, "numOfRows": int(row.rows_requested)})
-                    except Exception:
-                        status, body = 0, None
-                    if status == 200:
-                        break
-                    if attempt + 1 < attempts:
-                        time.sleep(retry_wait)
-                out.append(
-                    {
-                        "poll_id": int(row.poll_id),
-                        "job": row.job,
-                        "polled_at": pd.Timestamp.now(tz="UTC"),
-                        "rows_requested": int(row.rows_requested),
-                        "http_status": int(status),
-                        "payload": body,
-                    }
-                )
-            yield pd.DataFrame(out, columns=POLL_SCHEMA.fieldNames())
-
-    return requests_df.select("poll_id", "job", "rows_requested").mapInPandas(run, POLL_SCHEMA)
+    return ask_all(due, send, list, attempts, pause, in_flight).withColumnRenamed("body", "payload")
 
 
 def land_polls(polls: DataFrame) -> DataFrame:
@@ -115,7 +59,7 @@ def land_polls(polls: DataFrame) -> DataFrame:
 
 def good_polls(polls: DataFrame) -> DataFrame:
     """Polls that answered 200 with a JSON array."""
-    return land_polls(polls).where(F.col("status") == F.lit(OK))
+    return polls.where(payload_status("http_status", "payload") == F.lit(OK))
 
 
 def require_good_polls(polls: DataFrame) -> DataFrame:
@@ -135,11 +79,8 @@ def poll_arrays(polls: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns and ``elements`` (the payload's array, each element as
     JSON text) of every poll that answered 200 with a JSON array.
 
-    One parse per payload: the array reader gives null for anything that is
-    not a whole JSON array (an error object, a truncated body, no body).
     """
-    arrays = polls.where(F.col("http_status") == F.lit(200)).select(*keep, payload_elements("payload").alias("elements"))
-    return arrays.where(F.col("elements").isNotNull())
+    return good_polls(polls).select(*keep, payload_elements("payload").alias("elements"))
 
 
 def poll_elements(polls: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -6,15 +6,16 @@ a schedule without catch-up: slots missed while the job was down are not
 polled later, since the feed cannot answer for the past anyway.
 
 The polls run on the executors. Each answer is landed as a file
-(``<landing>/slot=<n>/<job>.json``) before its row is emitted, and a slot
+(``<landing>/slot=<n>/<job>.json``) before its row is emitted, after the same attempts as a batch of polls makes, and a slot
 that already has a landed answer is read from it instead of polled again,
 so a replayed micro-batch or a retried task yields the same rows even
 though the feed itself cannot be replayed.
 
 Options: ``url``, ``apikey``, ``landing`` (a shared folder), ``jobs``
 (``job:rows`` pairs, default ``enriched_15m:1000,raw_daily:10``),
-``interval_s`` (default 900) and ``transport`` (``module:function`` taking
-``(url, params)`` and returning ``(status, body)``; default HTTP).
+``interval_s`` (default 900), ``pause_s`` (before a second attempt; by default
+each job's own pause) and ``transport`` (``module:function``, a ``send`` of
+``trafficlens.sources.client``; by default the live feed).
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ import time
 
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from trafficlens.sources.client import Send, ask, live_feed
+from trafficlens.sources.feed import ATTEMPTS, pause_of
+
 POLL_DDL = "poll_id bigint, job string, polled_at timestamp, rows_requested int, http_status int, payload string"
 DEFAULT_JOBS = "enriched_15m:1000,raw_daily:10"
 
@@ -38,15 +42,6 @@ class PollPartition(InputPartition):
         self.slot, self.job, self.rows, self.index = slot, job, rows, index
 
 
-def _transport(spec: str | None):
-    if not spec:
-        from trafficlens.sources.feed import http_transport
-
-        return http_transport()
-    module, _, func = spec.partition(":")
-    return getattr(importlib.import_module(module), func)
-
-
 def _fs(path: str):
     import pyarrow.fs as pafs
 
@@ -62,8 +57,15 @@ class FeedStreamReader(DataSourceStreamReader):
         self.landing = options["landing"]
         self.interval = float(options.get("interval_s", "900"))
         self.transport = options.get("transport")
+        self.pause = options.get("pause_s")
         self.jobs = [(j, int(n)) for j, n in (p.split(":") for p in options.get("jobs", DEFAULT_JOBS).split(","))]
 
+    def _send(self) -> Send:
+        if not self.transport:
+            return live_feed(self.url, self.apikey)
+        module, _, function = self.transport.partition(":")
+        return getattr(importlib.import_module(module), function)
+
     def _slot(self) -> int:
         return int(time.time() // self.interval)
 
@@ -83,12 +85,12 @@ class FeedStreamReader(DataSourceStreamReader):
         folder = f"{base}/slot={partition.slot}"
         target = f"{folder}/{partition.job}.json"
         if fs.get_file_info(target).type.name == "NotFound":
-            send = _transport(self.transport)
-            try:
-                status, body = send(self.url, {"apikey": self.apikey, "numOfRows": partition.rows})
-            except Exception:
-                status, body = 0, None
-            record = {"polled_at": _dt.datetime.now(_dt.timezone.utc).isoformat(), "http_status": int(status), "payload": body}
+            request = {"url": self.url, "job": partition.job, "rows_requested": partition.rows}
+            pause = pause_of(request) if self.pause is None else float(self.pause)
+            answer = ask(self._send(), request, list, ATTEMPTS, pause)
+            polled_at = _dt.datetime.now(_dt.timezone.utc).isoformat()
+            # Landed polls have a status; 0 stands for no response at all.
+            record = {"polled_at": polled_at, "http_status": answer["http_status"] or 0, "payload": answer["body"]}
             fs.create_dir(folder, recursive=True)
             tmp = f"{folder}/.{partition.job}.{time.time_ns()}.tmp"
             with fs.open_output_stream(tmp) as out:
