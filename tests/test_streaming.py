@@ -4,15 +4,22 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from trafficlens.schemas import MESSAGE_SCHEMA
+from tests.brute import decode
+from trafficlens.plans import streams
+from trafficlens.schemas import MESSAGE_SCHEMA, SERVING_SCHEMA
 from trafficlens.sources.archive import read_archive, write_archive
+from trafficlens.sources.key_index import KeyIndex
+from trafficlens.sources.serving import LayeredServingTable
+from trafficlens.sources.tables import read_table
 from trafficlens.sources.topic import file_stream
 from trafficlens.streaming.archive import start_archive
 from trafficlens.streaming.common import await_all
+from trafficlens.streaming.positions import read_positions, start_positions
 from trafficlens.streaming.serving import start_serving
 
 
@@ -25,6 +32,14 @@ def _write_messages(spark, folder, name, start, values, day="2024-08-01 23:59:00
     spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, name))
 
 
+def _serving_table(spark, scratch):
+    """An empty serving table and its key index."""
+    table = LayeredServingTable(spark, spark.createDataFrame([], SERVING_SCHEMA), f"{scratch}/table")
+    index = KeyIndex(spark, f"{scratch}/index", buckets=64)
+    index.build(table.read())
+    return table, index
+
+
 def test_archive_restart_loses_and_repeats_nothing(spark, scratch):
     src = f"{scratch}/topic"
     os.makedirs(src)
@@ -54,7 +69,6 @@ def test_rewriting_a_batch_replaces_it(spark, scratch):
 
 
 def test_serving_replay_adds_nothing(spark, scratch):
-    from trafficlens.sources import serving as ST
     from trafficlens.streaming.common import decoded_stream
     from trafficlens.streaming.serving import serving_batch
 
@@ -62,11 +76,10 @@ def test_serving_replay_adds_nothing(spark, scratch):
     os.makedirs(src)
     _write_messages(spark, src, "a", 0, [{"dataId": "d1", "vhcleSped": 2.5}, {"dataId": "d1", "vhcleSped": 9.0}, {"dataId": "d2"}])
     batch = decoded_stream(spark.read.schema(MESSAGE_SCHEMA).parquet(f"{src}/a"))
-    table = f"{scratch}/table"
-    ST.append_serving_parquet(spark.createDataFrame([], "data_id string, trmncd string, detclot double, detclat double, gpsutctime long, vhclesped int, vhcletypecd string, addr string"), table)
+    table, index = _serving_table(spark, scratch)
     for _ in range(2):
-        serving_batch(batch, lambda: ST.read_serving_parquet(spark, table), lambda rows: ST.append_serving_parquet(rows, table), f"{scratch}/rej", "b1")
-    got = sorted((r.data_id, r.vhclesped) for r in ST.read_serving_parquet(spark, table).collect())
+        serving_batch(batch, index, table.append, f"{scratch}/rej", "b1")
+    got = sorted((r.data_id, r.vhclesped) for r in table.read().collect())
     assert got == [("d1", 2), ("d2", None)]
 
 
@@ -76,15 +89,12 @@ def test_fan_out_stops_everything_when_one_query_fails(spark, scratch):
     _write_messages(spark, src, "a", 0, [{"dataId": "d1"}])
     topic = file_stream(spark, f"{src}/*")
 
-    def broken_append(rows):
+    def broken_append(rows, label):
         raise RuntimeError("serving table is down")
 
-    from trafficlens.sources import serving as ST
-
-    table = f"{scratch}/table"
-    ST.append_serving_parquet(spark.createDataFrame([], "data_id string, trmncd string, detclot double, detclat double, gpsutctime long, vhclesped int, vhcletypecd string, addr string"), table)
+    table, index = _serving_table(spark, scratch)
     archive = start_archive(topic, f"{scratch}/archive", f"{scratch}/rejects", f"{scratch}/ckpt-a", every="1 second")
-    serving = start_serving(topic, lambda: ST.read_serving_parquet(spark, table), broken_append, f"{scratch}/rej", f"{scratch}/ckpt-s", every="1 second")
+    serving = start_serving(topic, index, broken_append, f"{scratch}/rej", f"{scratch}/ckpt-s", every="1 second")
     with pytest.raises(Exception, match="serving table is down"):
         await_all(spark, [archive, serving])
     assert not archive.isActive and not serving.isActive
@@ -108,7 +118,6 @@ def test_poll_to_archive_end_to_end(spark, sf0001, scratch):
 
 
 def test_serving_rejects_keep_the_message_text(spark, scratch):
-    from trafficlens.sources import serving as ST
     from trafficlens.streaming.common import decoded_stream
     from trafficlens.streaming.serving import serving_batch
 
@@ -116,9 +125,8 @@ def test_serving_rejects_keep_the_message_text(spark, scratch):
     os.makedirs(src)
     _write_messages(spark, src, "a", 0, [{"dataId": "big", "vhcleSped": 1e12}, [1]])
     batch = decoded_stream(spark.read.schema(MESSAGE_SCHEMA).parquet(f"{src}/a"))
-    table = f"{scratch}/table"
-    ST.append_serving_parquet(spark.createDataFrame([], "data_id string, trmncd string, detclot double, detclat double, gpsutctime long, vhclesped int, vhcletypecd string, addr string"), table)
-    serving_batch(batch, lambda: ST.read_serving_parquet(spark, table), lambda rows: ST.append_serving_parquet(rows, table), f"{scratch}/rej", "b1")
+    table, index = _serving_table(spark, scratch)
+    serving_batch(batch, index, table.append, f"{scratch}/rej", "b1")
     rejects = {r.reason: r for r in spark.read.parquet(f"{scratch}/rej").collect()}
     assert set(rejects) == {"bad_vhclesped", "not_object"}
     assert json.loads(rejects["bad_vhclesped"].value)["dataId"] == "big" and rejects["bad_vhclesped"].topic == "car_info"
@@ -137,3 +145,88 @@ def test_printer_prints_every_row(spark, scratch, capsys):
     _write_messages(spark, src, "a", 0, [{"dataId": "c1"}])
     q = start_console(file_stream(spark, f"{src}/*"), f"{scratch}/ckpt", available_now=True)
     await_all(spark, [q])
+
+
+def test_a_micro_batch_reads_only_the_buckets_of_its_ids(spark, scratch):
+    index = KeyIndex(spark, f"{scratch}/index", buckets=64)
+    index.build(spark.range(5000).selectExpr("CAST(id AS STRING) AS data_id"))
+    ids = spark.createDataFrame([("17",), ("new",)], "data_id string")
+    held = index.held(ids, "b1")
+    plan = held._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+ IN \(\d+,\d+\)", plan)
+    assert held.where("data_id = '17'").count() == 1 and held.count() < 500
+    index.add(ids.selectExpr("data_id", "0 AS partition", "7L AS offset"), "b1")
+    # A load that is repeated ignores what it added itself.
+    assert held.where("data_id = 'new'").count() == 0 and index.held(ids, "b2").where("data_id = 'new'").count() == 1
+
+
+def test_table_and_index_agree_after_a_failure_between_them(spark, scratch):
+    src = f"{scratch}/topic"
+    os.makedirs(src)
+    _write_messages(spark, src, "a", 0, [{"dataId": "d1"}, {"dataId": "d2"}])
+    table, index = _serving_table(spark, scratch)
+
+    class Broken(KeyIndex):
+        def add(self, keys, label):
+            raise RuntimeError("lost before the index was written")
+
+    def load(with_index):
+        q = start_serving(file_stream(spark, f"{src}/*"), with_index, table.append, f"{scratch}/rej", f"{scratch}/ckpt", available_now=True)
+        await_all(spark, [q])
+
+    with pytest.raises(Exception, match="lost before"):
+        load(Broken(spark, index.root, index.buckets))
+    load(index)
+    assert sorted(r.data_id for r in table.read().collect()) == sorted(r.data_id for r in index.read().collect()) == ["d1", "d2"]
+
+
+def test_a_delayed_message_never_replaces_a_newer_position(spark, scratch):
+    src = f"{scratch}/topic"
+    os.makedirs(src)
+
+    def report(name, sent, terminal="T1"):
+        return {"dataId": name, "trmnId": terminal, "trsmUtcTime": sent, "vhcleLot": 127.0, "vhcleLat": 37.0}
+
+    def shown():
+        q = start_positions(file_stream(spark, f"{src}/*"), f"{scratch}/changes", f"{scratch}/ckpt", available_now=True)
+        await_all(spark, [q])
+        return {r.terminal: r.data_id for r in read_positions(spark, f"{scratch}/changes").collect()}
+
+    _write_messages(spark, src, "a", 0, [report("new", 9.0), report("other", 1.0, "T2"), report("old", 3.0), report("calm", 5.0, "T3")])
+    assert shown() == {"T1": "new", "T2": "other", "T3": "calm"}
+    # After a restart: a late message, a newer one, and one without a position.
+    _write_messages(spark, src, "b", 4, [report("late", 8.0), report("newer", 2.0, "T2"), report("x", 99.0) | {"vhcleLat": None}])
+    assert shown() == {"T1": "new", "T2": "newer", "T3": "calm"}
+    # Only terminals with new messages are stored again.
+    changed = spark.read.parquet(f"{scratch}/changes").groupBy("batch").count().collect()
+    assert sorted(r["count"] for r in changed) == [2, 3]
+
+
+def _decoded(spark, tables):
+    for m in read_table(spark, tables, "messages").collect():
+        fields, _, reason = decode(m.value)
+        if reason is None:
+            yield m, fields
+
+
+def test_latest_positions(spark, sf0001):
+    best = {}
+    for m, f in _decoded(spark, sf0001):
+        if None not in (f["trmnId"], f["trsmUtcTime"], f["vhcleLot"], f["vhcleLat"]):
+            shown = (f["dataId"], f["trsmUtcTime"], f["vhcleLot"], f["vhcleLat"], f["vhcleSped"], f["addr"])
+            new = ((f["trsmUtcTime"], m.timestamp, m.partition, m.offset), shown)
+            best[f["trmnId"]] = max(best.get(f["trmnId"], new), new, key=lambda x: x[0])
+    assert sorted(map(tuple, streams.latest_positions(spark, sf0001).collect())) == sorted((t, *b[1]) for t, b in best.items())
+
+
+def test_serving_key_index(spark, sf0001):
+    expected = {r.data_id: (None, None) for r in read_table(spark, sf0001, "stored_rows").collect()}
+    limits = {"dataId": 255, "trmnId": 50, "vhcleTypeCd": 4, "addr": 30}
+    for m, f in sorted(_decoded(spark, sf0001), key=lambda x: (x[0].timestamp, x[0].partition, x[0].offset)):
+        fits = all(f[name] is None or len(f[name]) <= most for name, most in limits.items())
+        fits &= f["vhcleSped"] is None or -(2**31) <= round(f["vhcleSped"]) < 2**31
+        fits &= f["gpsUtcTime"] is None or -(2**63) <= round(f["gpsUtcTime"]) < 2**63
+        if fits:
+            expected.setdefault(f["dataId"], (m.partition, m.offset))
+    got = streams.serving_key_index(spark, sf0001).collect()
+    assert len(got) == len(expected) and {r.data_id: (r.partition, r.offset) for r in got} == expected

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trafficlens.operators import serving as SV
 from trafficlens.operators.messages import accepted
 from trafficlens.sources.archive import stream_label
+from trafficlens.sources.key_index import KeyIndex
 from trafficlens.streaming.archive import reject_rows, write_rejects
 from trafficlens.streaming.common import EVERY_MINUTE, decoded_stream, with_trigger
 from trafficlens.workspace import cut_lineage
@@ -20,8 +21,8 @@ ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
 def serving_batch(
     batch: DataFrame,
-    read_table: Callable[[], DataFrame],
-    append: Callable[[DataFrame], None],
+    index: KeyIndex,
+    append: Callable[[DataFrame, str], None],
     rejects_root: str,
     label: str,
 ) -> None:
@@ -29,8 +30,9 @@ def serving_batch(
 
     Rejects (undecodable messages and rows that break the table's types) go
     to ``rejects_root``. Of several accepted rows for one new id the
-    earliest-arriving wins; ids already stored keep their stored row, so a
-    replayed batch inserts nothing.
+    earliest-arriving wins; ids already stored keep their stored row. A
+    replayed batch finds the same new rows again and writes them to the table
+    and the index under the same ``label``, so the two agree after any failure.
     """
     batch.persist()
     try:
@@ -40,18 +42,20 @@ def serving_batch(
             "topic", "partition", "offset", "timestamp", "reason", F.col("text").alias("value")
         )
         write_rejects(topic_rejects.unionByName(type_rejects), rejects_root, label)
-        fresh = SV.new_rows(checked, read_table(), ARRIVAL_ORDER, small_batch=True)
-        # The new rows depend on the table they are appended to; materialise
-        # them in the shared checkpoint folder before the append.
-        append(cut_lineage(fresh))
+        held = index.held(checked.where(F.col("reason").isNull()), label)
+        # The new rows depend on the index they are added to; materialise
+        # them in the shared checkpoint folder first.
+        fresh = cut_lineage(SV.new_rows(checked, held, ARRIVAL_ORDER, keep=["partition", "offset"]))
+        append(fresh.select(*SV.SERVING_NAMES), label)
+        index.add(fresh, label)
     finally:
         batch.unpersist()
 
 
 def start_serving(
     messages: DataFrame,
-    read_table: Callable[[], DataFrame],
-    append: Callable[[DataFrame], None],
+    index: KeyIndex,
+    append: Callable[[DataFrame, str], None],
     rejects_root: str,
     checkpoint: str,
     every: str | None = EVERY_MINUTE,
@@ -60,13 +64,14 @@ def start_serving(
 ) -> StreamingQuery:
     """Keep the serving table loaded from the topic, once a minute.
 
-    ``read_table`` returns the table as it stands and ``append`` inserts rows
-    into it (JDBC or Parquet, see ``trafficlens.sources.serving``).
+    ``index`` holds the table's ids. ``append(rows, label)`` inserts rows so that
+    the same label twice has the effect of once (see ``trafficlens.sources.serving``:
+    a ``LayeredServingTable``, or JDBC with a staging table, which ignores the label).
     """
     decoded = decoded_stream(messages)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        serving_batch(batch, read_table, append, rejects_root, f"serving-{stream_label(batch, batch_id)}")
+        serving_batch(batch, index, append, rejects_root, f"serving-{stream_label(batch, batch_id)}")
 
     writer = decoded.writeStream.queryName(name).foreachBatch(write).option("checkpointLocation", checkpoint)
     return with_trigger(writer, every, available_now).start()
