@@ -90,7 +90,8 @@ def terminal_sketches(reports: DataFrame, lg_k: int = 14) -> DataFrame:
     return (
         reports.where(F.col("addr").isNotNull())
         .groupBy(utc_date("regDt").alias("day"), F.col("addr").alias("district"))
-        .agg(F.hll_sketch_agg("trmnId", lg_k).alias("sketch"))
+        # Sketches pass over empty text, which is a terminal id like any other.
+        .agg(F.hll_sketch_agg(F.concat(F.lit("="), "trmnId"), lg_k).alias("sketch"))
     )
 
 

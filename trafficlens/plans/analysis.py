@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens.operators import reports as R
+from trafficlens.operators import trips
 from trafficlens.plans.exports import speed_analysis
+from trafficlens.sources.sketches import read_sketches, refresh_sketches, vehicles_over_days
 from trafficlens.sources.tables import read_table
+from trafficlens.workspace import new_run_dir
 
 
 def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,6 +73,18 @@ def terminal_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.terminal_activity(_reports(spark, tables_dir))
 
 
+def terminal_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vehicle's trips with their length and top speed."""
+    return trips.terminal_trips(_reports(spark, tables_dir))
+
+
+def district_terminal_sketches(spark: SparkSession, tables_dir: str, root: str | None = None, days: int = 7) -> DataFrame:
+    """Estimated vehicles per day and district, on the day and over the last ``days`` days, from stored sketches."""
+    root = root or new_run_dir(spark, "terminal-sketches")
+    refresh_sketches(_reports(spark, tables_dir), root)
+    return vehicles_over_days(read_sketches(spark, root), days)
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what the
 # reports return. Speeds that are NaN count as missing.
 _SPEED = "CASE WHEN isnan(vhcleSped) THEN NULL ELSE vhcleSped END"

@@ -77,21 +77,27 @@ def read_archive(
     """The archived reports of days ``first_day`` to ``last_day`` (inclusive).
 
     The day range becomes a filter on the ``dt`` partition column, so only
-    the folders of those days are listed and read.
+    the folders of those days are listed and read. Folder names have two digits
+    for the year: days a century apart share one, and a range can run from 99 to 00.
     """
-    df = spark.read.schema(ARCHIVE_SCHEMA).parquet(root)
-    if first_day is not None:
-        df = df.where(F.col("dt") >= F.lit(day_folder(first_day)))
-    if last_day is not None:
-        df = df.where(F.col("dt") <= F.lit(day_folder(last_day)))
-    return df.select(*REPORT_FIELDS, "dt")
+    df = spark.read.schema(ARCHIVE_SCHEMA).parquet(root).select(*REPORT_FIELDS, "dt")
+    after = F.lit(True) if first_day is None else F.col("dt") >= F.lit(day_folder(first_day))
+    before = F.lit(True) if last_day is None else F.col("dt") <= F.lit(day_folder(last_day))
+    if first_day is None or last_day is None:
+        return df if first_day is last_day else df.where(after & before)
+    first, last = _as_date(first_day), _as_date(last_day)
+    if (last - first).days >= 36_500:
+        return df
+    return df.where(after & before if first.year // 100 == last.year // 100 else after | before)
+
+
+def _as_date(day: _dt.date | str) -> _dt.date:
+    return _dt.date.fromisoformat(day) if isinstance(day, str) else day
 
 
 def day_folder(day: _dt.date | str) -> str:
     """The yyMMdd folder name of a date (or of 'yyyy-MM-dd' text)."""
-    if isinstance(day, str):
-        day = _dt.date.fromisoformat(day)
-    return day.strftime("%y%m%d")
+    return _as_date(day).strftime("%y%m%d")
 
 
 def compact_archive(

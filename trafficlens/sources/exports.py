@@ -46,6 +46,11 @@ EXPORT_COLUMNS = [
 ]
 
 
+# Records as written and read back: a quote inside a quoted field is doubled,
+# and spaces are part of the text.
+RECORDS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "", "lineSep": "\n"}
+RECORDS |= {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
+
 # Most file splits, and most files, whose small tables are broadcast to the
 # line scan; beyond these the joins shuffle.
 BROADCAST_SPLITS = 500_000
@@ -143,3 +148,36 @@ def scan_exports(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Da
             v = F.when(v != F.lit(""), v)
         out.append(v.cast(dtype).alias(name))
     return picked.select("file_name", "line_no", *out)
+
+
+#: Reports per written file. Readers take a file as a whole, since a record can span lines.
+ROWS_PER_FILE = 1_000_000
+
+
+def write_exports(reports: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write every report as a record of CSV files with header lines, into a new ``folder``.
+
+    Missing values and NaN become empty fields, and ``regDt`` UTC text without fractions of a second.
+    """
+
+    def written(name: str, kind: T.DataType) -> F.Column:
+        if kind == T.DoubleType():
+            return F.nullif(name, F.lit(float("nan")))
+        if kind == T.TimestampType():
+            seconds = F.floor(F.unix_micros(name) / F.lit(1_000_000))
+            return F.date_format(F.timestamp_seconds(seconds).cast("timestamp"), "yyyy-MM-dd HH:mm:ss")
+        return F.col(name)
+
+    columns = [written(name, kind).alias(name) for name, kind in EXPORT_COLUMNS]
+    reports.select(*columns).write.options(**RECORDS).option("maxRecordsPerFile", str(rows_per_file)).csv(folder)
+
+
+def read_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Read what ``write_exports`` wrote, text with line breaks included."""
+    text = T.StructType([T.StructField(name, T.StringType()) for name, _ in EXPORT_COLUMNS])
+    rows = spark.read.schema(text).options(**RECORDS).option("multiLine", "true").option("enforceSchema", "false").csv(folder)
+
+    def typed(name: str, kind: T.DataType) -> F.Column:
+        return utc_text_timestamp(name) if kind == T.TimestampType() else F.col(name).cast(kind)
+
+    return rows.select(*[typed(name, kind).alias(name) for name, kind in EXPORT_COLUMNS])
