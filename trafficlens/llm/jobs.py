@@ -112,11 +112,16 @@ def fingerprints_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame
     """Fingerprints of every text and of an edited version, and how alike they are.
 
     The edited text ends in the beginning of the next document instead of its
-    own last quarter. A row without doc_id has no next document: it gets its
-    own fingerprint, and null for all that depends on the next one.
+    own last quarter. A row without doc_id, or with one that other rows have
+    too, has no place among the others: it gets its own fingerprint, and null
+    for all that depends on the next document.
     """
     every = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     nameless, docs = every.where("doc_id IS NULL"), every.where("doc_id IS NOT NULL")
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if not repeated.isEmpty():
+        nameless = nameless.unionByName(docs.join(repeated, "doc_id", "left_semi"))
+        docs = docs.join(repeated, "doc_id", "left_anti")
     order = _followed(docs.select("doc_id", F.char_length("text").cast("long").alias("n_chars")))
     # Every later step reads the texts in this one partitioning.
     docs = docs.repartition("doc_id")

@@ -35,14 +35,14 @@ def letter_codes(text: str) -> np.ndarray:
     """Code points of a text in lower case, where a run of anything but letters is one 0."""
     folded = text.lower().encode("utf-32-le", "replace")
     codes = np.frombuffer(folded, np.uint32)
-    letter = _LETTER[np.minimum(codes, len(_LETTER) - 1)]
+    letter = _LETTER[codes]
     keep = letter.copy()
     keep[1:] |= letter[:-1]
     return np.where(letter, codes, 0)[keep]
 
 
-#: Letters of the first planes; every later code point counts as a letter.
-_LETTER = np.array([chr(c).isalpha() for c in range(0x30000)] + [True])
+#: Whether each code point is a letter.
+_LETTER = np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
 def present_ngrams(text: str) -> np.ndarray | None:

@@ -140,8 +140,12 @@ def mix_to_targets(
     target get no tokens, or with ``repeat_only`` keep theirs, beside the shares
     of the others. Null and empty texts have no tokens and the rate of an
     average document. Repeated rows and null ids are rated row by row. No
-    documents give no rows.
+    documents give no rows. If no labelled row names a domain, none is known:
+    every document has a null domain and rate 1.
     """
+    if labelled.where("domain IS NOT NULL").isEmpty():
+        tokens = F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long")
+        return docs.select(F.struct("*").alias("row"), tokens.alias("tokens"), F.lit(None).cast("string").alias("domain"), F.lit(1.0).alias("rate"))
     classifier = fit_domains(labelled)
     members = cut_lineage(
         docs.select(F.struct("*").alias("row"), classifier.predict(F.col("text")).alias("m")).select("row", "m.*")

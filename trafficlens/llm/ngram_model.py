@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import os
+import shutil
 from collections.abc import Iterator
 
 import numpy as np
@@ -191,8 +192,8 @@ class NgramModel:
 class _Builder:
     """Writes a model level by level, each from its n-grams' counts."""
 
-    def __init__(self, texts: DataFrame) -> None:
-        self.texts, self.spark = texts.select("text"), texts.sparkSession
+    def __init__(self, texts: DataFrame, order: int) -> None:
+        self.texts, self.spark, self.order = texts.select("text"), texts.sparkSession, order
         self.uri = new_run_dir(self.spark, "ngram-model")
         if "://" in self.uri and not self.uri.startswith("file:"):
             raise ValueError(f"the levels are mapped into memory, but {self.uri} isn't on a mounted file system")
@@ -218,7 +219,7 @@ class _Builder:
 
     def write_level(self, level: int, counts: DataFrame, nodes: int) -> None:
         """Write nodes in ranges, with counts and, below a context, the discounted share of it."""
-        folder = self.folder
+        folder, order = self.folder, self.order
 
         def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             parts = list(batches)
@@ -226,7 +227,8 @@ class _Builder:
                 keys, n = (np.concatenate([part[name].to_numpy() for part in parts]) for name in ("key", "n"))
                 part = f"{folder}/{level}/{TaskContext.get().partitionId()}"
                 EliasFano.write(part, keys)
-                save(f"{part}/count.npy", n.astype(np.min_scalar_type(n.max())))
+                if level < order:  # Counts of the longest n-grams are never read again.
+                    save(f"{part}/count.npy", n.astype(np.min_scalar_type(n.max())))
                 if level > 1:
                     trie = Trie.open(folder, level - 1)
                     context = trie.levels[-1].read("count", keys // trie.vocabulary)
@@ -262,6 +264,10 @@ class _Builder:
         )
         kept.repartition(len(starts) - 1, "range").mapInPandas(leave, "n long").agg(F.sum("n")).collect()
 
+    def drop_counts(self, level: int) -> None:
+        """Remove the table that ``counts`` wrote for ``level``, once the level is complete."""
+        shutil.rmtree(f"{self.folder}/counts-{level}")
+
 
 def fit_ngram_model(texts: DataFrame, order: int = ORDER) -> NgramModel:
     """Count all n-grams of up to ``order`` words in column ``text`` and write them as a trie.
@@ -269,7 +275,7 @@ def fit_ngram_model(texts: DataFrame, order: int = ORDER) -> NgramModel:
     A null text counts as empty: one end token. The model's files stay in the
     shared folder, since the scores that use it are computed later.
     """
-    builder, tokens, vocabulary, written = _Builder(texts), 0, 0, 0
+    builder, tokens, vocabulary, written = _Builder(texts, order), 0, 0, 0
     for level in range(1, order + 1):
         counts = builder.counts(level)
         nodes, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -280,6 +286,7 @@ def fit_ngram_model(texts: DataFrame, order: int = ORDER) -> NgramModel:
         builder.write_level(level, counts, nodes)
         if level > 1:
             builder.write_left(level, counts)
+        builder.drop_counts(level)
         written = level
     return NgramModel(builder.folder, written, tokens, vocabulary)
 

@@ -35,7 +35,10 @@ OPEN_SEQUENCES = 1024
 #: Pieces that one task packs.
 PIECES_PER_TASK = 50_000
 #: Chunks whose ids a Python process keeps; beyond that the table starts anew.
-MAX_CHUNKS = 400_000
+MAX_CHUNKS = 150_000
+#: Longer runs of white space are encoded apart, since the splitting rules fail on very long ones.
+LONG_RUN = 10_000
+_WHITE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 #: How the vocabulary's pre-tokenizer splits text.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -55,6 +58,7 @@ class ChunkIds(dict):
 
     _CUT = re.compile(r" (?=\S)")
     _RUN = re.compile(r" (?:\s|$)")
+    _LONG = re.compile(f"{_WHITE}{{{LONG_RUN},}}")
 
     def __init__(self, ranks: bytes) -> None:
         import tiktoken
@@ -70,13 +74,20 @@ class ChunkIds(dict):
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= MAX_CHUNKS:
             self.clear()
-        if any(token in chunk for token in _END_OF_TEXT):
-            ids = self.encoding.encode(chunk, allowed_special="all")
-        else:
-            ids = self.encoding.encode_ordinary(chunk)
-        self[chunk] = packed = array("I", ids).tobytes()
+        start, ids = 0, []
+        for run in self._LONG.finditer(chunk) if len(chunk) >= LONG_RUN else ():
+            # The last blank before a word belongs to what follows.
+            stop = run.end() - (run.end() < len(chunk))
+            ids += self._ids(chunk[start : run.start()]) + self.encoding._encode_single_piece(chunk[run.start() : stop])
+            start = stop
+        self[chunk] = packed = array("I", ids + self._ids(chunk[start:])).tobytes()
         return packed
 
+    def _ids(self, text: str) -> list[int]:
+        if any(token in text for token in _END_OF_TEXT):
+            return self.encoding.encode(text, allowed_special="all")
+        return self.encoding.encode_ordinary(text)
+
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
