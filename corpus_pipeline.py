@@ -3,7 +3,11 @@
 Every stage takes (spark, docs, tables_dir) and returns the documents it
 keeps, in the layout of the documents table; the last one returns where each
 document's tokens lie. ``run`` writes each stage's result and reads it again,
-so a failure costs one stage at most.
+so a failure costs one stage at most. Stages lower the session's batch size for
+Python to ``BATCH_ROWS``.
+
+All stages take null and empty texts, null ids and repeated rows as rows like
+any others, and give no rows for no documents.
 """
 
 from __future__ import annotations
@@ -25,14 +29,27 @@ LEAST_LANGUAGE_SCORE = 0.25
 COPY_PERCENT, COPY_WIDTH = 80, 5
 
 
+#: Rows that Spark hands to Python at once. Texts can be long, and a Python
+#: process keeps much of the memory that its largest batch took.
+BATCH_ROWS = 1000
+
+
+def _with_small_batches(spark: SparkSession) -> None:
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, BATCH_ROWS)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents whose toxicity score stays below the limit."""
+    """Keep documents whose toxicity score stays below the limit; a null text counts as empty."""
+    _with_small_batches(spark)
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     return fit_toxicity(docs, labels).score(docs).where(F.col("score") < TOXIC_SCORE).select("row.*")
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents written in one of the languages that the table names."""
+    """Keep documents written in one of the languages that the table names; texts without letters go."""
+    _with_small_batches(spark)
     found = fit_languages(docs.select("text", "lang")).predict(F.col("text"))
     return docs.where((found["lang_pred"] != UNKNOWN) & (found["score"] >= LEAST_LANGUAGE_SCORE))
 
@@ -42,6 +59,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
     Of rows with the same id, one stays; rows without an id all stay.
     """
+    _with_small_batches(spark)
     classes = similar_documents(docs, COPY_WIDTH, COPY_PERCENT)
     copies = classes.where("doc_id <> component_id").select("doc_id").distinct()
     kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
@@ -53,7 +71,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat documents of languages that fall short of their share of tokens."""
+    """Repeat documents of languages that fall short of their share of tokens; without any language named, none."""
+    _with_small_batches(spark)
     labelled = docs.select("text", F.col("lang").alias("domain"))
     if labelled.where("domain IS NOT NULL").isEmpty():
         return docs
@@ -61,7 +80,8 @@ def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place all tokens in training sequences."""
+    """Place all tokens in training sequences; a null or empty text is its end token alone."""
+    _with_small_batches(spark)
     return pack(docs)
 
 
