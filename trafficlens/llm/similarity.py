@@ -164,13 +164,14 @@ class _Run:
             # As plain objects, or one text without a node would turn all nodes into floats.
             return pd.DataFrame(rows, columns=["node", "n", "shingles"], dtype=object)
 
-        postings = self.written(
-            "postings",
+        # Sums per node, sums per shingle and the join all use this one partitioning.
+        postings = (
             self.docs.where("doc_id IS NOT NULL")
             .select(first_shingles("text").alias("p"))
             .select("p.node", "p.n", F.posexplode("p.shingles").alias("place", "shingle"))
+            .repartition("shingle")
             .groupBy("shingle", "node")
-            .agg(F.first("n").alias("n"), F.first("place").alias("place")),
+            .agg(F.first("n").alias("n"), F.first("place").alias("place"))
         )
         lists = (
             postings.groupBy("shingle")
