@@ -54,7 +54,8 @@ def terminal_trips(reports: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFr
         .withColumn("km", F.when(F.col("starts"), 0.0).otherwise(distance_km(before, F.col("point"))))
     )
     pieces = (
-        steps.withColumn("piece", F.sum(F.col("starts").cast("long")).over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+        # Equal points are summed up together, since their order can differ from that of the lag.
+        steps.withColumn("piece", F.sum(F.col("starts").cast("long")).over(inside))
         .groupBy("terminal", "block", "piece")
         .agg(
             F.min("point.at").alias("started_at"),
