@@ -90,6 +90,33 @@ def json_shape(text: Column | str) -> Column:
     )
 
 
+def json_entries(text: Column | str) -> Column:
+    """The top-level keys of a valid JSON object and their values' types, as an array of (key, json_type).
+
+    A type is 'string', 'number', 'boolean', 'null', 'object' or 'array'. A key
+    given twice occurs twice, in the order of the text.
+    """
+    # Spark reads values of any type as text. To tell strings from the rest, a blank is put
+    # behind every quote: it starts each key and string, and means nothing between them.
+    # Quotes and backslashes inside strings are first written as code points.
+    escaped = F.replace(F.replace(_col(text), F.lit("\\\\"), F.lit("\\u005c")), F.lit('\\"'), F.lit("\\u0022"))
+    marked = F.replace(escaped, F.lit('"'), F.lit('" '))
+    entries = F.map_entries(F.from_json(marked, T.MapType(T.StringType(), T.StringType()), STRICT_JSON))
+
+    def kind(value: Column) -> Column:
+        head = F.substring(value, 1, 1)
+        return (
+            F.when(value.isNull(), "null")
+            .when(head == " ", "string")
+            .when(head == "{", "object")
+            .when(head == "[", "array")
+            .when(head.isin("t", "f"), "boolean")
+            .otherwise("number")
+        )
+
+    return F.transform(entries, lambda e: F.struct(F.substr(e["key"], F.lit(2)).alias("key"), kind(e["value"]).alias("json_type")))
+
+
 def with_decoded(
     df: DataFrame,
     text: str,

@@ -17,6 +17,12 @@ BLOCK_HOURS = 6
 EARTH_KM = 6371.0
 
 
+def has_fix(lon: str, lat: str) -> Column:
+    """Whether a position is on Earth; (0, 0) means that the receiver had no fix."""
+    x, y = F.col(lon), F.col(lat)
+    return x.between(-180, 180) & y.between(-90, 90) & ~((x == 0) & (y == 0))
+
+
 def distance_km(a: Column, b: Column) -> Column:
     """Great-circle distance between two points (lon, lat in degrees)."""
     lat_a, lat_b = F.radians(a["lat"]), F.radians(b["lat"])
@@ -32,8 +38,7 @@ def terminal_trips(reports: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFr
     is (0, 0), which means that the receiver had no fix. Reports of one time go by their position.
     """
     lon, lat = F.col("vhcleLot"), F.col("vhcleLat")
-    fixed = lon.between(-180, 180) & lat.between(-90, 90) & ~((lon == 0) & (lat == 0))
-    points = reports.where(F.col("trmnId").isNotNull() & F.col("regDt").isNotNull() & fixed).select(
+    points = reports.where(F.col("trmnId").isNotNull() & F.col("regDt").isNotNull() & has_fix("vhcleLot", "vhcleLat")).select(
         F.col("trmnId").alias("terminal"),
         F.floor(F.unix_micros("regDt") / (BLOCK_HOURS * 3_600_000_000)).alias("block"),
         F.struct(F.col("regDt").alias("at"), lon.alias("lon"), lat.alias("lat")).alias("point"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens.operators import reports as R
-from trafficlens.operators import trips
+from trafficlens.operators import places, trips
 from trafficlens.plans.exports import speed_analysis
 from trafficlens.sources.sketches import read_sketches, refresh_sketches, vehicles_over_days
 from trafficlens.sources.tables import read_table
@@ -73,6 +73,18 @@ def terminal_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.terminal_activity(_reports(spark, tables_dir))
 
 
+def standstill_places(spark: SparkSession, tables_dir: str, factor: float = places.BUSY_FACTOR) -> DataFrame:
+    """The places where vehicles stand still most: stops, depots and jams."""
+    return places.standstill_places(_reports(spark, tables_dir), factor)
+
+
+def vehicle_encounters(
+    spark: SparkSession, tables_dir: str, distance_m: float = places.DISTANCE_M, gap_seconds: float = places.GAP_SECONDS
+) -> DataFrame:
+    """Pairs of vehicles that came close enough to exchange messages directly."""
+    return places.vehicle_encounters(_reports(spark, tables_dir), distance_m, gap_seconds)
+
+
 def terminal_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vehicle's trips with their length and top speed."""
     return trips.terminal_trips(_reports(spark, tables_dir))
