@@ -1,20 +1,20 @@
 """An n-gram language model in a compact trie, counted and queried by Spark tasks.
 
 Each level of the trie is a sorted list of nodes in Elias-Fano form. A word's
-node is its place among the hashed words; a longer n-gram is keyed by the node
-of its context times the vocabulary's size, plus its last word, so that looking
-it up is a successor search within its context. Beside each node lie its
-quantised discounted probability and the share that it leaves to shorter
-contexts. Levels are cut into ranges, each written by one task into the shared
-folder and mapped into memory by the tasks that score texts, so no process
-ever holds the model as a whole.
+node is its place among the hashed words. Every node that longer n-grams can
+follow has a pointer, and these rise from node to node. A context's pointer
+leads to the range of the next level that holds its successors, which are searched by
+word number within the context. Beside each n-gram lies its quantised
+discounted probability; the share left to shorter contexts follows from the
+number of successors. Each range is written by one task into the shared folder and
+mapped into memory by the tasks that score texts, so no process ever holds the
+model as a whole.
 """
 
 from __future__ import annotations
 
 import math
 import os
-import shutil
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,17 +23,17 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trafficlens.llm.succinct import EliasFano, save
+from trafficlens.llm.succinct import EliasFano, load, save
 from trafficlens.llm.text import hashed_words, mix
-from trafficlens.workspace import new_run_dir
+from trafficlens.workspace import cut_lineage, new_run_dir
 
 ORDER = 3
 #: What every count of an n-gram gives up to shorter contexts.
 DISCOUNT = 0.75
 #: Added to every word's count, also to that of one unknown word.
 ADDED = 0.1
-#: Nodes that one task writes.
-NODES_PER_RANGE = 2_000_000
+#: Occurrences of n-grams, or distinct words, that one task sums up and writes.
+PER_RANGE = 2_000_000
 #: Words looked up at once.
 STEP = 250_000
 #: Steps per factor of ten of a stored probability, in 16 bits.
@@ -53,81 +53,136 @@ def _restored(quantised: np.ndarray) -> np.ndarray:
 
 
 class Level:
-    """The nodes of one n-gram length, in ranges of ascending keys."""
+    """The nodes of one n-gram length, in ranges of ascending keys.
+
+    A node's pointer says how many occurrences of this length come before its own.
+    """
 
     def __init__(self, folder: str) -> None:
-        parts = sorted(int(name) for name in os.listdir(folder))
-        self.folders = [f"{folder}/{part}" for part in parts]
-        self.ranges = [EliasFano(part) for part in self.folders]
-        self.columns = {name: [self._column(part, name) for part in self.folders] for name in ("count", "share", "left")}
-        self.firsts = np.array([r.first for r in self.ranges], np.int64)
-        self.starts = np.concatenate([[0], np.cumsum([r.size for r in self.ranges])]).astype(np.int64)
-
-    @staticmethod
-    def _column(folder: str, name: str) -> np.ndarray | None:
-        path = f"{folder}/{name}.npy"
-        return np.load(path, mmap_mode="r") if os.path.exists(path) else None
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Node numbers of keys, -1 for unknown ones."""
-        places, distinct = pd.factorize(keys)
-        order = np.argsort(distinct)
-        ascending = distinct[order]
-        found = np.full(len(distinct), -1, np.int64)
-        cuts = [*np.searchsorted(ascending, self.firsts), len(ascending)]
-        for k, (low, high) in enumerate(zip(cuts[:-1], cuts[1:])):
-            if low < high:
-                inside = self.ranges[k].find(ascending[low:high])
-                found[order[low:high]] = np.where(inside >= 0, inside + self.starts[k], -1)
-        return found[places]
-
-    def read(self, name: str, nodes: np.ndarray) -> np.ndarray:
-        """Stored values of nodes, which must exist; 0 where a range has none, which leaves all to shorter contexts."""
-        values = np.zeros(len(nodes), np.int64)
-        columns = self.columns[name]
-        if len(columns) == 1:
-            return values if columns[0] is None else columns[0][nodes].astype(np.int64)
-        ranges = np.searchsorted(self.starts[1:], nodes, side="right")
-        order = np.argsort(ranges.astype(np.uint16) if len(columns) < 2**16 else ranges, kind="stable")
-        cuts = np.concatenate([[0], np.cumsum(np.bincount(ranges, minlength=len(columns)))])
+        parts = {int(name): load(f"{folder}/{name}") for name in os.listdir(folder) if name.isdigit()}
+        self.parts = [parts.get(k) for k in range(max(parts, default=-1) + 1)]
+        self.keys = [part and EliasFano(part, "keys") for part in self.parts]
+        self.pointers = [part and "pointers.low" in part and EliasFano(part, "pointers") for part in self.parts]
+        self.firsts = np.array([k.first if k else 0 for k in self.keys], np.int64)
+        self.starts = np.cumsum([0, *(k.size if k else 0 for k in self.keys)]).astype(np.int64)
+        self.before = np.cumsum([0, *(int(part["total"][0]) if part else 0 for part in self.parts)]).astype(np.int64)
+
+    def _rows(self, ranges: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each range that exists among ``ranges``, with the places where it is named."""
+        order = np.argsort(ranges.astype(np.uint16) if len(self.parts) < 2**16 else ranges, kind="stable")
+        cuts = np.searchsorted(ranges[order], np.arange(len(self.parts) + 1))
         for k in np.flatnonzero(np.diff(cuts)):
-            if columns[k] is not None:
-                rows = order[cuts[k] : cuts[k + 1]]
-                values[rows] = columns[k][nodes[rows] - self.starts[k]]
-        return values
+            if self.parts[k]:
+                yield k, order[cuts[k] : cuts[k + 1]]
+
+    def rank(self, ranges: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many nodes come before each key of a range, and whether the key has a node."""
+        rank, there = self.starts[np.minimum(ranges, len(self.parts))], np.zeros(len(keys), bool)
+        for k, rows in self._rows(np.minimum(ranges, len(self.parts))):
+            places, there[rows] = self.keys[k].rank(keys[rows])
+            rank[rows] += places
+        return rank, there
+
+    def shares(self, nodes: np.ndarray) -> np.ndarray:
+        """The discounted shares that nodes have of their contexts."""
+        shares = np.zeros(len(nodes), np.uint16)
+        ranges = np.searchsorted(self.starts[1:], nodes, side="right")
+        for k, rows in self._rows(ranges):
+            shares[rows] = self.parts[k]["share"][nodes[rows] - self.starts[k]]
+        return _restored(shares)
+
+    def occurrences(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many occurrences come before those of each node, and how many it has."""
+        before, count = np.zeros(len(nodes), np.int64), np.zeros(len(nodes), np.int64)
+        for k, rows in self._rows(np.searchsorted(self.starts[1:], nodes, side="right")):
+            places, pointers = nodes[rows] - self.starts[k], self.pointers[k]
+            before[rows] = self.before[k] + pointers.get(places)
+            last = places == pointers.size - 1
+            after = np.where(last, self.before[k + 1], self.before[k] + pointers.get(np.where(last, places, places + 1)))
+            count[rows] = after - before[rows]
+        return before, count
+
+    def holders(self, occurrences: np.ndarray) -> np.ndarray:
+        """The nodes that given occurrences belong to."""
+        nodes = np.zeros(len(occurrences), np.int64)
+        for k, rows in self._rows(np.searchsorted(self.before[1:], occurrences, side="right")):
+            nodes[rows] = self.starts[k] + self.pointers[k].rank(occurrences[rows] - self.before[k] + 1)[0] - 1
+        return nodes
+
+
+class Contexts:
+    """Where the successors of some contexts lie in the next level.
+
+    That level is cut by the contexts' pointers, ``span`` occurrences a range. A
+    frequent context goes over several ranges, shared out by the number of the word.
+    """
+
+    def __init__(self, level: Level, nodes: np.ndarray, vocabulary: int, span: int) -> None:
+        self.back, distinct = pd.factorize(nodes)
+        self.before, self.count = level.occurrences(distinct)
+        self.vocabulary, self.span = vocabulary, span
+
+    def _place(self, before: np.ndarray, count: np.ndarray, words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        share = np.minimum((count * (words / self.vocabulary)).astype(np.int64), count - 1)
+        ranges = (before + share) // self.span
+        # Counted from the start of the range, so that keys stay small in a corpus of any size.
+        return ranges, (np.maximum(before - ranges * self.span, -1) + 1) * self.vocabulary + words
+
+    def place(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Range and key of each context's successor ``words``."""
+        return self._place(self.before[self.back], self.count[self.back], words)
+
+    def left(self, level: Level) -> np.ndarray:
+        """What the successors in ``level`` leave of each context: a discount for each of them."""
+        ranges, keys = self._place(self.before, self.count, self.vocabulary - 1)
+        successors = level.rank(ranges, keys + 1)[0] - level.rank(*self._place(self.before, self.count, 0))[0]
+        return np.where(successors > 0, DISCOUNT * successors / self.count, 1.0)[self.back]
 
 
 class Trie:
     """The levels written so far; opened once per process."""
 
-    _opened: dict[tuple[str, int], Trie] = {}
+    _opened: dict[tuple[str, int, int], Trie] = {}
 
-    def __init__(self, folder: str, order: int) -> None:
-        self.levels = [Level(f"{folder}/{k}") for k in range(1, order + 1)]
+    def __init__(self, folder: str, order: int, span: int) -> None:
+        self.levels, self.span = [Level(f"{folder}/{k}") for k in range(1, order + 1)], span
         self.vocabulary = int(self.levels[0].starts[-1]) if self.levels else 0
 
     @classmethod
-    def open(cls, folder: str, order: int) -> Trie:
-        if (folder, order) not in cls._opened:
-            cls._opened = {(folder, order): cls(folder, order)}
-        return cls._opened[folder, order]
-
-    def nodes(self, keys: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per n-gram length: each word's context node, its key, and its own node (-1: none).
-
-        The last length is one more than the trie has; there only keys are known.
+    def open(cls, *key) -> Trie:
+        if key not in cls._opened:
+            cls._opened = {key: cls(*key)}
+        return cls._opened[key]
+
+    def words(self, keys: np.ndarray) -> np.ndarray:
+        """The nodes of single words by their hashes, -1 for unknown ones."""
+        if not self.levels:
+            return np.full(len(keys), -1)
+        back, distinct = pd.factorize(keys)
+        first = self.levels[0]
+        nodes, there = first.rank(np.maximum(np.searchsorted(first.firsts, distinct, side="right") - 1, 0), distinct)
+        return np.where(there, nodes, -1)[back]
+
+    def longer(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, Contexts, np.ndarray, tuple, np.ndarray]]:
+        """For n-grams of two words and more, one length at a time: which words have a known
+        context, these contexts, which of the words are known too, their ranges and keys, and their nodes.
+
+        The last length is one more than the trie has; there no node is known.
         """
-        none = np.full(len(keys), -1)
-        words = node = self.levels[0].find(keys) if self.levels else none
-        yield none, keys, node
-        for level in [*self.levels[1:], None]:
+        node = words
+        for below, level in zip(self.levels, [*self.levels[1:], None]):
             context = np.concatenate([[-1], node[:-1]])
             context[first] = -1
-            below = np.where((context >= 0) & (words >= 0), context * self.vocabulary + words, -1)
-            node = none.copy()
-            if level and len(known := np.flatnonzero(below >= 0)):
-                node[known] = level.find(below[known])
-            yield context, below, node
+            inside = np.flatnonzero(context >= 0)
+            contexts = Contexts(below, context[inside], self.vocabulary, self.span)
+            ranges, keys = contexts.place(words[inside])
+            known = words[inside] >= 0
+            places = ranges[known], keys[known]
+            node = np.full(len(words), -1)
+            if level:
+                nodes, there = level.rank(*places)
+                node[inside[known]] = np.where(there, nodes, -1)
+            yield inside, contexts, known, places, node
 
 
 def _keys(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -153,23 +208,22 @@ def _groups(texts: pd.Series) -> Iterator[list[str | None]]:
 class NgramModel:
     """A written model; ``score`` gives a struct of counts and log10 probabilities for a text column."""
 
-    def __init__(self, folder: str, order: int, tokens: int, vocabulary: int) -> None:
-        self.folder, self.order, self.tokens, self.vocabulary = folder, order, tokens, vocabulary
+    def __init__(self, folder: str, order: int, span: int, tokens: int, vocabulary: int) -> None:
+        self.trie, self.tokens, self.vocabulary = (folder, order, span), tokens, vocabulary
 
     def _probabilities(self, trie: Trie, keys: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per word: training count, probability by counts alone, and the model's probability."""
-        count, model = np.zeros(len(keys), np.int64), None
-        for k, (context, _, node) in enumerate(trie.nodes(keys, first)):
+        words, count = trie.words(keys), np.zeros(len(keys), np.int64)
+        known = np.flatnonzero(words >= 0)
+        if len(known):
+            back, distinct = pd.factorize(words[known])
+            count[known] = trie.levels[0].occurrences(distinct)[1][back]
+        base = (count + ADDED) / (self.tokens + ADDED * (self.vocabulary + 1))
+        model = base.copy()
+        for level, (inside, contexts, _, _, node) in zip(trie.levels[1:], trie.longer(words, first)):
+            model[inside] *= contexts.left(level)
             known = np.flatnonzero(node >= 0)
-            if k == 0:
-                if len(known):
-                    count[known] = trie.levels[0].read("count", node[known])
-                base = (count + ADDED) / (self.tokens + ADDED * (self.vocabulary + 1))
-                model = base.copy()
-            elif k < len(trie.levels):
-                inside = np.flatnonzero(context >= 0)
-                model[inside] *= _restored(trie.levels[k - 1].read("left", context[inside]))
-                model[known] += _restored(trie.levels[k].read("share", node[known]))
+            model[known] += level.shares(node[known])
         return count, base, model
 
     def score(self, text: Column) -> Column:
@@ -179,7 +233,7 @@ class NgramModel:
                 parts = []
                 for group in _groups(texts):
                     keys, first = _keys(group)
-                    count, base, model = self._probabilities(Trie.open(self.folder, self.order), keys, first)
+                    count, base, model = self._probabilities(Trie.open(*self.trie), keys, first)
                     sums = [np.ones(len(keys), np.int64), (count > 0).astype(np.int64), np.log10(base), np.log10(model)]
                     parts.append([np.add.reduceat(values, first) for values in sums])
                 columns = zip(*parts) if parts else [[[]]] * 4
@@ -189,84 +243,106 @@ class NgramModel:
         return measure(text)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as bytes of equal weight side by side, so that leading zeros and small counts compress well."""
+    return values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+
+
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, ascending, with the sums of their counts."""
+    order = np.argsort(keys, kind="stable")
+    keys, n = keys[order], n[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[starts], np.add.reduceat(n, starts) if len(n) else n
+
+
 class _Builder:
-    """Writes a model level by level, each from its n-grams' counts."""
+    """Writes a model level by level; the tasks that sum up a range's counts also write its nodes."""
 
     def __init__(self, texts: DataFrame, order: int) -> None:
-        self.texts, self.spark, self.order = texts.select("text"), texts.sparkSession, order
+        self.texts, self.spark, self.order, self.span = texts.select("text"), texts.sparkSession, order, PER_RANGE
         self.uri = new_run_dir(self.spark, "ngram-model")
         if "://" in self.uri and not self.uri.startswith("file:"):
             raise ValueError(f"the levels are mapped into memory, but {self.uri} isn't on a mounted file system")
         self.folder = "/" + self.uri.removeprefix("file:").lstrip("/")
 
-    def counts(self, level: int) -> DataFrame:
-        """N-grams of ``level`` words with their counts, as (key, n)."""
-        folder = self.folder
+    def write_words(self) -> tuple[int, int]:
+        """Write the first level, all words with their counts; return how many there are, and tokens."""
 
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for group in _groups(batch["text"]):
-                    keys, first = _keys(group)
-                    if level > 1:
-                        *_, (_, keys, _) = Trie.open(folder, level - 1).nodes(keys, first)
-                    keys, n = np.unique(keys[keys >= 0], return_counts=True)
+                    keys, n = np.unique(_keys(group)[0], return_counts=True)
                     yield pd.DataFrame({"key": keys, "n": n})
 
-        rows = self.texts.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        path = f"{self.uri}/counts-{level}"
-        rows.write.parquet(path)
-        return self.spark.read.schema("key long, n long").parquet(path)
-
-    def write_level(self, level: int, counts: DataFrame, nodes: int) -> None:
-        """Write nodes in ranges, with counts and, below a context, the discounted share of it."""
-        folder, order = self.folder, self.order
+        folder = f"{self.folder}/1"
+        os.makedirs(folder)
 
         def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             parts = list(batches)
             if rows := sum(map(len, parts)):
                 keys, n = (np.concatenate([part[name].to_numpy() for part in parts]) for name in ("key", "n"))
-                part = f"{folder}/{level}/{TaskContext.get().partitionId()}"
-                EliasFano.write(part, keys)
-                if level < order:  # Counts of the longest n-grams are never read again.
-                    save(f"{part}/count.npy", n.astype(np.min_scalar_type(n.max())))
-                if level > 1:
-                    trie = Trie.open(folder, level - 1)
-                    context = trie.levels[-1].read("count", keys // trie.vocabulary)
-                    save(f"{part}/share.npy", _quantised((n - DISCOUNT) / context))
+                save(f"{folder}/{TaskContext.get().partitionId()}", _nodes(keys, n))
             yield pd.DataFrame({"n": [rows]})
 
-        ranges = math.ceil(nodes / NODES_PER_RANGE)
-        ordered = counts.repartitionByRange(ranges, "key").sortWithinPartitions("key")
-        ordered.mapInPandas(write, "n long").agg(F.sum("n")).collect()
+        counts = self.texts.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        counts = cut_lineage(counts)
+        words, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+        if words:
+            ordered = counts.repartitionByRange(math.ceil(words / self.span), "key").sortWithinPartitions("key")
+            ordered.mapInPandas(write, "n long").agg(F.sum("n")).collect()
+        return words, tokens
 
-    def write_left(self, level: int, counts: DataFrame) -> None:
-        """Beside the contexts of ``level``, write what their n-grams leave to shorter contexts."""
-        folder, above = self.folder, Trie(self.folder, level - 1)
-        starts = above.levels[-1].starts.tolist()
+    def write_level(self, level: int) -> None:
+        """Write the n-grams of ``level`` words, with their discounted shares of their contexts."""
+        below, span, last = (self.folder, level - 1, self.span), self.span, level == self.order
+        folder = f"{self.folder}/{level}"
+        os.makedirs(folder)
 
-        def leave(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            parts = list(batches)
-            rows = pd.concat(parts) if parts else pd.DataFrame({"range": []})
-            contexts = Trie.open(folder, level - 1).levels[-1]
-            for k, part in rows.groupby("range"):
-                count = contexts.columns["count"][k]
-                place = part["context"].to_numpy() - starts[k]
-                left = np.ones(len(count))
-                left[place] -= part["kept"].to_numpy() / count[place]
-                save(f"{contexts.folders[k]}/left.npy", _quantised(left))
-            yield pd.DataFrame({"n": [len(rows)]})
-
-        first = F.array(*map(F.lit, starts[:-1]))
-        kept = (
-            counts.groupBy(F.expr(f"key DIV {above.vocabulary}").alias("context"))
-            .agg(F.sum(F.col("n") - DISCOUNT).alias("kept"))
-            .withColumn("range", F.size(F.filter(first, lambda start: start <= F.col("context"))) - 1)
-        )
-        kept.repartition(len(starts) - 1, "range").mapInPandas(leave, "n long").agg(F.sum("n")).collect()
-
-    def drop_counts(self, level: int) -> None:
-        """Remove the table that ``counts`` wrote for ``level``, once the level is complete."""
-        shutil.rmtree(f"{self.folder}/counts-{level}")
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            trie = Trie.open(*below)
+            for batch in batches:
+                for group in _groups(batch["text"]):
+                    keys, first = _keys(group)
+                    *_, (_, _, _, (ranges, keys), _) = trie.longer(trie.words(keys), first)
+                    order = np.argsort(ranges, kind="stable")
+                    used, starts = np.unique(ranges[order], return_index=True)
+                    sums = [_summed(part, np.ones(len(part), np.int64)) for part in np.split(keys[order], starts[1:])] if len(used) else []
+                    rows = [(k, _packed(np.diff(found, prepend=0)), _packed(n)) for k, (found, n) in zip(used, sums)]
+                    yield pd.DataFrame(rows, columns=["range", "keys", "n"])
+
+        def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            keys, n, waiting, size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
+            number = None
+            for batch in batches:
+                for number, more, times in zip(batch["range"], batch["keys"], batch["n"]):
+                    waiting.append((np.cumsum(_unpacked(more)), _unpacked(times)))
+                    size += len(waiting[-1][0])
+                    if size > max(span, len(keys)):  # However often an n-gram comes, memory holds it a few times.
+                        keys, n = _summed(*map(np.concatenate, zip((keys, n), *waiting)))
+                        waiting, size = [], 0
+            if number is not None:
+                keys, n = _summed(*map(np.concatenate, zip((keys, n), *waiting)))
+                trie = Trie.open(*below)
+                back, offsets = pd.factorize(keys // trie.vocabulary)
+                contexts = trie.levels[-1].holders(number * span + np.maximum(offsets - 1, 0))
+                share = _quantised((n - DISCOUNT) / trie.levels[-1].occurrences(contexts)[1][back])
+                save(f"{folder}/{number}", {**_nodes(keys, n, not last), "share": share})
+            yield pd.DataFrame({"n": [len(keys)]})
+
+        ranges = math.ceil(int(Trie(*below).levels[-1].before[-1]) / span)
+        counts = self.texts.mapInPandas(count, "range int, keys binary, n binary")
+        counts.repartitionById(ranges, "range").mapInPandas(write, "n long").agg(F.sum("n")).collect()
+
+
+def _nodes(keys: np.ndarray, n: np.ndarray, with_pointers: bool = True) -> dict[str, np.ndarray]:
+    """A range's keys, its occurrences, and pointers to each node's first one if longer n-grams follow."""
+    pointers = EliasFano.arrays(np.cumsum(n) - n, "pointers") if with_pointers else {}
+    return {**EliasFano.arrays(keys, "keys"), **pointers, "total": np.array([n.sum()], np.int64)}
 
 
 def fit_ngram_model(texts: DataFrame, order: int = ORDER) -> NgramModel:
@@ -275,20 +351,11 @@ def fit_ngram_model(texts: DataFrame, order: int = ORDER) -> NgramModel:
     A null text counts as empty: one end token. The model's files stay in the
     shared folder, since the scores that use it are computed later.
     """
-    builder, tokens, vocabulary, written = _Builder(texts, order), 0, 0, 0
-    for level in range(1, order + 1):
-        counts = builder.counts(level)
-        nodes, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-        if level == 1:
-            tokens, vocabulary = total, nodes
-        if not nodes:
-            break
-        builder.write_level(level, counts, nodes)
-        if level > 1:
-            builder.write_left(level, counts)
-        builder.drop_counts(level)
-        written = level
-    return NgramModel(builder.folder, written, tokens, vocabulary)
+    builder = _Builder(texts, order)
+    vocabulary, tokens = builder.write_words()
+    for level in range(2, order + 1) if vocabulary else ():
+        builder.write_level(level)
+    return NgramModel(builder.folder, order if vocabulary else 0, builder.span, tokens, vocabulary)
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import numpy as np
@@ -10,30 +11,45 @@ import numpy as np
 _LOW = {8: np.uint8, 16: np.uint16, 32: np.uint32}
 
 
-def save(path: str, values: np.ndarray) -> None:
-    """Write an array so that readers see all of it or nothing, also when tasks run twice."""
+def save(path: str, arrays: dict[str, np.ndarray]) -> None:
+    """Write arrays as one file, so that readers see all of it or nothing, also when tasks run twice."""
+    os.makedirs(os.path.dirname(path), exist_ok=True)
     part = f"{path}.{os.getpid()}-{os.urandom(4).hex()}"
     with open(part, "wb") as file:
-        np.save(file, values)
+        head = json.dumps([(name, str(a.dtype), len(a)) for name, a in arrays.items()]).encode()
+        file.write(len(head).to_bytes(8, "little") + head.ljust(-(-len(head) // 8) * 8))
+        for a in arrays.values():
+            file.write(a.tobytes().ljust(-(-a.nbytes // 8) * 8, b"\0"))
     os.replace(part, path)
 
 
+def load(path: str) -> dict[str, np.ndarray]:
+    """The arrays of a file, mapped into memory."""
+    whole = np.memmap(path, np.uint8, "r").view(np.ndarray)
+    size = int.from_bytes(whole[:8].tobytes(), "little")
+    at, arrays = 8 + -(-size // 8) * 8, {}
+    for name, dtype, length in json.loads(whole[8 : 8 + size].tobytes()):
+        end = at + length * np.dtype(dtype).itemsize
+        arrays[name] = whole[at:end].view(dtype)
+        at += -(-(end - at) // 8) * 8
+    return arrays
+
+
 class EliasFano:
-    """Ascending distinct integers; ``find`` gives the positions of some of them.
+    """Ascending distinct integers: ``rank`` counts the smaller ones, ``get`` gives the ones at some positions.
 
     The low bits are an array. The high bits are a bit vector with a one per
     number and a zero after each value, so the k-th zero ends the numbers whose
     high part is k.
     """
 
-    def __init__(self, folder: str) -> None:
-        self.low, self.bits, self.zeros, head = (
-            np.load(f"{folder}/{name}.npy", mmap_mode="r") for name in ("low", "bits", "zeros", "head")
-        )
+    def __init__(self, arrays: dict[str, np.ndarray], name: str) -> None:
+        self.low, self.bits, self.zeros, self.ones, head = (arrays[f"{name}.{part}"] for part in ("low", "bits", "zeros", "ones", "head"))
         self.first, self.width, self.size = (int(x) for x in head)
 
     @staticmethod
-    def write(folder: str, values: np.ndarray) -> None:
+    def arrays(values: np.ndarray, name: str) -> dict[str, np.ndarray]:
+        """What ``EliasFano`` needs to hold ``values``, of which there is at least one."""
         first = int(values[0])
         values = (values - first).astype(np.uint64)
         span, n = int(values[-1]), len(values)
@@ -42,13 +58,23 @@ class EliasFano:
         length = n + int(high[-1]) + 2
         ones = np.zeros(-(-length // 64) * 64, np.uint8)
         ones[high + np.arange(n)] = 1
-        bits = np.packbits(ones, bitorder="little").view(np.uint64)
-        zeros = np.concatenate([[0], np.cumsum(64 - ones.reshape(-1, 64).sum(1, dtype=np.int64))])
-        os.makedirs(folder, exist_ok=True)
-        save(f"{folder}/low.npy", values.astype(_LOW[width]))
-        save(f"{folder}/bits.npy", bits)
-        save(f"{folder}/zeros.npy", zeros.astype(np.uint32))
-        save(f"{folder}/head.npy", np.array([first, width, n], np.int64))
+        before = np.concatenate([[0], np.cumsum(ones.reshape(-1, 64).sum(1, dtype=np.int64))])
+        parts = {
+            "low": values.astype(_LOW[width]),
+            "bits": np.packbits(ones, bitorder="little").view(np.uint64),
+            "zeros": (64 * np.arange(len(before)) - before).astype(np.uint32),
+            "ones": before.astype(np.uint32),
+            "head": np.array([first, width, n], np.int64),
+        }
+        return {f"{name}.{part}": array for part, array in parts.items()}
+
+    def get(self, places: np.ndarray) -> np.ndarray:
+        """The numbers at positions that exist."""
+        word = np.searchsorted(self.ones, places.astype(np.uint32), side="right") - 1
+        wanted = places - self.ones[word]
+        is_set = np.unpackbits(self.bits[word].view(np.uint8), bitorder="little").reshape(-1, 64)
+        high = word * 64 + (np.cumsum(is_set, 1, dtype=np.uint8) > wanted[:, None]).argmax(1) - places
+        return self.first + (high << self.width | self.low[places])
 
     def _ends(self, high: np.ndarray) -> np.ndarray:
         """How many numbers have a high part of at most ``high``."""
@@ -58,27 +84,24 @@ class EliasFano:
         place = (np.cumsum(unset, 1, dtype=np.uint8) > wanted[:, None]).argmax(1)
         return word * 64 + place - high
 
-    def find(self, values: np.ndarray) -> np.ndarray:
-        """Positions of ascending ``values``, -1 for those that aren't there."""
-        found = np.full(len(values), -1, np.int64)
+    def rank(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many numbers are smaller than each value, and whether the value is one of them itself."""
         relative = values - self.first
-        inside = np.flatnonzero((relative >= 0) & (relative >> self.width <= self._last_high()))
+        rank, there = np.where(relative < 0, 0, self.size), np.zeros(len(values), bool)
+        inside = np.flatnonzero((relative >= 0) & (relative >> self.width <= int(self.zeros[-1]) - 1))
         if not len(inside):
-            return found
+            return rank, there
         relative = relative[inside]
         high, low = relative >> self.width, relative & ((1 << self.width) - 1)
         values_of_high, back = np.unique(high, return_inverse=True)
         ends = self._ends(values_of_high)
         starts = np.where(values_of_high > 0, self._ends(np.maximum(values_of_high - 1, 0)), 0)
-        start, end = starts[back], ends[back]
+        start, end = starts[back], np.minimum(ends[back], self.size)
         stop = end.copy()
         while (open_ := start < end).any():  # successor of low among its high part's numbers
             middle = (start + end) // 2
             less = open_ & (self.low[np.minimum(middle, self.size - 1)] < low)
             start, end = np.where(less, middle + 1, start), np.where(open_ & ~less, middle, end)
-        hit = (start < stop) & (self.low[np.minimum(start, self.size - 1)] == low)
-        found[inside[hit]] = start[hit]
-        return found
-
-    def _last_high(self) -> int:
-        return int(self.zeros[-1]) - 1 if self.size else -1
+        rank[inside] = start
+        there[inside] = (start < stop) & (self.low[np.minimum(start, self.size - 1)] == low)
+        return rank, there
