@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.llm.succinct import EliasFano, load, save
 from trafficlens.llm.text import hashed_words, mix
-from trafficlens.workspace import cut_lineage, new_run_dir
+from trafficlens.workspace import new_run_dir
 
 ORDER = 3
 #: What every count of an n-gram gives up to shorter contexts.
@@ -36,6 +36,8 @@ ADDED = 0.1
 PER_RANGE = 2_000_000
 #: Words looked up at once.
 STEP = 250_000
+#: Words counted at once; the more, the fewer counts are left to shuffle.
+COUNTED_STEP = 1_000_000
 #: Steps per factor of ten of a stored probability, in 16 bits.
 QUANTA = 4096
 
@@ -83,6 +85,16 @@ class Level:
             rank[rows] += places
         return rank, there
 
+    def successors(self, ranges: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """How many nodes of a range follow each context."""
+        found = np.zeros(len(contexts), np.int64)
+        for k, rows in self._rows(np.minimum(ranges, len(self.parts))):
+            stored = self.parts[k]["successors"]
+            place = contexts[rows] - self.parts[k]["context"][0]
+            inside = (place >= 0) & (place < len(stored))
+            found[rows[inside]] = stored[place[inside]]
+        return found
+
     def shares(self, nodes: np.ndarray) -> np.ndarray:
         """The discounted shares that nodes have of their contexts."""
         shares = np.zeros(len(nodes), np.uint16)
@@ -118,8 +130,8 @@ class Contexts:
     """
 
     def __init__(self, level: Level, nodes: np.ndarray, vocabulary: int, span: int) -> None:
-        self.back, distinct = pd.factorize(nodes)
-        self.before, self.count = level.occurrences(distinct)
+        self.back, self.nodes = pd.factorize(nodes)
+        self.before, self.count = level.occurrences(self.nodes)
         self.vocabulary, self.span = vocabulary, span
 
     def _place(self, before: np.ndarray, count: np.ndarray, words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
@@ -134,8 +146,13 @@ class Contexts:
 
     def left(self, level: Level) -> np.ndarray:
         """What the successors in ``level`` leave of each context: a discount for each of them."""
-        ranges, keys = self._place(self.before, self.count, self.vocabulary - 1)
-        successors = level.rank(ranges, keys + 1)[0] - level.rank(*self._place(self.before, self.count, 0))[0]
+        ranges = self.before // self.span
+        successors = level.successors(ranges, self.nodes)
+        several = np.flatnonzero((self.before + self.count - 1) // self.span > ranges)
+        if len(several):
+            before, count = self.before[several], self.count[several]
+            ranges, keys = self._place(before, count, self.vocabulary - 1)
+            successors[several] = level.rank(ranges, keys + 1)[0] - level.rank(*self._place(before, count, 0))[0]
         return np.where(successors > 0, DISCOUNT * successors / self.count, 1.0)[self.back]
 
 
@@ -192,13 +209,13 @@ def _keys(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return (mix(hashes) >> np.uint64(8)).astype(np.int64), np.concatenate([[0], ends[:-1] + 1])
 
 
-def _groups(texts: pd.Series) -> Iterator[list[str | None]]:
-    """Texts in runs of about ``STEP`` words."""
+def _groups(texts: pd.Series, words: int = STEP) -> Iterator[list[str | None]]:
+    """Texts in runs of about so many ``words``."""
     group, chars = [], 0
     for text in texts:
         group.append(text)
         chars += len(text or "")
-        if chars > 5 * STEP:
+        if chars > 5 * words:
             yield group
             group, chars = [], 0
     if group:
@@ -275,7 +292,7 @@ class _Builder:
 
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                for group in _groups(batch["text"]):
+                for group in _groups(batch["text"], COUNTED_STEP):
                     keys, n = np.unique(_keys(group)[0], return_counts=True)
                     yield pd.DataFrame({"key": keys, "n": n})
 
@@ -290,7 +307,8 @@ class _Builder:
             yield pd.DataFrame({"n": [rows]})
 
         counts = self.texts.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        counts = cut_lineage(counts)
+        counts.write.parquet(f"{self.uri}/words")
+        counts = self.spark.read.schema(counts.schema).parquet(f"{self.uri}/words")
         words, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
         if words:
             ordered = counts.repartitionByRange(math.ceil(words / self.span), "key").sortWithinPartitions("key")
@@ -306,7 +324,7 @@ class _Builder:
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             trie = Trie.open(*below)
             for batch in batches:
-                for group in _groups(batch["text"]):
+                for group in _groups(batch["text"], COUNTED_STEP):
                     keys, first = _keys(group)
                     *_, (_, _, _, (ranges, keys), _) = trie.longer(trie.words(keys), first)
                     order = np.argsort(ranges, kind="stable")
@@ -331,7 +349,11 @@ class _Builder:
                 back, offsets = pd.factorize(keys // trie.vocabulary)
                 contexts = trie.levels[-1].holders(number * span + np.maximum(offsets - 1, 0))
                 share = _quantised((n - DISCOUNT) / trie.levels[-1].occurrences(contexts)[1][back])
-                save(f"{folder}/{number}", {**_nodes(keys, n, not last), "share": share})
+                first = contexts.min()
+                successors = np.bincount(contexts - first, np.bincount(back)).astype(np.int64)
+                successors = successors.astype(np.min_scalar_type(successors.max()))
+                beside = {"share": share, "context": np.array([first]), "successors": successors}
+                save(f"{folder}/{number}", {**_nodes(keys, n, not last), **beside})
             yield pd.DataFrame({"n": [len(keys)]})
 
         ranges = math.ceil(int(Trie(*below).levels[-1].before[-1]) / span)

@@ -35,6 +35,20 @@ def load(path: str) -> dict[str, np.ndarray]:
     return arrays
 
 
+def _place_of_bit(words: np.ndarray, k: np.ndarray) -> np.ndarray:
+    """Where the k-th set bit (from 0) of each 64-bit word is, by halving the part that holds it."""
+    place, k = np.zeros(len(words), np.uint8), k.astype(np.uint8)
+    for kind, half in ((np.uint64, 32), (np.uint32, 16), (np.uint16, 8), (np.uint8, 4), (np.uint8, 2), (np.uint8, 1)):
+        below = np.bitwise_count(words & kind((1 << half) - 1))
+        above = k >= below
+        k = k - below * above
+        words = words >> (above * kind(half))
+        place += above * np.uint8(half)
+        if half >= 8:
+            words = words.astype(f"u{half // 8}")
+    return place
+
+
 class EliasFano:
     """Ascending distinct integers: ``rank`` counts the smaller ones, ``get`` gives the ones at some positions.
 
@@ -71,37 +85,32 @@ class EliasFano:
     def get(self, places: np.ndarray) -> np.ndarray:
         """The numbers at positions that exist."""
         word = np.searchsorted(self.ones, places.astype(np.uint32), side="right") - 1
-        wanted = places - self.ones[word]
-        is_set = np.unpackbits(self.bits[word].view(np.uint8), bitorder="little").reshape(-1, 64)
-        high = word * 64 + (np.cumsum(is_set, 1, dtype=np.uint8) > wanted[:, None]).argmax(1) - places
+        high = word * 64 + _place_of_bit(self.bits[word], places - self.ones[word]) - places
         return self.first + (high << self.width | self.low[places])
 
     def _ends(self, high: np.ndarray) -> np.ndarray:
         """How many numbers have a high part of at most ``high``."""
-        word = np.searchsorted(self.zeros, high, side="right") - 1
-        wanted = high - self.zeros[word]
-        unset = 1 - np.unpackbits(self.bits[word].view(np.uint8), bitorder="little").reshape(-1, 64)
-        place = (np.cumsum(unset, 1, dtype=np.uint8) > wanted[:, None]).argmax(1)
-        return word * 64 + place - high
+        word = np.searchsorted(self.zeros, high.astype(np.uint32), side="right") - 1
+        return word * 64 + _place_of_bit(~self.bits[word], high - self.zeros[word]) - high
 
     def rank(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many numbers are smaller than each value, and whether the value is one of them itself."""
-        relative = values - self.first
-        rank, there = np.where(relative < 0, 0, self.size), np.zeros(len(values), bool)
-        inside = np.flatnonzero((relative >= 0) & (relative >> self.width <= int(self.zeros[-1]) - 1))
-        if not len(inside):
+        # In ascending order, searches read neighbouring places one after the other.
+        order = np.argsort(values)
+        relative = values[order] - self.first
+        rank, there = np.where(values < self.first, 0, self.size), np.zeros(len(values), bool)
+        low, high = np.searchsorted(relative, [0, int(self.zeros[-1]) << self.width])
+        if low == high:
             return rank, there
-        relative = relative[inside]
+        inside, relative = order[low:high], relative[low:high]
         high, low = relative >> self.width, relative & ((1 << self.width) - 1)
-        values_of_high, back = np.unique(high, return_inverse=True)
-        ends = self._ends(values_of_high)
-        starts = np.where(values_of_high > 0, self._ends(np.maximum(values_of_high - 1, 0)), 0)
-        start, end = starts[back], np.minimum(ends[back], self.size)
-        stop = end.copy()
-        while (open_ := start < end).any():  # successor of low among its high part's numbers
-            middle = (start + end) // 2
-            less = open_ & (self.low[np.minimum(middle, self.size - 1)] < low)
-            start, end = np.where(less, middle + 1, start), np.where(open_ & ~less, middle, end)
+        start, end = np.where(high > 0, self._ends(np.maximum(high - 1, 0)), 0), self._ends(high)
+        stop, open_ = end.copy(), np.flatnonzero(start < end)
+        while len(open_):  # successor of low among its high part's numbers
+            middle = (start[open_] + end[open_]) // 2
+            less = self.low[middle] < low[open_]
+            start[open_[less]], end[open_[~less]] = middle[less] + 1, middle[~less]
+            open_ = open_[start[open_] < end[open_]]
         rank[inside] = start
         there[inside] = (start < stop) & (self.low[np.minimum(start, self.size - 1)] == low)
         return rank, there
