@@ -7,8 +7,8 @@ import os
 
 import numpy as np
 
-#: Widths of the part of a number that is stored as it is.
-_LOW = {8: np.uint8, 16: np.uint16, 32: np.uint32}
+#: Widths of the part of a number that is stored as it is. Of 24 bits, the upper 8 are an array of their own.
+_LOW = {8: np.uint8, 16: np.uint16, 24: np.uint16, 32: np.uint32}
 
 
 def save(path: str, arrays: dict[str, np.ndarray]) -> None:
@@ -58,7 +58,8 @@ class EliasFano:
     """
 
     def __init__(self, arrays: dict[str, np.ndarray], name: str) -> None:
-        self.low, self.bits, self.zeros, self.ones, head = (arrays[f"{name}.{part}"] for part in ("low", "bits", "zeros", "ones", "head"))
+        parts = ("low", "upper", "bits", "zeros", "ones", "head")
+        self.low, self.upper, self.bits, self.zeros, self.ones, head = (arrays[f"{name}.{part}"] for part in parts)
         self.first, self.width, self.size = (int(x) for x in head)
 
     @staticmethod
@@ -75,6 +76,7 @@ class EliasFano:
         before = np.concatenate([[0], np.cumsum(ones.reshape(-1, 64).sum(1, dtype=np.int64))])
         parts = {
             "low": values.astype(_LOW[width]),
+            "upper": (values >> np.uint64(16)).astype(np.uint8) if width == 24 else np.zeros(0, np.uint8),
             "bits": np.packbits(ones, bitorder="little").view(np.uint64),
             "zeros": (64 * np.arange(len(before)) - before).astype(np.uint32),
             "ones": before.astype(np.uint32),
@@ -82,11 +84,14 @@ class EliasFano:
         }
         return {f"{name}.{part}": array for part, array in parts.items()}
 
+    def _low(self, places: np.ndarray) -> np.ndarray:
+        return self.low[places] | self.upper[places].astype(np.uint32) << 16 if len(self.upper) else self.low[places]
+
     def get(self, places: np.ndarray) -> np.ndarray:
         """The numbers at positions that exist."""
         word = np.searchsorted(self.ones, places.astype(np.uint32), side="right") - 1
         high = word * 64 + _place_of_bit(self.bits[word], places - self.ones[word]) - places
-        return self.first + (high << self.width | self.low[places])
+        return self.first + (high << self.width | self._low(places))
 
     def _ends(self, high: np.ndarray) -> np.ndarray:
         """How many numbers have a high part of at most ``high``."""
@@ -108,9 +113,9 @@ class EliasFano:
         stop, open_ = end.copy(), np.flatnonzero(start < end)
         while len(open_):  # successor of low among its high part's numbers
             middle = (start[open_] + end[open_]) // 2
-            less = self.low[middle] < low[open_]
+            less = self._low(middle) < low[open_]
             start[open_[less]], end[open_[~less]] = middle[less] + 1, middle[~less]
             open_ = open_[start[open_] < end[open_]]
         rank[inside] = start
-        there[inside] = (start < stop) & (self.low[np.minimum(start, self.size - 1)] == low)
+        there[inside] = (start < stop) & (self._low(np.minimum(start, self.size - 1)) == low)
         return rank, there
