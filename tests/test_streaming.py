@@ -19,7 +19,7 @@ from trafficlens.sources.tables import read_table
 from trafficlens.sources.topic import file_stream
 from trafficlens.streaming.archive import start_archive
 from trafficlens.streaming.common import await_all
-from trafficlens.streaming.positions import read_positions, start_positions
+from trafficlens.streaming.positions import FILES_PER_TRIGGER, read_positions, start_positions
 from trafficlens.streaming.serving import start_serving
 
 
@@ -202,6 +202,15 @@ def test_a_delayed_message_never_replaces_a_newer_position(spark, scratch):
     assert sorted(r["count"] for r in changed) == [2, 3]
 
 
+def test_positions_are_updated_by_several_tasks(spark, scratch):
+    os.makedirs(f"{scratch}/topic")
+    reports = [{"dataId": "d", "trmnId": f"T{i}", "trsmUtcTime": 1.0, "vhcleLot": 127.0, "vhcleLat": 37.0} for i in range(100)]
+    _write_messages(spark, f"{scratch}/topic", "a", 0, reports)
+    await_all(spark, [start_positions(file_stream(spark, f"{scratch}/topic/*"), f"{scratch}/changes", f"{scratch}/ckpt", available_now=True)])
+    changes = spark.read.parquet(f"{scratch}/changes")
+    assert changes.count() == 100 and 1 < len(changes.inputFiles()) <= FILES_PER_TRIGGER
+
+
 def _decoded(spark, tables):
     for m in read_table(spark, tables, "messages").collect():
         fields, _, reason = decode(m.value)

@@ -20,6 +20,8 @@ from trafficlens.streaming.common import EVERY_MINUTE, decoded_stream, with_trig
 NEWEST = {"trsmUtcTime": T.DoubleType(), "timestamp": T.TimestampType(), "partition": T.IntegerType(), "offset": T.LongType()}
 SHOWN = {name: REPORT_SCHEMA[name].dataType for name in ("dataId", "vhcleLot", "vhcleLat", "vhcleSped", "addr")}
 NEEDED = ["trmnId", "trsmUtcTime", "vhcleLot", "vhcleLat"]
+#: Files that one trigger writes, at most.
+FILES_PER_TRIGGER = 8
 
 
 def latest_messages(messages: DataFrame) -> DataFrame:
@@ -47,7 +49,9 @@ def start_positions(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_labelled(batch.coalesce(1), changes_root, stream_label(batch, batch_id), [])
+        # A shuffle, not coalesce: that would update the state of all terminals in the few tasks that write.
+        changes = batch.repartition(FILES_PER_TRIGGER, "terminal")
+        write_labelled(changes, changes_root, stream_label(batch, batch_id), [])
 
     writer = latest_messages(messages).writeStream.queryName(name).outputMode("update").foreachBatch(write)
     return with_trigger(writer.option("checkpointLocation", checkpoint), every, available_now).start()
