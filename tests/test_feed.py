@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import threading
 import time
 
 from pyspark.sql import functions as F
@@ -83,6 +84,15 @@ def test_recorded_answers_follow_the_retry_rule(spark):
     ]
 
 
+def test_answers_at_hand_are_taken_without_threads_or_pauses(spark):
+    def send(request, attempt):
+        in_task = threading.current_thread() is threading.main_thread()
+        return (200, json.dumps({"documents": [{"address_name": str(in_task)}]})) if attempt == 3 else (500, None)
+
+    got = geocode(spark, [(1.0, 1.0), (2.0, 1.0)], send, in_flight=None).collect()
+    assert [(r.attempts, r.documents[0].address_name) for r in got] == [(3, "True")] * 2
+
+
 def test_every_row_gets_one_reply(spark):
     for n in (0, 1, 99, 250):
         assert geocode(spark, [(float(i), 1.0) for i in range(n)], lambda request, attempt: (200, "{}")).count() == n

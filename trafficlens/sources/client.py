@@ -93,7 +93,7 @@ def ask(send: Send, request: dict, expected: type, attempts: int, pause: float)
     every other one but the last.
     """
     for attempt in range(1, attempts + 1):
-        if attempt > 1:
+        if attempt > 1 and pause:
             time.sleep(pause)
         try:
             status, body = send(request, attempt)
@@ -118,8 +118,9 @@ def ask_all(
     """Every row of ``requests`` with its last answer: attempts, http_status, verdict and body.
 
     A failed request stays a row. At most ``in_flight`` requests are open at
-    once, however large the cluster; None, for recorded answers, sets no
-    limit. A task that runs again asks its rows again. A column ``responses`` isn't returned.
+    once, however large the cluster; None, for recorded answers, which nobody waits
+    for, asks one after the other in every task. A task that runs again asks its
+    rows again. A column ``responses`` isn't returned.
     """
     threads = 1
     if in_flight:
@@ -128,14 +129,16 @@ def ask_all(
     kept = [field for field in requests.schema if field.name != "responses"]
 
     def answer(request: dict) -> dict:
-        return request | ask(send, request, expected, attempts, pause(request))
+        return ask(send, request, expected, attempts, pause(request))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(threads) as pool:
+            ask_each = pool.map if in_flight else map
             for batch in batches:
-                fields = [batch.schema.field(field.name) for field in kept]
-                fields += [pa.field(name, kind) for name, (kind, _) in ANSWER.items()]
-                yield pa.RecordBatch.from_pylist(list(pool.map(answer, batch.to_pylist())), pa.schema(fields))
+                answers = list(ask_each(answer, batch.to_pylist()))
+                columns = {field.name: batch.column(field.name) for field in kept}
+                columns |= {name: pa.array([a[name] for a in answers], kind) for name, (kind, _) in ANSWER.items()}
+                yield pa.RecordBatch.from_pydict(columns)
 
     answered = [T.StructField(name, kind) for name, (_, kind) in ANSWER.items()]
     return requests.mapInArrow(run, T.StructType(kept + answered))
