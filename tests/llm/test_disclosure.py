@@ -11,7 +11,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from trafficlens.llm.disclosure import running, sanitise
+from trafficlens.llm import disclosure
+from trafficlens.llm.disclosure import personal_data, running, sanitise
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -50,6 +51,18 @@ def test_finds_personal_data_by_its_form(spark):
         assert [tuple(span)[:4] for span in row["spans"]] == expected(text)
 
 
+def test_searches_only_texts_that_can_hold_personal_data(spark, monkeypatch):
+    shortest = ["a@b.c", "1.2.3.4", "4000000000006", "4-0 0-0 0 0 0 0 0 0 0 0 6", "+12 345678 9"]
+    docs = spark.createDataFrame([(text,) for text in shortest], "text string").coalesce(1)
+    assert [r[0] for r in docs.select(personal_data(F.col("text"))["value"]).collect()] == [[text] for text in shortest]
+
+    located = disclosure.located
+    monkeypatch.setattr(disclosure, "located", lambda text, pattern: located(F.raise_error(text).cast("string"), pattern))
+    plain = [("",), (None,), ("Version 1.2.3 of 2024-05-06 costs 1,000,000.50 and 123 456 789 012",)]
+    got = spark.createDataFrame(plain, "text string").select(personal_data(F.coalesce("text", F.lit("")))).collect()
+    assert [r[0] for r in got] == [[], [], []]
+
+
 def test_long_runs_of_one_character_take_linear_time(spark):
     texts = ["a" * 300_000, "1" * 300_000, "a@" + "b." * 150_000 + "c", "+1" + "(" * 300_000, "." * 300_000]
     got = sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()

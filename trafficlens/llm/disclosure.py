op12_pii_sanitisation: search only texts that can hold personal data

Symptom: Finding mail addresses, network addresses, card and phone numbers took 929 CPU seconds per GB of documents.
Evidence: Two scans took nearly all of that time, each running every pattern twice over every text. The mail pattern alone, which looks back at each character, took two thirds; few texts hold any match.
Fix: A quick test per kind, such as whether the text has an "@" at all, now comes before its pattern. Every text with a match passes the test, so the spans stay the same.
Effect: at 0.6 GB of input CPU 1111 -> 528 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 10769 -> 6329 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 24.11 -> 24.11 GB, longest task 68 -> 68 s, peak JVM execution memory of a task 171 -> 171 MB; with hot keys, at 0.6 GB of input CPU 336 -> 191 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -94,12 +94,17 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.char_length(digits)), F.lit(0), add) % 10 == 0
 
 
-#: The pattern of each kind of personal data, and what a match must fulfil.
-KINDS: dict[str, tuple[str, Callable[[Column], Column]]] = {
-    "email": (EMAIL, lambda value: F.lit(True)),
-    "ip": (IP, lambda value: value.rlike(rf"^(?:{_PART}\.){{3}}{_PART}$")),
-    "card": (CARD, lambda value: F.char_length(_digits(value)).between(13, 19) & _passes_luhn(_digits(value))),
-    "phone": (PHONE, lambda value: F.char_length(_digits(value)).between(9, 15)),
+#: The pattern of each kind of personal data, what a match must fulfil, and a quick test
+#: that every text with such a match passes. It spares most texts the slow patterns.
+KINDS: dict[str, tuple[str, Callable[[Column], Column], Callable[[Column], Column]]] = {
+    "email": (EMAIL, lambda value: F.lit(True), lambda text: text.contains("@")),
+    "ip": (IP, lambda value: value.rlike(rf"^(?:{_PART}\.){{3}}{_PART}$"), lambda text: text.rlike(r"\.[0-9]++\.[0-9]++\.")),
+    "card": (
+        CARD,
+        lambda value: F.char_length(_digits(value)).between(13, 19) & _passes_luhn(_digits(value)),
+        lambda text: text.rlike("[0-9](?:[ -]?[0-9]){12}"),
+    ),
+    "phone": (PHONE, lambda value: F.char_length(_digits(value)).between(9, 15), lambda text: text.contains("+")),
 }
 
 
@@ -113,12 +118,13 @@ def _spans(kind: str, found: Column, replacement: Callable[[Column], Column]) ->
 
 def personal_data(text: Column) -> Column:
     """Spans (kind, start, end, value, replacement) by kind, then start, as KINDS lists them."""
-    return F.concat(
-        *(
-            _spans(kind, F.filter(located(text, F.lit(pattern)), lambda x: valid(x["value"])), lambda _: F.lit(f"[{kind}]"))
-            for kind, (pattern, valid) in KINDS.items()
-        )
-    )
+
+    def spans(kind: str) -> Column:
+        pattern, valid, possible = KINDS[kind]
+        found = F.filter(located(text, F.lit(pattern)), lambda x: valid(x["value"]))
+        return F.when(~possible(text), F.array()).otherwise(_spans(kind, found, lambda _: F.lit(f"[{kind}]")))
+
+    return F.concat(*map(spans, KINDS))
 
 
 def _forms(text: Column) -> Column:
