@@ -103,3 +103,28 @@ def test_encounters_at_the_date_line_and_the_pole(spark):
     expected = encounters(reports.collect())
     assert {("a", "b"), ("a", "c"), ("p", "q")} <= expected.keys() and ("b", "c") not in expected
     same_encounters(vehicle_encounters(reports.repartition(5)).collect(), expected)
+
+
+def test_encounters_shuffle_the_points_once(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = [(f"v{k}", dt.datetime(2024, 8, 1), 127.0, 37.5, None) for k in range(3)]
+        plan = vehicle_encounters(spark.createDataFrame(rows, REPORT))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    # One shuffle each for repeated reports, cells and pairs; both sides of the join read the same cells.
+    assert plan.count("- Exchange hashpartitioning") == 3
+    assert plan.count("ReusedExchange") == 1
+
+
+def test_encounters_in_several_shared_cells_count_once(spark):
+    # Points all along the borders of cells, so that many pairs share more than one.
+    start = dt.datetime(2024, 8, 1)
+    rows = [(f"v{k % 7}", start + dt.timedelta(seconds=k), (k * 29 % 83) / 900 - 0.045, (k * 17 % 79) / 900 - 0.045, None) for k in range(400)]
+    reports = spark.createDataFrame(rows, REPORT)
+    for distance, gap in ((1000, 60), (4000, 7), (0, 0)):
+        same_encounters(vehicle_encounters(reports, distance, gap).collect(), encounters(reports.collect(), distance, gap))

vehicle_encounters: shuffle the points once for both sides of the comparison

Symptom: Finding encounters in 70 MB of reports wrote 369 MB of shuffle data and read 369 MB.
Evidence: One side of the join held each point once, the other about five copies of it (232 MB). The sides differed, so repeated reports were also removed twice, with a scan and a shuffle each.
Fix: Every point now goes into each cell within half its reach, about 2.4 cells, and the join reads these rows for both sides. A pair that shares several cells counts in the first, so the results stay the same.
Effect: at 1 GB of input CPU 475 -> 410 s, shuffle 4.35 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.35 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 245 -> 206 MB; at 6 GB of input CPU 3515 -> 2831 s, shuffle 31.74 -> 17.58 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.10 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 520 -> 403 MB; with hot keys, at 1 GB of input CPU 523 -> 369 s, shuffle 4.28 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.35 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 279 -> 203 MB.

@@ -83,9 +83,9 @@ def vehicle_encounters(reports: DataFrame, distance_m: float = DISTANCE_M, gap_s
     repeated ones count once.
 
     Points are compared within cells of space and time. The cells of space are cubes
-    through the globe, which are as wide at the poles and the date line as anywhere. One
-    point of a pair stays in its own cell and the other is copied to every cell in its
-    reach, so each contact is found exactly once.
+    through the globe, which are as wide at the poles and the date line as anywhere. A
+    point is put into every cell within half its reach, so two points of a contact share
+    at least one. Both sides of the comparison are then the same rows, shuffled once.
     """
     points = (
         reports.where(F.col("trmnId").isNotNull() & F.col("regDt").isNotNull() & has_fix("vhcleLot", "vhcleLat"))
@@ -96,28 +96,34 @@ def vehicle_encounters(reports: DataFrame, distance_m: float = DISTANCE_M, gap_s
     radius = EARTH_KM * 1000
     # A hair more than asked for, so that rounding loses no pair; the exact test follows.
     reach = {"i": distance_m + 0.01, "j": distance_m + 0.01, "k": distance_m + 0.01, "t": gap_seconds + 0.01}
-    located = points.select(
-        F.struct("lon", "lat").alias("at"),
+    cells = points.select(
         F.col("trmnId").alias("terminal"),
         F.col("regDt").alias("time"),
+        "lon",
+        "lat",
         (radius * F.cos(lat) * F.cos(lon)).alias("i"),
         (radius * F.cos(lat) * F.sin(lon)).alias("j"),
         (radius * F.sin(lat)).alias("k"),
         (F.unix_micros("regDt") / 1e6).alias("t"),
+        F.lit(0).alias("later"),
     )
 
-    def cell(axis: str, offset: float = 0.0) -> Column:
+    def cell(axis: str, offset: float) -> Column:
         return F.floor((F.col(axis) + offset) / (CELL_SPAN * reach[axis]))
 
-    homes = located.select(F.struct("terminal", "time", "at").alias("a"), *[cell(axis).alias(axis) for axis in reach])
-    copies = located.withColumn("b", F.struct("terminal", "time", "at"))
-    for axis in reach:
-        copies = copies.withColumn(axis, F.explode(F.sequence(cell(axis, -reach[axis]), cell(axis, reach[axis]))))
+    # A point is in one or two cells per axis; ``later`` has a bit for each axis on which this is the second.
+    for bit, (axis, far) in enumerate(reach.items()):
+        spread = F.posexplode(F.sequence(cell(axis, -far / 2), cell(axis, far / 2))).alias("nth", axis)
+        cells = cells.select(*[name for name in cells.columns if name != axis], spread)
+        cells = cells.withColumn("later", F.col("later") + F.col("nth") * 2**bit).drop("nth")
+    # Two points can share several cells. The first counts, which is on no axis the second of both.
+    first_shared = F.col("a.later").bitwiseAND(F.col("b.later")) == 0
     apart = F.abs(F.unix_micros("a.time") - F.unix_micros("b.time"))
     contacts = (
-        homes.join(copies.select("b", *reach), list(reach))
-        .where((F.col("a.terminal") < F.col("b.terminal")) & (apart <= F.lit(gap_seconds * 1_000_000)))
-        .withColumn("metres", 1000 * distance_km(F.col("a.at"), F.col("b.at")))
+        cells.alias("a")
+        .join(cells.alias("b"), list(reach))
+        .where((F.col("a.terminal") < F.col("b.terminal")) & (apart <= F.lit(gap_seconds * 1_000_000)) & first_shared)
+        .withColumn("metres", 1000 * distance_km(F.struct("a.lon", "a.lat"), F.struct("b.lon", "b.lat")))
         .where(F.col("metres") <= distance_m)
     )
     return contacts.groupBy(F.col("a.terminal").alias("terminal_a"), F.col("b.terminal").alias("terminal_b")).agg(
