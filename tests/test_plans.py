@@ -10,6 +10,7 @@ from trafficlens.plans import analysis as A
 from trafficlens.plans import geocoding as G
 from trafficlens.plans import serving as SV
 from trafficlens.plans import topic as TP
+from trafficlens.streaming.slowdowns import hourly_speeds
 
 
 def _plan(df) -> str:
@@ -44,6 +45,12 @@ def test_decoding_and_geocoding_stay_in_the_jvm(spark, sf001):
     assert "WholeStageCodegen" in _plan(TP.decode_messages(spark, sf001)) or "*(" in _plan(TP.decode_messages(spark, sf001))
 
 
+def test_filters_on_fields_parse_no_message_again(spark, sf001):
+    plan = hourly_speeds(spark.read.parquet(f"{sf001}/messages.parquet"))._jdf.queryExecution().optimizedPlan().toString()
+    # One for the fields and two for the verdict on the whole text.
+    assert plan.count("from_json(") == 3
+
+
 def test_geocoding_never_plans_a_nested_loop(spark, sf001):
     for job in (G.reverse_geocode, G.district_enrichment, G.address_enrichment, G.address_audit):
         plan = _plan(job(spark, sf001))

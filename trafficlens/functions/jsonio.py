live_slowdowns: parse each message once, also when its fields are filtered

Symptom: Comparing a topic's speeds with the usual ones took 413 CPU seconds per GB of messages and reports.
Evidence: Nearly all of it went into reading the JSON messages. Filters on their fields were moved ahead of the parse and repeated it for each field they name; the plan held 24 JSON parses instead of 3.
Fix: Messages and feed elements are now decoded in a generator that gives one row each. Filters on decoded fields stay behind it and read the parsed values. All other jobs that decode JSON reports share this; their results stay the same.
Effect: at 1 GB of input CPU 527 -> 368 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2088 -> 935 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 79 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 588 -> 344 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 33 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -133,16 +133,14 @@ def with_decoded(
     ``corrupt`` true; an empty value gives all fields null and ``corrupt``
     false.
 
-    The text is parsed once, in its own projection; the fields are then read
-    from that projection's output, so no parse is repeated per field.
+    The text is parsed once per row, whatever is read from it. A generator of one
+    row does that, since filters on the fields stay behind it; they would go ahead of
+    a plain projection and parse the text again for each field that they name.
     """
     keep = list(df.columns) if keep is None else keep
-    parsed = df.select(
-        *keep,
-        F.col(text).alias("_text"),
-        F.from_json(F.col(text), _with_corrupt(schema), DECODE_OPTIONS).alias("_parsed"),
-    )
-    shaped = parsed.select(*keep, "_parsed", json_shape("_text").alias("_shape"))
+    parsed = F.from_json(F.col(text), _with_corrupt(schema), DECODE_OPTIONS)
+    decoded = F.struct(parsed.alias("_parsed"), json_shape(text).alias("_shape"))
+    shaped = df.select(*keep, F.inline_outer(F.array(decoded)))
     whole_object = F.col("_shape") == F.lit("object")
     corrupt = (
         F.when(F.col("_shape") == F.lit("empty"), F.lit(False))
